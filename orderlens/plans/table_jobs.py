@@ -9,7 +9,7 @@ compacted histories, synthetic histories) write below the session's shared
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import metrics, normalize, rankings, reasons
+from orderlens.operators import activity, metrics, normalize, order_state, quality, rankings, reasons
 from orderlens.sources import tables
 
 
@@ -103,3 +103,96 @@ def reason_rule_mismatch(spark: SparkSession, base: str) -> DataFrame:
 
 def tag_reasons(spark: SparkSession, base: str) -> DataFrame:
     return reasons.tag_reasons(_orders(spark, base))
+
+
+def _orders_with_folder(spark: SparkSession, base: str) -> DataFrame:
+    return normalize.normalize_orders(tables.order_events(spark, base), keep_folder=True)
+
+
+def _alerts_with_folder(spark: SparkSession, base: str) -> DataFrame:
+    return normalize.normalize_alerts(tables.alert_events(spark, base), keep_folder=True)
+
+
+def current_order_state(spark: SparkSession, base: str) -> DataFrame:
+    return order_state.current_order_state(_orders(spark, base))
+
+
+def amended_orders(spark: SparkSession, base: str) -> DataFrame:
+    return order_state.amended_orders(tables.order_events(spark, base))
+
+
+def duplicate_order_events(spark: SparkSession, base: str) -> DataFrame:
+    return quality.duplicate_order_events(tables.order_events(spark, base))
+
+
+def history_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    return quality.history_quality_report(tables.order_events(spark, base), tables.alert_events(spark, base))
+
+
+def undecodable_event_times(spark: SparkSession, base: str) -> DataFrame:
+    return quality.undecodable_event_times(tables.order_events(spark, base), tables.alert_events(spark, base))
+
+
+def event_type_counts(spark: SparkSession, base: str) -> DataFrame:
+    return quality.event_type_counts(tables.order_events(spark, base), tables.alert_events(spark, base))
+
+
+def late_events(spark: SparkSession, base: str) -> DataFrame:
+    return quality.late_events(_orders_with_folder(spark, base))
+
+
+def orphan_alerts(spark: SparkSession, base: str) -> DataFrame:
+    return quality.orphan_alerts(tables.order_events(spark, base), tables.alert_events(spark, base))
+
+
+def misfiled_alerts(spark: SparkSession, base: str) -> DataFrame:
+    return quality.misfiled_alerts(_orders(spark, base), _alerts_with_folder(spark, base))
+
+
+def alert_total_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    return quality.alert_total_mismatch(_orders(spark, base), tables.alert_events(spark, base))
+
+
+def daily_order_metrics(spark: SparkSession, base: str) -> DataFrame:
+    return activity.daily_order_metrics(_orders(spark, base), tables.alert_events(spark, base))
+
+
+def rolling_7day_alert_rate(spark: SparkSession, base: str) -> DataFrame:
+    return activity.rolling_7day_alert_rate(daily_order_metrics(spark, base))
+
+
+def user_alert_profile(spark: SparkSession, base: str) -> DataFrame:
+    return activity.user_alert_profile(tables.order_events(spark, base), tables.alert_events(spark, base))
+
+
+def alerted_order_details(spark: SparkSession, base: str) -> DataFrame:
+    details = activity.alerted_order_details(_orders(spark, base), _alerts(spark, base))
+    return details.select(*activity.ALERTED_ORDER_DETAIL_COLUMNS)
+
+
+def detection_lag_stats(spark: SparkSession, base: str) -> DataFrame:
+    return activity.detection_lag_stats(activity.alerted_order_details(_orders(spark, base), _alerts(spark, base)))
+
+
+def missed_rule_orders(spark: SparkSession, base: str) -> DataFrame:
+    return activity.missed_rule_orders(tables.order_events(spark, base), tables.alert_events(spark, base))
+
+
+def order_total_histogram(spark: SparkSession, base: str) -> DataFrame:
+    return activity.order_total_histogram(tables.order_events(spark, base))
+
+
+def item_count_distribution(spark: SparkSession, base: str) -> DataFrame:
+    return activity.item_count_distribution(tables.order_events(spark, base))
+
+
+def hourly_order_volume(spark: SparkSession, base: str) -> DataFrame:
+    return activity.hourly_order_volume(_orders(spark, base))
+
+
+def order_total_outliers(spark: SparkSession, base: str) -> DataFrame:
+    return activity.order_total_outliers(tables.order_events(spark, base))
+
+
+def alerts_per_order(spark: SparkSession, base: str) -> DataFrame:
+    return activity.alerts_per_order(_alerts(spark, base))
