@@ -9,7 +9,7 @@ compacted histories, synthetic histories) write below the session's shared
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import activity, metrics, normalize, order_state, quality, rankings, reasons
+from orderlens.operators import activity, approx, metrics, normalize, order_state, quality, rankings, reasons
 from orderlens.sources import tables
 
 
@@ -196,3 +196,51 @@ def order_total_outliers(spark: SparkSession, base: str) -> DataFrame:
 
 def alerts_per_order(spark: SparkSession, base: str) -> DataFrame:
     return activity.alerts_per_order(_alerts(spark, base))
+
+
+def approx_distinct_users_per_day(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_distinct_users_per_day(_orders(spark, base))
+
+
+def approx_order_total_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_order_total_percentiles(tables.order_events(spark, base))
+
+
+def approx_alerted_orders(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_alerted_orders(tables.alert_events(spark, base))
+
+
+def heavy_hitter_alert_users(spark: SparkSession, base: str) -> DataFrame:
+    return approx.heavy_hitter_alert_users(tables.alert_events(spark, base))
+
+
+def storage_lag_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    return approx.storage_lag_percentiles(_orders(spark, base), _alerts(spark, base))
+
+
+def sampled_report_summary(spark: SparkSession, base: str) -> DataFrame:
+    return approx.sampled_report_summary(tables.order_events(spark, base), tables.alert_events(spark, base))
+
+
+def bernoulli_sample_orders(spark: SparkSession, base: str) -> DataFrame:
+    return approx.bernoulli_sample(_orders(spark, base), fraction=0.01)
+
+
+def learn_reason_thresholds(spark: SparkSession, base: str) -> DataFrame:
+    return approx.learn_reason_thresholds(tables.alert_events(spark, base))
+
+
+def batch_report(spark: SparkSession, base: str) -> DataFrame:
+    """Run the report job over the stored tables; the five report folders go to a fresh
+    run folder under the shared checkpoint folder.  Returns the summary row."""
+    from orderlens.plans.report import run_report
+    from orderlens.sources.workspace import new_run_folder
+
+    return run_report(
+        spark,
+        tables.order_events(spark, base),
+        tables.alert_events(spark, base),
+        new_run_folder(spark, "batch-report"),
+        top_n=10,
+        show=False,
+    )
