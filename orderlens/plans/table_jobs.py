@@ -244,3 +244,51 @@ def batch_report(spark: SparkSession, base: str) -> DataFrame:
         top_n=10,
         show=False,
     )
+
+
+def generate_orders(spark: SparkSession, base: str) -> DataFrame:
+    from orderlens.operators import synthetic
+
+    return synthetic.generate_orders(tables.generator_settings(spark, base)).select(
+        "setting_id", "orderId", "userId", "total", "itemCount", "createdAt", "storedAt"
+    )
+
+
+def derive_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Synthetic alerts (rate 0.05, seed 42) over the creating events of stored orders."""
+    from pyspark.sql import functions as F
+
+    from orderlens.operators import synthetic
+
+    typed = _orders(spark, base).where(F.col("createdAt").isNotNull())
+    return synthetic.derive_alerts(order_state.creating_events(typed), 0.05, 42)
+
+
+def synthetic_history(spark: SparkSession, base: str) -> DataFrame:
+    from orderlens.plans import history_jobs
+    from orderlens.sources.workspace import new_run_folder
+
+    settings = tables.generator_settings(spark, base)
+    return history_jobs.synthetic_history(spark, settings, new_run_folder(spark, "synthetic-history"))
+
+
+def generate_and_report(spark: SparkSession, base: str) -> DataFrame:
+    from orderlens.plans import history_jobs
+    from orderlens.sources.workspace import new_run_folder
+
+    settings = tables.generator_settings(spark, base)
+    return history_jobs.generate_and_report(spark, settings, new_run_folder(spark, "generate-and-report"))
+
+
+def export_order_history(spark: SparkSession, base: str) -> DataFrame:
+    from orderlens.plans import history_jobs
+    from orderlens.sources.workspace import new_run_folder
+
+    return history_jobs.export_order_history(_orders(spark, base), new_run_folder(spark, "export-orders"))
+
+
+def export_alert_history(spark: SparkSession, base: str) -> DataFrame:
+    from orderlens.plans import history_jobs
+    from orderlens.sources.workspace import new_run_folder
+
+    return history_jobs.export_alert_history(_alerts_with_folder(spark, base), new_run_folder(spark, "export-alerts"))

@@ -19,18 +19,20 @@ def write_csv_report(df: DataFrame, path: str) -> None:
 
 
 def write_day_partitioned_lines(
-    lines: DataFrame, root: str, max_lines: int, partition_cols=("year", "month", "day")
+    lines: DataFrame, root: str, max_lines: int, salts: int = 16, partition_cols=("year", "month", "day")
 ) -> None:
     """Replace ``root`` with text files of the ``line`` column under
     ``year=YYYY/month=MM/day=DD`` folders, at most ``max_lines`` lines per file.
 
-    Rows are first hash-partitioned by day plus a salt of the line, so a very large
-    day is spread over several tasks instead of one.
+    Rows are hash-partitioned by day plus one of ``salts`` salt values, so a very
+    large day is spread over several tasks instead of one; adaptive execution merges
+    the partitions of small days.
     """
     from pyspark.sql import functions as F
 
     cols = list(partition_cols)
-    salted = lines.repartition(*[F.col(c) for c in cols], F.pmod(F.xxhash64("line"), F.lit(64)))
+    salt = F.pmod(F.xxhash64("line"), F.lit(max(int(salts), 1)))
+    salted = lines.repartition(*[F.col(c) for c in cols], salt)
     (
         salted.select(*cols, "line")
         .write.mode("overwrite")
