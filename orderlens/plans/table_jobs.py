@@ -292,3 +292,40 @@ def export_alert_history(spark: SparkSession, base: str) -> DataFrame:
     from orderlens.sources.workspace import new_run_folder
 
     return history_jobs.export_alert_history(_alerts_with_folder(spark, base), new_run_folder(spark, "export-alerts"))
+
+
+def ingest_order_lines(spark: SparkSession, base: str) -> DataFrame:
+    from orderlens.plans import landing
+
+    return landing.ingest_order_lines(tables.history_lines(spark, base))
+
+
+def ingest_alert_lines(spark: SparkSession, base: str) -> DataFrame:
+    from orderlens.plans import landing
+
+    return landing.ingest_alert_lines(tables.history_lines(spark, base))
+
+
+def quarantine_bad_lines(spark: SparkSession, base: str) -> DataFrame:
+    from orderlens.plans import landing
+    from orderlens.sources.workspace import new_run_folder
+
+    run = new_run_folder(spark, "quarantine")
+    return landing.quarantine_bad_lines(tables.history_lines(spark, base), f"{run}/quarantine", f"{run}/accepted")
+
+
+def compact_history(spark: SparkSession, base: str) -> DataFrame:
+    from orderlens.plans import landing
+    from orderlens.sources.workspace import new_run_folder
+
+    return landing.compact_history(tables.history_lines(spark, base), new_run_folder(spark, "compact-history"))
+
+
+def upsert_current_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the day folders of the stored orders into a fresh current-orders table,
+    a week of folders per commit."""
+    from orderlens.plans import upsert
+    from orderlens.sources.workspace import new_run_folder
+
+    table = new_run_folder(spark, "current-orders")
+    return upsert.upsert_day_folders(spark, table, _orders_with_folder(spark, base), folders_per_commit=7)

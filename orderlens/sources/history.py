@@ -14,11 +14,9 @@ from pyspark.sql import types as T
 
 from orderlens.schemas import FOLDER_SCHEMA, STORED_ALERT_SCHEMA, STORED_ORDER_SCHEMA
 
-_JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss",
-    "timeZone": "UTC",
-}
+# No timestampFormat: Spark's default parsing reads both "yyyy-MM-dd HH:mm:ss" and the
+# "T"-separated form.
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC"}
 
 
 def _with_folders(schema: T.StructType) -> T.StructType:
