@@ -159,3 +159,13 @@ AMENDED_ORDERS_SQL = (
     "FROM ups u LEFT JOIN firsts f USING (orderId) LEFT JOIN lastTotal t USING (orderId) "
     "LEFT JOIN lastItemCount i USING (orderId)"
 )
+
+UPSERT_CURRENT_ORDERS_SQL = (
+    "WITH rows AS (SELECT eventType, storedAt, orderId, userId, total, itemCount, "
+    f"{_CREATED_AT} AS createdAt FROM order_events WHERE orderId IS NOT NULL), "
+    + ", ".join(_latest_sql(f, f"latest_{f}", "rows") for f in MERGED_FIELDS) + ", "
+    "ids AS (SELECT orderId, max(storedAt) AS lastStoredAt FROM rows GROUP BY orderId) "
+    "SELECT ids.orderId, " + ", ".join(f"latest_{f}.latest_{f} AS {f}" for f in MERGED_FIELDS)
+    + ", ids.lastStoredAt FROM ids "
+    + " ".join(f"LEFT JOIN latest_{f} USING (orderId)" for f in MERGED_FIELDS)
+)

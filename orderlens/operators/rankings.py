@@ -16,6 +16,13 @@ from orderlens.schemas import CREATED
 
 DEFAULT_TOP_N = 10
 
+# Amount descending (nulls last), then order id ascending (nulls first); the buyer and
+# creation time only fix the order of rows that tie on both.
+_TOTAL_ORDER = [
+    F.desc_nulls_last("total"), F.asc_nulls_first("orderId"), F.asc_nulls_first("userId"),
+    F.asc_nulls_first("createdAt"),
+]
+
 
 def resolve_top_n(value) -> int:
     """A positive integer top-N; a missing, non-numeric or non-positive value means 10."""
@@ -39,7 +46,7 @@ def highest_order_totals(orders: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataF
     """The largest typed order rows by amount (nulls last); ties go to the lower order id."""
     return (
         orders.select("orderId", "userId", "total", "createdAt")
-        .orderBy(F.desc_nulls_last("total"), F.asc_nulls_first("orderId"))
+        .orderBy(*_TOTAL_ORDER)
         .limit(top_n)
     )
 
@@ -61,7 +68,7 @@ def daily_top_users_by_alerts(alerts: DataFrame, top_n: int = DEFAULT_TOP_N) ->
 
 def highest_totals_per_day(orders: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Per creation day (UTC), the largest order rows by amount."""
-    order = Window.partitionBy("day").orderBy(F.desc_nulls_last("total"), F.asc_nulls_first("orderId"))
+    order = Window.partitionBy("day").orderBy(*_TOTAL_ORDER)
     return (
         orders.where(F.col("createdAt").isNotNull())
         .select(utc_date(F.col("createdAt")).alias("day"), "orderId", "userId", "total", "createdAt")
@@ -89,7 +96,16 @@ TOP_USERS_BY_ALERTS_SQL = (
 )
 HIGHEST_ORDER_TOTALS_SQL = (
     f"SELECT orderId, userId, total, {decode_time_parts_sql('createdAt')} AS createdAt "
-    "FROM order_events ORDER BY total DESC NULLS LAST, orderId ASC NULLS FIRST LIMIT 10"
+    "FROM order_events ORDER BY total DESC NULLS LAST, orderId ASC NULLS FIRST, userId ASC NULLS FIRST, "
+    "createdAt ASC NULLS FIRST LIMIT 10"
+)
+HIGHEST_TOTALS_PER_DAY_SQL = (
+    "SELECT day, rank, orderId, userId, total, createdAt FROM ("
+    " SELECT createdAt::DATE AS day, orderId, userId, total, createdAt, row_number() OVER (PARTITION BY "
+    "  createdAt::DATE ORDER BY total DESC NULLS LAST, orderId ASC NULLS FIRST, userId ASC NULLS FIRST, "
+    "  createdAt ASC NULLS FIRST)::INTEGER AS rank FROM ("
+    f"  SELECT orderId, userId, total, {decode_time_parts_sql('createdAt')} AS createdAt FROM order_events) "
+    " WHERE createdAt IS NOT NULL) WHERE rank <= 10"
 )
 DAILY_TOP_USERS_BY_ALERTS_SQL = (
     "SELECT day, rank, userId, alertCount FROM ("
