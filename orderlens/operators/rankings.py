@@ -18,10 +18,11 @@ DEFAULT_TOP_N = 10
 
 # Amount descending (nulls last), then order id ascending (nulls first); the buyer and
 # creation time only fix the order of rows that tie on both.
-_TOTAL_ORDER = [
-    F.desc_nulls_last("total"), F.asc_nulls_first("orderId"), F.asc_nulls_first("userId"),
-    F.asc_nulls_first("createdAt"),
-]
+def _total_order() -> list:
+    return [
+        F.desc_nulls_last("total"), F.asc_nulls_first("orderId"), F.asc_nulls_first("userId"),
+        F.asc_nulls_first("createdAt"),
+    ]
 
 
 def resolve_top_n(value) -> int:
@@ -46,7 +47,7 @@ def highest_order_totals(orders: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataF
     """The largest typed order rows by amount (nulls last); ties go to the lower order id."""
     return (
         orders.select("orderId", "userId", "total", "createdAt")
-        .orderBy(*_TOTAL_ORDER)
+        .orderBy(*_total_order())
         .limit(top_n)
     )
 
@@ -68,7 +69,7 @@ def daily_top_users_by_alerts(alerts: DataFrame, top_n: int = DEFAULT_TOP_N) ->
 
 def highest_totals_per_day(orders: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Per creation day (UTC), the largest order rows by amount."""
-    order = Window.partitionBy("day").orderBy(*_TOTAL_ORDER)
+    order = Window.partitionBy("day").orderBy(*_total_order())
     return (
         orders.where(F.col("createdAt").isNotNull())
         .select(utc_date(F.col("createdAt")).alias("day"), "orderId", "userId", "total", "createdAt")
