@@ -329,3 +329,16 @@ def upsert_current_orders(spark: SparkSession, base: str) -> DataFrame:
 
     table = new_run_folder(spark, "current-orders")
     return upsert.upsert_day_folders(spark, table, _orders_with_folder(spark, base), folders_per_commit=7)
+
+
+def alert_risk_model(spark: SparkSession, base: str) -> DataFrame:
+    """Alert-risk scores of every created order from a model trained on four fifths of them."""
+    from orderlens.operators import models
+
+    return models.alert_risk_model(_orders(spark, base), tables.alert_events(spark, base))
+
+
+def order_kmeans_segments(spark: SparkSession, base: str) -> DataFrame:
+    from orderlens.operators import models
+
+    return models.order_kmeans_segments(_orders(spark, base))
