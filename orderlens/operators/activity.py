@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import exact_mean_2dp, exact_mean_sql, percentage
-from orderlens.functions.timestamps import decode_time_parts_sql, utc_date, utc_hour
+from orderlens.functions.timestamps import decode_time_parts_sql, folder_date, utc_date, utc_hour
 from orderlens.operators.order_state import CREATING_EVENTS_SQL, creating_events
 from orderlens.operators.reasons import distinct_reasons
 from orderlens.schemas import AMOUNT_LIMIT, CREATED, ITEMS_LIMIT
@@ -216,6 +216,52 @@ def alerts_per_order(alerts: DataFrame) -> DataFrame:
     )
 
 
+
+def reason_share_by_amount_band(alerts: DataFrame, band: int = 100) -> DataFrame:
+    """Per amount band of the alert, how many alerts carry each reason and their share.
+
+    A reason repeated inside one alert counts once for it; ``bandAlerts`` counts every
+    alert with a non-null amount in the band, and ``share`` is
+    ``(alerts / bandAlerts) * 100`` rounded half up to two decimals.  It shows where each
+    fraud rule fires across the spending range.
+    """
+    start = (F.floor(F.col("total") / band) * band).cast("bigint")
+    banded = alerts.where(F.col("total").isNotNull()).select(start.alias("bandStart"), "razones")
+    totals = banded.groupBy("bandStart").agg(F.count(F.lit(1)).alias("bandAlerts"))
+    carrying = (
+        banded.select("bandStart", F.explode(distinct_reasons(F.col("razones"))).alias("razon"))
+        .groupBy("bandStart", "razon")
+        .agg(F.count(F.lit(1)).alias("alerts"))
+    )
+    return carrying.join(totals, "bandStart").select(
+        "bandStart", "razon", "alerts", "bandAlerts",
+        percentage(F.col("alerts"), F.col("bandAlerts")).alias("share"),
+    )
+
+
+def daily_storage_backlog(orders_with_folder: DataFrame, alerts_with_folder: DataFrame) -> DataFrame:
+    """Per history and UTC storage day: events stored, how many were filed under an
+    earlier day folder, and the largest gap in days between folder and storage day.
+
+    It sizes the reprocessing that late deliveries cause for day-partitioned jobs.
+    """
+    def backlog(df: DataFrame, source: str) -> DataFrame:
+        stored_day = utc_date(F.col("storedAt"))
+        gap = F.datediff(stored_day, folder_date(F.col("year"), F.col("month"), F.col("day")))
+        return (
+            df.where(F.col("storedAt").isNotNull())
+            .select(stored_day.alias("storedDay"), gap.alias("gap"))
+            .groupBy("storedDay")
+            .agg(
+                F.count(F.lit(1)).alias("events"),
+                F.count(F.when(F.col("gap") > 0, 1)).alias("filedEarlier"),
+                F.coalesce(F.max(F.when(F.col("gap") > 0, F.col("gap"))), F.lit(0)).alias("maxLagDays"),
+            )
+            .select(F.lit(source).alias("source"), "storedDay", "events", "filedEarlier", "maxLagDays")
+        )
+
+    return backlog(orders_with_folder, "order_events").unionByName(backlog(alerts_with_folder, "alert_events"))
+
 # Reference SQL (DuckDB) for the reports above.
 _CREATED_AT = decode_time_parts_sql("createdAt")
 _DETECTED_AT = decode_time_parts_sql("detectedAt")
@@ -295,3 +341,28 @@ ALERTS_PER_ORDER_SQL = (
     f"count(DISTINCT {_DETECTED_AT}) AS distinctDetections FROM alert_events "
     "WHERE orderId IS NOT NULL GROUP BY orderId"
 )
+REASON_SHARE_BY_AMOUNT_BAND_SQL = (
+    "WITH a AS (SELECT row_number() OVER () AS rid, (floor(total / 100) * 100)::BIGINT AS bandStart, razones "
+    " FROM alert_events WHERE total IS NOT NULL), "
+    "t AS (SELECT bandStart, count(*) AS bandAlerts FROM a GROUP BY bandStart), "
+    "r AS (SELECT DISTINCT rid, bandStart, razon FROM (SELECT rid, bandStart, unnest(razones) AS razon FROM a) "
+    " WHERE razon IS NOT NULL), "
+    "c AS (SELECT bandStart, razon, count(*) AS alerts FROM r GROUP BY 1, 2) "
+    "SELECT c.bandStart, c.razon, c.alerts, t.bandAlerts, "
+    + _ROUND2.format(x="(c.alerts::DOUBLE / t.bandAlerts::DOUBLE) * 100.0")
+    + " AS share FROM c JOIN t USING (bandStart)"
+)
+
+
+def _backlog_sql(table: str) -> str:
+    folder = "try_cast(printf('%04d-%02d-%02d', year, month, day) AS DATE)"
+    return (
+        f"SELECT '{table}' AS source, storedDay, count(*) AS events, count(*) FILTER (WHERE gap > 0) AS filedEarlier, "
+        "coalesce(max(gap) FILTER (WHERE gap > 0), 0)::INTEGER AS maxLagDays FROM ("
+        f" SELECT (storedAt AT TIME ZONE 'UTC')::DATE AS storedDay, "
+        f" datediff('day', {folder}, (storedAt AT TIME ZONE 'UTC')::DATE) AS gap FROM {table} "
+        " WHERE storedAt IS NOT NULL) GROUP BY storedDay"
+    )
+
+
+DAILY_STORAGE_BACKLOG_SQL = _backlog_sql("order_events") + " UNION ALL " + _backlog_sql("alert_events")

@@ -342,3 +342,11 @@ def order_kmeans_segments(spark: SparkSession, base: str) -> DataFrame:
     from orderlens.operators import models
 
     return models.order_kmeans_segments(_orders(spark, base))
+
+
+def reason_share_by_amount_band(spark: SparkSession, base: str) -> DataFrame:
+    return activity.reason_share_by_amount_band(tables.alert_events(spark, base))
+
+
+def daily_storage_backlog(spark: SparkSession, base: str) -> DataFrame:
+    return activity.daily_storage_backlog(tables.order_events(spark, base), tables.alert_events(spark, base))

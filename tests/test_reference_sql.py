@@ -50,6 +50,8 @@ CASES = [
     (J.hourly_order_volume, activity.HOURLY_ORDER_VOLUME_SQL),
     (J.order_total_outliers, activity.ORDER_TOTAL_OUTLIERS_SQL),
     (J.alerts_per_order, activity.ALERTS_PER_ORDER_SQL),
+    (J.reason_share_by_amount_band, activity.REASON_SHARE_BY_AMOUNT_BAND_SQL),
+    (J.daily_storage_backlog, activity.DAILY_STORAGE_BACKLOG_SQL),
     (J.learn_reason_thresholds, approx.LEARN_REASON_THRESHOLDS_SQL),
     (J.batch_report, metrics.REPORT_SUMMARY_SQL),
 ]
