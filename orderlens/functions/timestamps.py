@@ -58,7 +58,7 @@ def utc_hour(ts: Column) -> Column:
 
 def folder_date(year: Column, month: Column, day: Column) -> Column:
     """Date named by a ``year=/month=/day=`` day folder (null if it is no real date)."""
-    return F.try_make_timestamp(year, month, day, F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")).cast("date")
+    return utc_date(F.try_make_timestamp(year, month, day, F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")))
 
 
 def encode_time_parts(ts: Column) -> Column:
