@@ -36,6 +36,9 @@ def write_day_partitioned_lines(
     (
         salted.select(*cols, "line")
         .write.mode("overwrite")
+        # Static mode replaces the whole root, so no day folder of an earlier run survives,
+        # whatever the session's default.
+        .option("partitionOverwriteMode", "static")
         .partitionBy(*cols)
         .option("maxRecordsPerFile", int(max_lines))
         .text(root)
