@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.functions.timestamps import decode_time_parts_sql, utc_date
-from orderlens.operators.metrics import _summary_inputs
+from orderlens.operators.metrics import summary_inputs
 from orderlens.operators.reasons import has_reason
 from orderlens.schemas import AMOUNT_REASON
 
@@ -71,7 +71,7 @@ def bernoulli_sample(df: DataFrame, fraction: float = 0.01, seed: int | None = 4
 
 def sampled_report_summary(orders: DataFrame, alerts: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Report summary estimated from a Bernoulli sample of each history."""
-    sample = _summary_inputs(bernoulli_sample(orders, fraction, seed), bernoulli_sample(alerts, fraction, seed + 1))
+    sample = summary_inputs(bernoulli_sample(orders, fraction, seed), bernoulli_sample(alerts, fraction, seed + 1))
     scale = 1.0 / fraction
     is_order = F.col("isOrder")
     return sample.agg(

@@ -42,7 +42,9 @@ def average_item_count(orders: DataFrame) -> DataFrame:
     )
 
 
-def _summary_inputs(orders: DataFrame, alerts: DataFrame) -> DataFrame:
+def summary_inputs(orders: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Both histories in one shape (isOrder, total, itemCount, orderId), unioned, so that
+    one aggregate computes every summary part."""
     order_side = orders.select(
         F.lit(True).alias("isOrder"),
         F.col("total").cast("decimal(18,2)").alias("total"),
@@ -60,7 +62,7 @@ def _summary_inputs(orders: DataFrame, alerts: DataFrame) -> DataFrame:
 
 def summary_counts(orders: DataFrame, alerts: DataFrame) -> DataFrame:
     """Unrounded summary parts in one row: counts, alerted orders and both averages."""
-    both = _summary_inputs(orders, alerts)
+    both = summary_inputs(orders, alerts)
     is_order = F.col("isOrder")
     return both.agg(
         F.count(F.when(is_order, 1)).alias("totalOrders"),

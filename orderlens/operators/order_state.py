@@ -112,7 +112,6 @@ def amended_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-
 # Reference SQL (DuckDB).  CREATING_EVENTS_SQL is a common table expression named
 # ``creating`` that the reference SQL of other reports reuses; ties on storedAt are
 # broken the way the struct aggregates above break them.
