@@ -9,6 +9,7 @@ line counts are taken from the written files.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +28,10 @@ WRITE_COUNTS_SCHEMA = T.StructType(
 )
 
 
-def write_lines_counted(lines: DataFrame, root: str, max_lines: int, salts: int = 1) -> int:
+def write_lines_counted(lines: DataFrame, root: str, max_lines: int, salts: int = 1, tasks: int | None = None) -> int:
     """Write ``lines`` under ``root`` by day folder and return how many lines the written
     files hold (counted from the files, so the number is what a reader will see)."""
-    write_day_partitioned_lines(lines, root, max_lines, salts=salts)
+    write_day_partitioned_lines(lines, root, max_lines, salts=salts, tasks=tasks)
     spark = lines.sparkSession
     return spark.read.text(root).count()
 
@@ -45,36 +46,64 @@ def write_generated_history(spark: SparkSession, setting: DataFrame, base: str)
     effective = synthetic.effective_settings(setting).first().asDict()
     per_day = effective["n"] / effective["span"]
     salts = max(1, math.ceil(per_day / effective["chunk"]))
+    # About one task per file to write, within a few waves of the cluster's cores.
+    files = math.ceil(effective["n"] / effective["chunk"])
+    tasks = min(max(files, 1), 4 * spark.sparkContext.defaultParallelism)
     orders = synthetic.generate_orders(setting)
     order_lines = encode.encode_order_lines(synthetic.order_events(orders))
     alerts = synthetic.derive_alerts(orders, F.col("rate"), F.col("seed"))
     alert_lines = encode.encode_alert_lines(alerts)
     root = base.rstrip("/")
-    written_orders = write_lines_counted(order_lines, f"{root}/orders-bulk", effective["chunk"], salts)
-    written_alerts = write_lines_counted(alert_lines, f"{root}/alerts-bulk", effective["chunk"], salts)
+    written_orders = write_lines_counted(order_lines, f"{root}/orders-bulk", effective["chunk"], salts, tasks)
+    written_alerts = write_lines_counted(alert_lines, f"{root}/alerts-bulk", effective["chunk"], salts, tasks)
     return written_orders, written_alerts, effective
 
 
-def synthetic_history(spark: SparkSession, settings: DataFrame, base: str) -> DataFrame:
+def _for_each_request(settings: DataFrame, work, parallel: int) -> list:
+    """Run ``work(setting_id, one_row_settings)`` for every request.
+
+    Requests are independent jobs, so up to ``parallel`` of them are submitted at once
+    from driver threads; Spark's scheduler shares the executors between them.  The
+    request ids are a small control table, read once.
+    """
+    ids = [row.setting_id for row in settings.select("setting_id").collect()]
+
+    def run(setting_id):
+        return work(setting_id, settings.where(F.col("setting_id") == setting_id))
+
+    with ThreadPoolExecutor(max_workers=max(1, int(parallel))) as pool:
+        return list(pool.map(run, ids))
+
+
+def synthetic_history(spark: SparkSession, settings: DataFrame, base: str, parallel: int = 4) -> DataFrame:
     """Write one synthetic history per request under ``base/setting=<id>``; returns the
     number of orders and alerts written per request."""
-    results = []
-    for row in settings.select("setting_id").collect():
-        one = settings.where(F.col("setting_id") == row.setting_id)
-        orders, alerts, _ = write_generated_history(spark, one, f"{base.rstrip('/')}/setting={row.setting_id}")
-        results.append((row.setting_id, orders, alerts))
-    return spark.createDataFrame(results, WRITE_COUNTS_SCHEMA)
+    def work(setting_id, one):
+        orders, alerts, _ = write_generated_history(spark, one, f"{base.rstrip('/')}/setting={setting_id}")
+        return (setting_id, orders, alerts)
+
+    return spark.createDataFrame(_for_each_request(settings, work, parallel), WRITE_COUNTS_SCHEMA)
 
 
-def generate_and_report(spark: SparkSession, settings: DataFrame, base: str) -> DataFrame:
+SUMMARY_SCHEMA = T.StructType(
+    [
+        T.StructField("setting_id", T.LongType()),
+        T.StructField("totalOrders", T.LongType()),
+        T.StructField("totalAlerts", T.LongType()),
+        T.StructField("percentageOrdersWithAlerts", T.DoubleType()),
+        T.StructField("averageOrderTotal", T.DoubleType()),
+        T.StructField("averageItemCount", T.DoubleType()),
+    ]
+)
+
+
+def generate_and_report(spark: SparkSession, settings: DataFrame, base: str, parallel: int = 4) -> DataFrame:
     """Stress run: per request, write a synthetic history, read it back through the
     declared schemas and write the five report folders; returns the summary rows."""
     from orderlens.plans.report import run_report
 
-    summaries = []
-    for row in settings.select("setting_id").collect():
-        one = settings.where(F.col("setting_id") == row.setting_id)
-        root = f"{base.rstrip('/')}/setting={row.setting_id}"
+    def work(setting_id, one):
+        root = f"{base.rstrip('/')}/setting={setting_id}"
         write_generated_history(spark, one, root)
         summary = run_report(
             spark,
@@ -83,13 +112,9 @@ def generate_and_report(spark: SparkSession, settings: DataFrame, base: str) ->
             f"{root}/reports",
             show=False,
         )
-        summaries.append(summary.select(F.lit(row.setting_id).cast("bigint").alias("setting_id"), "*"))
-    if not summaries:
-        return spark.createDataFrame([], "setting_id bigint")
-    result = summaries[0]
-    for more in summaries[1:]:
-        result = result.unionByName(more)
-    return result
+        return (setting_id, *summary.first())
+
+    return spark.createDataFrame(_for_each_request(settings, work, parallel), SUMMARY_SCHEMA)
 
 
 def export_order_history(typed_orders: DataFrame, target: str, max_lines: int = 5_000) -> DataFrame:

@@ -19,20 +19,28 @@ def write_csv_report(df: DataFrame, path: str) -> None:
 
 
 def write_day_partitioned_lines(
-    lines: DataFrame, root: str, max_lines: int, salts: int = 16, partition_cols=("year", "month", "day")
+    lines: DataFrame,
+    root: str,
+    max_lines: int,
+    salts: int = 16,
+    partition_cols=("year", "month", "day"),
+    tasks: int | None = None,
 ) -> None:
     """Replace ``root`` with text files of the ``line`` column under
     ``year=YYYY/month=MM/day=DD`` folders, at most ``max_lines`` lines per file.
 
     Rows are hash-partitioned by day plus one of ``salts`` salt values, so a very
-    large day is spread over several tasks instead of one; adaptive execution merges
-    the partitions of small days.
+    large day is spread over several tasks instead of one.  Without ``tasks``, adaptive
+    execution merges the partitions of small days; a caller that knows many files will
+    be written (small ``max_lines``) passes ``tasks`` so that they are written in
+    parallel.
     """
     from pyspark.sql import functions as F
 
     cols = list(partition_cols)
     salt = F.pmod(F.xxhash64("line"), F.lit(max(int(salts), 1)))
-    salted = lines.repartition(*[F.col(c) for c in cols], salt)
+    keys = [*[F.col(c) for c in cols], salt]
+    salted = lines.repartition(int(tasks), *keys) if tasks else lines.repartition(*keys)
     (
         salted.select(*cols, "line")
         .write.mode("overwrite")
