@@ -7,7 +7,7 @@ execution turns them into broadcast joins when the reduced side turns out small,
 splits skewed partitions (a buyer with a third of all orders) otherwise.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import exact_mean_2dp, exact_mean_sql, percentage
@@ -226,16 +226,24 @@ def reason_share_by_amount_band(alerts: DataFrame, band: int = 100) -> DataFrame
     fraud rule fires across the spending range.
     """
     start = (F.floor(F.col("total") / band) * band).cast("bigint")
-    banded = alerts.where(F.col("total").isNotNull()).select(start.alias("bandStart"), "razones")
-    totals = banded.groupBy("bandStart").agg(F.count(F.lit(1)).alias("bandAlerts"))
-    carrying = (
-        banded.select("bandStart", F.explode(distinct_reasons(F.col("razones"))).alias("razon"))
+    # Each alert contributes one null marker (counted as the band's alerts) and each of
+    # its distinct reasons, so a single pass yields both counts.
+    reasons = F.coalesce(distinct_reasons(F.col("razones")), F.array().cast("array<string>"))
+    marked = F.concat(F.array(F.lit(None).cast("string")), reasons)
+    counts = (
+        alerts.where(F.col("total").isNotNull())
+        .select(start.alias("bandStart"), F.explode(marked).alias("razon"))
         .groupBy("bandStart", "razon")
         .agg(F.count(F.lit(1)).alias("alerts"))
     )
-    return carrying.join(totals, "bandStart").select(
-        "bandStart", "razon", "alerts", "bandAlerts",
-        percentage(F.col("alerts"), F.col("bandAlerts")).alias("share"),
+    per_band = Window.partitionBy("bandStart")
+    return (
+        counts.withColumn("bandAlerts", F.max(F.when(F.col("razon").isNull(), F.col("alerts"))).over(per_band))
+        .where(F.col("razon").isNotNull())
+        .select(
+            "bandStart", "razon", "alerts", "bandAlerts",
+            percentage(F.col("alerts"), F.col("bandAlerts")).alias("share"),
+        )
     )
 
 

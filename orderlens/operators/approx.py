@@ -20,6 +20,7 @@ from orderlens.functions.timestamps import decode_time_parts_sql, utc_date
 from orderlens.operators.metrics import summary_inputs
 from orderlens.operators.reasons import has_reason
 from orderlens.schemas import AMOUNT_REASON
+from orderlens.sources.workspace import materialize
 
 DISTINCT_RSD = 0.01
 PERCENTILE_ACCURACY = 10_000
@@ -130,7 +131,9 @@ def heavy_hitter_alert_users(alerts: DataFrame, support: float = 0.01, error: fl
     """
     capacity = int(math.ceil(2.0 / error))
     summaries = alerts.select("userId").mapInPandas(_misra_gries(capacity), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("isTotal", "userId").agg(F.sum("count").alias("count"))
+    # The merged summary holds at most ``capacity`` rows per input partition; it is
+    # materialised so that the alerts are read exactly once.
+    merged = materialize(summaries.groupBy("isTotal", "userId").agg(F.sum("count").alias("count")))
     total = merged.where(F.col("isTotal")).agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n")).scalar()
     threshold = total * F.lit(support) - total / F.lit(capacity + 1)
     return (
@@ -157,9 +160,13 @@ def learn_reason_thresholds(alerts: DataFrame, label: str = AMOUNT_REASON, bucke
     rows = alerts.where(F.col("total").isNotNull() & F.col("razones").isNotNull()).select(
         "total", has_reason(F.col("razones"), label).alias("label")
     )
-    per_value = rows.groupBy("total").agg(
-        F.count(F.when(F.col("label"), 1)).alias("pos"),
-        F.count(F.when(~F.col("label"), 1)).alias("neg"),
+    # One row per distinct amount, used three times below: materialised so that the
+    # alerts are read once.
+    per_value = materialize(
+        rows.groupBy("total").agg(
+            F.count(F.when(F.col("label"), 1)).alias("pos"),
+            F.count(F.when(~F.col("label"), 1)).alias("neg"),
+        )
     )
     bounds = _bucket_bounds(per_value, "total", buckets).scalar()
     # The bounds are attached first: a subquery may not sit inside a lambda.

@@ -21,3 +21,12 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; nothing else writes there."""
     return f"{shared_folder(spark)}/orderlens/{job}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared
+    checkpoint folder; later uses read the checkpoint instead of recomputing ``df``."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_folder(spark)}/rdd-checkpoints")
+    return df.checkpoint(eager=True)
