@@ -242,7 +242,7 @@ def batch_report(spark: SparkSession, base: str) -> DataFrame:
         tables.alert_events(spark, base),
         new_run_folder(spark, "batch-report"),
         top_n=10,
-        show=False,
+        show=True,
     )
 
 
