@@ -96,7 +96,8 @@ def _misra_gries(capacity: int):
     """Per-partition Misra-Gries summary of ``userId`` with at most ``capacity`` counters.
 
     Every kept count underestimates the true count by at most rows / (capacity + 1).
-    The partition's row count is emitted as an extra record flagged ``isTotal``.
+    The partition's row count is emitted as an extra record flagged ``isTotal``.  Built
+    by a factory so that the function is shipped to executors by value.
     """
     def summarize(batches):
         counters = pd.Series(dtype="int64")

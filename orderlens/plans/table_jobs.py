@@ -350,3 +350,9 @@ def reason_share_by_amount_band(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_storage_backlog(spark: SparkSession, base: str) -> DataFrame:
     return activity.daily_storage_backlog(tables.order_events(spark, base), tables.alert_events(spark, base))
+
+
+def buyer_alert_bursts(spark: SparkSession, base: str) -> DataFrame:
+    from orderlens.operators import bursts
+
+    return bursts.buyer_alert_bursts(_alerts(spark, base))

@@ -5,7 +5,7 @@ nulls, repeats and repeated keys)."""
 import pytest
 
 from helpers import assert_same_rows, duck, rows, sql_rows
-from orderlens.operators import activity, approx, metrics, normalize, order_state, quality, rankings, reasons
+from orderlens.operators import activity, approx, bursts, metrics, normalize, order_state, quality, rankings, reasons
 from orderlens.plans import table_jobs as J
 
 CASES = [
@@ -52,6 +52,7 @@ CASES = [
     (J.alerts_per_order, activity.ALERTS_PER_ORDER_SQL),
     (J.reason_share_by_amount_band, activity.REASON_SHARE_BY_AMOUNT_BAND_SQL),
     (J.daily_storage_backlog, activity.DAILY_STORAGE_BACKLOG_SQL),
+    (J.buyer_alert_bursts, bursts.BUYER_ALERT_BURSTS_SQL),
     (J.learn_reason_thresholds, approx.LEARN_REASON_THRESHOLDS_SQL),
     (J.batch_report, metrics.REPORT_SUMMARY_SQL),
 ]
