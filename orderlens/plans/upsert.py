@@ -15,6 +15,8 @@ Layout under the table path::
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +35,15 @@ def _stamped(field: str) -> F.Column:
     return F.when(F.col(field).isNotNull(), stamp).alias(field)
 
 
+def folder_predicate(folders: list[tuple[int, int, int]]) -> F.Column:
+    """``year``/``month``/``day`` equal to one of ``folders``, as plain comparisons that
+    Spark pushes into the scan (partition pruning on a day-partitioned source)."""
+    conditions = [
+        (F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d) for y, m, d in folders
+    ]
+    return reduce(lambda a, b: a | b, conditions, F.lit(False))
+
+
 def to_state_rows(orders: DataFrame) -> DataFrame:
     """Typed order rows (non-null orderId) in the table's mergeable form."""
     return orders.where(F.col("orderId").isNotNull()).select(
@@ -56,6 +67,8 @@ class CurrentOrdersTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._version: int | None = None
+        self._version_known = False
 
     def _progress(self) -> DataFrame | None:
         try:
@@ -70,10 +83,12 @@ class CurrentOrdersTable:
         return {(r.year, r.month, r.day) for r in progress.select(*FOLDER).distinct().collect()}
 
     def latest_version(self) -> int | None:
-        progress = self._progress()
-        if progress is None:
-            return None
-        return progress.agg(F.max("version")).first()[0]
+        """The last committed version (read from the progress log once, then tracked)."""
+        if not self._version_known:
+            progress = self._progress()
+            self._version = None if progress is None else progress.agg(F.max("version")).first()[0]
+            self._version_known = True
+        return self._version
 
     def state(self) -> DataFrame | None:
         version = self.latest_version()
@@ -93,13 +108,14 @@ class CurrentOrdersTable:
         previous = self.latest_version()
         version = 0 if previous is None else previous + 1
         wanted = self.spark.createDataFrame(folders, "year int, month int, day int")
-        incoming = to_state_rows(orders.join(F.broadcast(wanted), FOLDER, "left_semi"))
+        incoming = to_state_rows(orders.where(folder_predicate(folders)))
         state = self.state()
         rows = incoming if state is None else state.unionByName(incoming)
         merge_state(rows).write.mode("overwrite").parquet(f"{self.path}/state/version={version}")
         wanted.withColumn("version", F.lit(version)).write.mode("overwrite").parquet(
             f"{self.path}/progress/version={version}"
         )
+        self._version, self._version_known = version, True
         return version
 
 
