@@ -22,86 +22,107 @@ def _alerts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def normalize_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Typed orders: the seven fields with createdAt decoded, one row per stored row."""
     return _orders(spark, base)
 
 
 def normalize_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Typed alerts: the seven fields with detectedAt decoded, one row per stored row."""
     return _alerts(spark, base)
 
 
 def total_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Number of stored order rows, whatever their type or repetition."""
     return metrics.total_orders(tables.order_events(spark, base))
 
 
 def total_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Number of stored alert rows."""
     return metrics.total_alerts(tables.alert_events(spark, base))
 
 
 def orders_with_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct order ids named by alerts, a null id counting once."""
     return metrics.orders_with_alerts(tables.alert_events(spark, base))
 
 
 def alert_percentage(spark: SparkSession, base: str) -> DataFrame:
+    """Alerted orders as a percentage of stored order rows, as the report states it."""
     return metrics.alert_percentage(tables.order_events(spark, base), tables.alert_events(spark, base))
 
 
 def average_order_total(spark: SparkSession, base: str) -> DataFrame:
+    """Average order amount, as the report states it."""
     return metrics.average_order_total(tables.order_events(spark, base))
 
 
 def average_item_count(spark: SparkSession, base: str) -> DataFrame:
+    """Average basket size, as the report states it."""
     return metrics.average_item_count(tables.order_events(spark, base))
 
 
 def report_summary(spark: SparkSession, base: str) -> DataFrame:
+    """The report's one-row summary."""
     return metrics.report_summary(tables.order_events(spark, base), tables.alert_events(spark, base))
 
 
 def alerts_per_user(spark: SparkSession, base: str) -> DataFrame:
+    """Alert rows per buyer."""
     return metrics.alerts_per_user(tables.alert_events(spark, base))
 
 
 def top_users_by_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """The ten buyers with the most alerts, in report order."""
     return rankings.top_users_by_alerts(tables.alert_events(spark, base))
 
 
 def highest_order_totals(spark: SparkSession, base: str) -> DataFrame:
+    """The ten largest order rows by amount, in report order."""
     return rankings.highest_order_totals(_orders(spark, base))
 
 
 def daily_top_users_by_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Per detection day, the ten buyers with the most alerts that day."""
     return rankings.daily_top_users_by_alerts(_alerts(spark, base))
 
 
 def highest_totals_per_day(spark: SparkSession, base: str) -> DataFrame:
+    """Per creation day, the ten largest order rows by amount."""
     return rankings.highest_totals_per_day(_orders(spark, base))
 
 
 def top_users_by_spend(spark: SparkSession, base: str) -> DataFrame:
+    """The ten buyers with the largest spend over their distinct created orders."""
     return rankings.top_users_by_spend(tables.order_events(spark, base))
 
 
 def alert_reason_frequency(spark: SparkSession, base: str) -> DataFrame:
+    """Occurrences of each alert reason, in report order."""
     return reasons.alert_reason_frequency(tables.alert_events(spark, base))
 
 
 def explode_reasons(spark: SparkSession, base: str) -> DataFrame:
+    """One row per reason of each alert."""
     return reasons.explode_reasons(tables.alert_events(spark, base))
 
 
 def daily_alert_reasons(spark: SparkSession, base: str) -> DataFrame:
+    """Reason occurrences per detection day."""
     return reasons.daily_alert_reasons(_alerts(spark, base))
 
 
 def reason_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts carrying each pair of two different reasons."""
     return reasons.reason_cooccurrence(tables.alert_events(spark, base))
 
 
 def reason_rule_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts whose reasons disagree with the amount rule or carry none."""
     return reasons.reason_rule_mismatch(tables.alert_events(spark, base))
 
 
 def tag_reasons(spark: SparkSession, base: str) -> DataFrame:
+    """Every order row tagged with the reasons the fraud rules give it."""
     return reasons.tag_reasons(_orders(spark, base))
 
 
@@ -114,119 +135,148 @@ def _alerts_with_folder(spark: SparkSession, base: str) -> DataFrame:
 
 
 def current_order_state(spark: SparkSession, base: str) -> DataFrame:
+    """The latest stored row of each order and its number of rows."""
     return order_state.current_order_state(_orders(spark, base))
 
 
 def amended_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Orders updated after creation, with first and latest amount and basket size."""
     return order_state.amended_orders(tables.order_events(spark, base))
 
 
 def duplicate_order_events(spark: SparkSession, base: str) -> DataFrame:
+    """Stored order rows present more than once, with their copies."""
     return quality.duplicate_order_events(tables.order_events(spark, base))
 
 
 def history_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per history and day folder: rows, all-null rows, null ids, bad times, repeats."""
     return quality.history_quality_report(tables.order_events(spark, base), tables.alert_events(spark, base))
 
 
 def undecodable_event_times(spark: SparkSession, base: str) -> DataFrame:
+    """Rows whose time array is present but names no real time."""
     return quality.undecodable_event_times(tables.order_events(spark, base), tables.alert_events(spark, base))
 
 
 def event_type_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per verbatim event type in each history."""
     return quality.event_type_counts(tables.order_events(spark, base), tables.alert_events(spark, base))
 
 
 def late_events(spark: SparkSession, base: str) -> DataFrame:
+    """Order rows stored over a day after creation or filed under another day."""
     return quality.late_events(_orders_with_folder(spark, base))
 
 
 def orphan_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Alerted order ids unknown to the order history, with their alert rows."""
     return quality.orphan_alerts(tables.order_events(spark, base), tables.alert_events(spark, base))
 
 
 def misfiled_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts filed under a day other than their order's creation day."""
     return quality.misfiled_alerts(_orders(spark, base), _alerts_with_folder(spark, base))
 
 
 def alert_total_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts whose amount differs from their order's creating event."""
     return quality.alert_total_mismatch(_orders(spark, base), tables.alert_events(spark, base))
 
 
 def daily_order_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Per creation day: events, distinct and alerted orders, alert share, mean amount."""
     return activity.daily_order_metrics(_orders(spark, base), tables.alert_events(spark, base))
 
 
 def rolling_7day_alert_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Trailing seven-day alert share per creation day."""
     return activity.rolling_7day_alert_rate(daily_order_metrics(spark, base))
 
 
 def user_alert_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per buyer: orders, largest amount, alerts, alerted orders and alerted share."""
     return activity.user_alert_profile(tables.order_events(spark, base), tables.alert_events(spark, base))
 
 
 def alerted_order_details(spark: SparkSession, base: str) -> DataFrame:
+    """Each alert with its order's creating event and the detection delay."""
     details = activity.alerted_order_details(_orders(spark, base), _alerts(spark, base))
     return details.select(*activity.ALERTED_ORDER_DETAIL_COLUMNS)
 
 
 def detection_lag_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per reason, the minimum, mean and maximum detection delay."""
     return activity.detection_lag_stats(activity.alerted_order_details(_orders(spark, base), _alerts(spark, base)))
 
 
 def missed_rule_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Created orders that meet an alert rule but have no alert."""
     return activity.missed_rule_orders(tables.order_events(spark, base), tables.alert_events(spark, base))
 
 
 def order_total_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Order rows and amount per band of 100."""
     return activity.order_total_histogram(tables.order_events(spark, base))
 
 
 def item_count_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Order rows per basket size."""
     return activity.item_count_distribution(tables.order_events(spark, base))
 
 
 def hourly_order_volume(spark: SparkSession, base: str) -> DataFrame:
+    """Order rows and amount per UTC hour of creation."""
     return activity.hourly_order_volume(_orders(spark, base))
 
 
 def order_total_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """Created orders far above their buyer's usual amount."""
     return activity.order_total_outliers(tables.order_events(spark, base))
 
 
 def alerts_per_order(spark: SparkSession, base: str) -> DataFrame:
+    """Alert rows, first detection and distinct detections per order."""
     return activity.alerts_per_order(_alerts(spark, base))
 
 
 def approx_distinct_users_per_day(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct buyers per creation day."""
     return approx.approx_distinct_users_per_day(_orders(spark, base))
 
 
 def approx_order_total_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of the amounts."""
     return approx.approx_order_total_percentiles(tables.order_events(spark, base))
 
 
 def approx_alerted_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct alerted orders."""
     return approx.approx_alerted_orders(tables.alert_events(spark, base))
 
 
 def heavy_hitter_alert_users(spark: SparkSession, base: str) -> DataFrame:
+    """Buyers with at least 1% of all alerts, in one bounded-memory pass."""
     return approx.heavy_hitter_alert_users(tables.alert_events(spark, base))
 
 
 def storage_lag_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate storage-delay percentiles per history."""
     return approx.storage_lag_percentiles(_orders(spark, base), _alerts(spark, base))
 
 
 def sampled_report_summary(spark: SparkSession, base: str) -> DataFrame:
+    """The report summary estimated from a 1% sample of each history."""
     return approx.sampled_report_summary(tables.order_events(spark, base), tables.alert_events(spark, base))
 
 
 def bernoulli_sample_orders(spark: SparkSession, base: str) -> DataFrame:
+    """A 1% Bernoulli sample of the typed order rows."""
     return approx.bernoulli_sample(_orders(spark, base), fraction=0.01)
 
 
 def learn_reason_thresholds(spark: SparkSession, base: str) -> DataFrame:
+    """The amount threshold that best reproduces the stored high-amount reason."""
     return approx.learn_reason_thresholds(tables.alert_events(spark, base))
 
 
@@ -247,6 +297,7 @@ def batch_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def generate_orders(spark: SparkSession, base: str) -> DataFrame:
+    """The synthetic orders of every generation request."""
     from orderlens.operators import synthetic
 
     return synthetic.generate_orders(tables.generator_settings(spark, base)).select(
@@ -265,6 +316,7 @@ def derive_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def synthetic_history(spark: SparkSession, base: str) -> DataFrame:
+    """Write a synthetic history per generation request; counts written."""
     from orderlens.plans import history_jobs
     from orderlens.sources.workspace import new_run_folder
 
@@ -273,6 +325,7 @@ def synthetic_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def generate_and_report(spark: SparkSession, base: str) -> DataFrame:
+    """Generate, read back and report per generation request; summary rows."""
     from orderlens.plans import history_jobs
     from orderlens.sources.workspace import new_run_folder
 
@@ -281,6 +334,7 @@ def generate_and_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_order_history(spark: SparkSession, base: str) -> DataFrame:
+    """Write typed orders back as JSON Lines by creation day; the lines written."""
     from orderlens.plans import history_jobs
     from orderlens.sources.workspace import new_run_folder
 
@@ -288,6 +342,7 @@ def export_order_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_alert_history(spark: SparkSession, base: str) -> DataFrame:
+    """Write typed alerts back as JSON Lines in their day folders; the lines written."""
     from orderlens.plans import history_jobs
     from orderlens.sources.workspace import new_run_folder
 
@@ -295,18 +350,21 @@ def export_alert_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_order_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Typed orders with their day folder, parsed from raw order lines."""
     from orderlens.plans import landing
 
     return landing.ingest_order_lines(tables.history_lines(spark, base))
 
 
 def ingest_alert_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Typed alerts with their day folder, parsed from raw alert lines."""
     from orderlens.plans import landing
 
     return landing.ingest_alert_lines(tables.history_lines(spark, base))
 
 
 def quarantine_bad_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Raw lines that yield no usable event, with the first failing check."""
     from orderlens.plans import landing
     from orderlens.sources.workspace import new_run_folder
 
@@ -315,6 +373,7 @@ def quarantine_bad_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def compact_history(spark: SparkSession, base: str) -> DataFrame:
+    """Rewrite raw lines into bounded bulk files; where each line landed."""
     from orderlens.plans import landing
     from orderlens.sources.workspace import new_run_folder
 
@@ -339,20 +398,24 @@ def alert_risk_model(spark: SparkSession, base: str) -> DataFrame:
 
 
 def order_kmeans_segments(spark: SparkSession, base: str) -> DataFrame:
+    """K-means spending segment of each created order."""
     from orderlens.operators import models
 
     return models.order_kmeans_segments(_orders(spark, base))
 
 
 def reason_share_by_amount_band(spark: SparkSession, base: str) -> DataFrame:
+    """Per amount band, alerts carrying each reason and their share."""
     return activity.reason_share_by_amount_band(tables.alert_events(spark, base))
 
 
 def daily_storage_backlog(spark: SparkSession, base: str) -> DataFrame:
+    """Per history and storage day, events filed under earlier day folders."""
     return activity.daily_storage_backlog(tables.order_events(spark, base), tables.alert_events(spark, base))
 
 
 def buyer_alert_bursts(spark: SparkSession, base: str) -> DataFrame:
+    """Per buyer, the busiest alert hour and the shortest gap between alerts."""
     from orderlens.operators import bursts
 
     return bursts.buyer_alert_bursts(_alerts(spark, base))
