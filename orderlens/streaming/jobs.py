@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.functions.numbers import percentage, round_half_up
-from orderlens.functions.timestamps import MICROS_PER_HOUR, decode_time_parts
+from orderlens.functions.timestamps import decode_time_parts
 from orderlens.operators.normalize import normalize_alerts, normalize_orders
 from orderlens.schemas import CREATED, FOLDER_FIELDS, ORDER_FIELDS
 from orderlens.sources.lines import parse_alert_lines, parse_order_lines
@@ -123,51 +123,71 @@ def run_report_summary(
 
 # --- hourly alert windows -------------------------------------------------------------
 
-def hourly_alert_windows_stream(alerts: DataFrame) -> DataFrame:
-    """Alert rows and distinct alerted orders per UTC detection hour; late rows count."""
+def hourly_alert_windows_stream(alerts: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Alert rows and distinct alerted orders per UTC detection hour.
+
+    Without ``lateness`` every row counts whatever its arrival order, and state is kept
+    for every window.  With ``lateness`` (for example ``"3 days"``) a watermark lets Spark
+    drop the state of windows that far behind the newest detection time, and rows
+    arriving later than that are dropped.
+    """
     typed = alerts.select(decode_time_parts(F.col("detectedAt")).alias("detectedAt"), "orderId").where(
         F.col("detectedAt").isNotNull()
     )
-    hour = F.floor(F.unix_micros("detectedAt") / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR)
-    keyed = typed.select(F.timestamp_micros(hour).alias("windowStart"), "orderId")
-    rows = keyed.select("windowStart", F.lit(True).alias("isRow"), "orderId")
+    if lateness:
+        typed = typed.withWatermark("detectedAt", lateness)
+    keyed = typed.select(F.window("detectedAt", "1 hour").alias("window"), "orderId")
+    rows = keyed.select("window", F.lit(True).alias("isRow"), "orderId")
     firsts = (
         keyed.where(F.col("orderId").isNotNull())
-        .select("windowStart", F.lit(False).alias("isRow"), "orderId")
-        .dropDuplicates(["windowStart", "orderId"])
+        .select("window", F.lit(False).alias("isRow"), "orderId")
+        .dropDuplicates(["window", "orderId"])
     )
     return (
         rows.unionByName(firsts)
-        .groupBy("windowStart")
+        .groupBy("window")
         .agg(
             F.count(F.when(F.col("isRow"), 1)).alias("alerts"),
             F.count(F.when(~F.col("isRow"), 1)).alias("alertedOrders"),
         )
         .select(
-            "windowStart",
-            F.timestamp_micros(F.unix_micros("windowStart") + F.lit(MICROS_PER_HOUR)).alias("windowEnd"),
+            F.col("window.start").alias("windowStart"),
+            F.col("window.end").alias("windowEnd"),
             "alerts",
             "alertedOrders",
         )
     )
 
 
-def run_hourly_alert_windows(spark: SparkSession, alerts: DataFrame, output: str, checkpoint: str) -> DataFrame:
-    log = _start_keyed(hourly_alert_windows_stream(alerts), ["windowStart"], output, checkpoint)
+def run_hourly_alert_windows(
+    spark: SparkSession, alerts: DataFrame, output: str, checkpoint: str, lateness: str | None = None
+) -> DataFrame:
+    log = _start_keyed(hourly_alert_windows_stream(alerts, lateness), ["windowStart"], output, checkpoint)
     return log.current(spark).select("windowStart", "windowEnd", "alerts", "alertedOrders")
 
 
 # --- de-duplication ------------------------------------------------------------------
 
-def dedup_order_events_stream(orders: DataFrame) -> DataFrame:
-    """Each distinct stored order row once (all ten columns, null equal to null)."""
+def dedup_order_events_stream(orders: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Each distinct stored order row once (all ten columns, null equal to null).
+
+    Without ``lateness`` every row ever seen is remembered, so a re-delivery is dropped
+    however late it comes.  With ``lateness`` the stream remembers rows only that long
+    past the newest ``storedAt`` (``dropDuplicatesWithinWatermark``), which bounds state.
+    """
     stored = ORDER_FIELDS + FOLDER_FIELDS
-    return normalize_orders(orders.dropDuplicates(stored), keep_folder=True)
+    if lateness:
+        deduped = orders.withWatermark("storedAt", lateness).dropDuplicatesWithinWatermark(stored)
+    else:
+        deduped = orders.dropDuplicates(stored)
+    return normalize_orders(deduped, keep_folder=True)
 
 
-def run_dedup_order_events(spark: SparkSession, orders: DataFrame, output: str, checkpoint: str) -> DataFrame:
+def run_dedup_order_events(
+    spark: SparkSession, orders: DataFrame, output: str, checkpoint: str, lateness: str | None = None
+) -> DataFrame:
     query = (
-        dedup_order_events_stream(orders)
+        dedup_order_events_stream(orders, lateness)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", output)

@@ -69,3 +69,36 @@ def test_ingest_exactly_once(spark, sf001, scratch):
     )
     expected = orders.unionByName(alerts)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_windows_with_and_without_lateness(spark, sf001, scratch):
+    from helpers import duck, sql_rows
+    from orderlens.functions.timestamps import decode_time_parts_sql
+
+    alerts = tables.alert_events(spark, sf001)
+    _land(alerts, f"{scratch}/a", 3)
+    detected = decode_time_parts_sql("detectedAt")
+    want = sql_rows(duck(sf001), (
+        "SELECT date_trunc('hour', ts), date_trunc('hour', ts) + INTERVAL 1 HOUR, count(*), count(DISTINCT orderId) "
+        f"FROM (SELECT {detected} AS ts, orderId FROM alert_events) WHERE ts IS NOT NULL GROUP BY 1"
+    ))
+    exact = jobs.run_hourly_alert_windows(
+        spark, jobs.read_stream(spark, f"{scratch}/a", alerts.schema, max_files_per_trigger=1),
+        f"{scratch}/w1", f"{scratch}/ck-w1",
+    )
+    assert_same_rows(rows(exact), want)
+    # All rows arrive in one batch, so a lateness bound drops nothing here.
+    bounded = jobs.run_hourly_alert_windows(
+        spark, jobs.read_stream(spark, f"{scratch}/a", alerts.schema), f"{scratch}/w2", f"{scratch}/ck-w2",
+        lateness="3 days",
+    )
+    assert_same_rows(rows(bounded), want)
+
+
+def test_dedup_within_lateness(spark, sf001, scratch):
+    orders = tables.order_events(spark, sf001).where("storedAt IS NOT NULL")
+    _land(orders, f"{scratch}/o", 2)
+    got = jobs.run_dedup_order_events(
+        spark, jobs.read_stream(spark, f"{scratch}/o", orders.schema), f"{scratch}/d", f"{scratch}/ck", lateness="30 days"
+    )
+    assert got.count() == orders.distinct().count()
