@@ -11,6 +11,7 @@ is read from the path by partition discovery.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from orderlens.schemas import FOLDER_SCHEMA, STORED_ALERT_SCHEMA, STORED_ORDER_SCHEMA
 
@@ -24,14 +25,18 @@ def _with_folders(schema: T.StructType) -> T.StructType:
 
 
 def read_stored_events(spark: SparkSession, paths: str | list[str], schema: T.StructType) -> DataFrame:
-    """Read stored events under one or more history roots, keeping the day folder."""
+    """Read stored events under one or more history roots, keeping the day folder.
+
+    Each root is its own partitioned layout, so several roots are read one by one and
+    unioned (Spark refuses sibling partition roots in a single read).
+    """
     roots = [paths] if isinstance(paths, str) else list(paths)
-    return (
-        spark.read.schema(_with_folders(schema))
-        .options(**_JSON_OPTIONS)
-        .option("recursiveFileLookup", "false")
-        .json(roots)
-    )
+    reader = spark.read.schema(_with_folders(schema)).options(**_JSON_OPTIONS).option("recursiveFileLookup", "false")
+    frames = [reader.json(root) for root in roots]
+    result = frames[0]
+    for more in frames[1:]:
+        result = result.unionByName(more)
+    return result
 
 
 def read_stored_orders(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -56,3 +61,34 @@ def read_alerts(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     from orderlens.operators.normalize import normalize_alerts
 
     return normalize_alerts(read_stored_alerts(spark, paths))
+
+
+def _read_layouts(spark: SparkSession, base: str, kind: str, schema: T.StructType) -> DataFrame:
+    """Stored events of one history under ``base`` from both layouts, ``<kind>/`` (one
+    event per file) and ``<kind>-bulk/`` (chunks).  Each layout is its own partitioned
+    root, so they are read separately and unioned; a missing layout is skipped."""
+    if kind not in ("orders", "alerts"):
+        raise ValueError(f"unknown history {kind!r}; expected 'orders' or 'alerts'")
+    found = []
+    for root in (f"{base.rstrip('/')}/{kind}", f"{base.rstrip('/')}/{kind}-bulk"):
+        try:
+            found.append(read_stored_events(spark, root, schema))
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" not in str(error):
+                raise
+    if not found:
+        raise FileNotFoundError(f"no {kind} history under {base}")
+    result = found[0]
+    for more in found[1:]:
+        result = result.unionByName(more)
+    return result
+
+
+def read_history_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Stored orders from every layout under ``base``, with their day folder."""
+    return _read_layouts(spark, base, "orders", STORED_ORDER_SCHEMA)
+
+
+def read_history_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Stored alerts from every layout under ``base``, with their day folder."""
+    return _read_layouts(spark, base, "alerts", STORED_ALERT_SCHEMA)

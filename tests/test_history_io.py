@@ -109,3 +109,33 @@ def test_read_lines_from_files(spark, scratch):
     lines = read_lines(spark, f"{scratch}/orders")
     got = landing.ingest_order_lines(lines).collect()
     assert sorted(r.orderId for r in got) == [1, 2] and {r.day for r in got} == {24}
+
+
+def test_read_both_layouts(spark, scratch):
+    from orderlens.sources.history import read_history_alerts, read_history_orders
+
+    # Made-up events: one per-event file and one bulk chunk, and an alerts history that
+    # only has the bulk layout.
+    single = f"{scratch}/orders/year=2026/month=04/day=24"
+    bulk = f"{scratch}/orders-bulk/year=2026/month=04/day=25"
+    alerts = f"{scratch}/alerts-bulk/year=2026/month=04/day=25"
+    for folder, lines in [(single, ['{"orderId":1}']), (bulk, ['{"orderId":2}', '{"orderId":3}']), (alerts, ['{"orderId":2}'])]:
+        os.makedirs(folder)
+        with open(f"{folder}/part-00001.json", "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+    orders = sorted((r.orderId, r.day) for r in read_history_orders(spark, scratch).collect())
+    assert orders == [(1, 24), (2, 25), (3, 25)]
+    assert [(r.orderId, r.day) for r in read_history_alerts(spark, scratch).collect()] == [(2, 25)]
+
+
+def test_read_several_roots(spark, scratch):
+    from orderlens.sources.history import read_stored_orders
+
+    # Made-up events in two sibling roots.
+    for root, order_id in [("orders", 1), ("orders-bulk", 2)]:
+        folder = f"{scratch}/{root}/year=2026/month=04/day=24"
+        os.makedirs(folder)
+        with open(f"{folder}/x.json", "w", encoding="utf-8") as f:
+            f.write('{"orderId":%d}\n' % order_id)
+    got = read_stored_orders(spark, [f"{scratch}/orders", f"{scratch}/orders-bulk"]).collect()
+    assert sorted(r.orderId for r in got) == [1, 2]
