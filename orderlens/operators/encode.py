@@ -1,6 +1,6 @@
-"""Typed events back to the stored JSON Lines contract.
+"""Typed events back to the stored JSON Lines format.
 
-A line is one JSON object without white space, keys in contract order, null fields
+A line is one JSON object without white space, keys in stored order, null fields
 omitted; ``storedAt`` is ``yyyy-MM-dd HH:mm:ss`` (fraction cut off); ``total`` keeps
 exactly two decimals; times are seven-part arrays with nanos = microseconds * 1000.
 Spark's JSON writer does the string escaping.

@@ -1,4 +1,4 @@
-"""Stored events to typed events: keep the seven contract fields and decode the time array."""
+"""Stored events to typed events: keep the seven stored fields and decode the time array."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -50,14 +50,14 @@ def read_stored_alerts(spark: SparkSession, paths: str | list[str]) -> DataFrame
 
 
 def read_orders(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Typed orders: the seven contract fields with ``createdAt`` decoded."""
+    """Typed orders: the seven stored fields with ``createdAt`` decoded."""
     from orderlens.operators.normalize import normalize_orders
 
     return normalize_orders(read_stored_orders(spark, paths))
 
 
 def read_alerts(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Typed alerts: the seven contract fields with ``detectedAt`` decoded."""
+    """Typed alerts: the seven stored fields with ``detectedAt`` decoded."""
     from orderlens.operators.normalize import normalize_alerts
 
     return normalize_alerts(read_stored_alerts(spark, paths))
