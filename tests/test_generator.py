@@ -122,3 +122,15 @@ def test_history_written_and_read_back(spark, scratch):
     alerts = read_stored_alerts(spark, f"{scratch}/alerts-bulk")
     assert alerts.count() == alerts_written
     assert abs(alerts_written - 600) < 5 * math.sqrt(3000 * 0.2 * 0.8)
+
+
+def test_command_line_arguments():
+    from orderlens.plans.generate import parse_arguments
+
+    settings, output = parse_arguments(["--ordersCount=abc", "--alertRate=0.3", "--baseDate=2026-04-24", "--outputBasePath=x"])
+    assert settings["orders_count"] == 10000 and settings["alert_rate"] == 0.3 and output == "x"
+    assert settings["base_date"] == BASE
+    import pytest
+
+    with pytest.raises(ValueError):
+        parse_arguments(["--ordersCount=5"])
