@@ -112,3 +112,17 @@ def test_config_resolution():
     assert config.top_n == 10
     assert ReportConfig.resolve(["--topN=3"], {}).top_n == 3
     assert ReportConfig.resolve([], {"ORDERLENS_TOP_N": "0"}).top_n == 10
+
+
+def test_console_output(spark, histories, capsys):
+    from orderlens.plans.report import show_reports
+    from orderlens.sources.history import read_stored_alerts, read_stored_orders
+
+    orders, alerts = histories
+    show_reports(build_reports(read_stored_orders(spark, orders), read_stored_alerts(spark, alerts), 3))
+    printed = capsys.readouterr().out
+    titles = ["==== Summary ====", "==== Top users by alerts ====", "==== Highest order totals ====",
+              "==== Alert reason frequency ===="]
+    assert [printed.index(t) for t in titles] == sorted(printed.index(t) for t in titles)
+    assert "|Cantidad inusual de ítems|1    |" in printed
+    assert "2026-04-24 10:15:30.123457" in printed
