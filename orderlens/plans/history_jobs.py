@@ -111,6 +111,7 @@ def generate_and_report(spark: SparkSession, settings: DataFrame, base: str, par
             read_stored_alerts(spark, f"{root}/alerts-bulk"),
             f"{root}/reports",
             show=False,
+            parse_once=True,
         )
         return (setting_id, *summary.first())
 

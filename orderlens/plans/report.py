@@ -11,9 +11,11 @@ Folders written directly under the output path (used verbatim):
 ``alert-reason-frequency`` occurrences of each alert reason (CSV)
 =========================  ===================================================
 
-Each folder holds one part file and is replaced on a rerun.  The job scans the orders
-twice (summary, largest orders) and the alerts three times (summary, top users,
-reasons); the small results are cached so that writing and printing reuse them.
+Each folder holds one part file and is replaced on a rerun.  Over Parquet tables the job
+scans the orders twice (summary, largest orders) and the alerts three times (summary,
+top users, reasons), reading only the needed columns; over JSON histories it parses each
+history once and caches the needed columns for the job.  The small results are cached so
+that writing and printing reuse them.
 
 Run it as ``python -m orderlens.plans.report --ordersPath=... --alertsPath=...
 --outputPath=... --topN=10``; a missing argument falls back to the environment
@@ -31,7 +33,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.metrics import report_summary
-from orderlens.operators.normalize import normalize_alerts, normalize_orders
+from orderlens.operators.normalize import normalize_orders
 from orderlens.operators.rankings import (
     DEFAULT_TOP_N,
     highest_order_totals,
@@ -102,10 +104,13 @@ class Reports:
         return [self.summary, self.top_users, self.highest_totals, self.reason_frequency]
 
 
-def build_reports(stored_orders: DataFrame, stored_alerts: DataFrame, top_n: int = DEFAULT_TOP_N) -> Reports:
-    """The four lazy reports over stored (undecoded) order and alert events."""
-    orders = normalize_orders(stored_orders)
-    alerts = normalize_alerts(stored_alerts)
+def build_reports(
+    stored_orders: DataFrame, stored_alerts: DataFrame, top_n: int = DEFAULT_TOP_N, decoded: bool = False
+) -> Reports:
+    """The four lazy reports over stored order and alert events (``decoded`` when the
+    orders' createdAt is already a timestamp)."""
+    orders = stored_orders if decoded else normalize_orders(stored_orders)
+    alerts = stored_alerts
     return Reports(
         summary=report_summary(orders, alerts),
         top_users=top_users_by_alerts(alerts, top_n),
@@ -141,6 +146,10 @@ def show_reports(reports: Reports) -> None:
         df.show(20, truncate=False)
 
 
+ORDER_REPORT_COLUMNS = ["orderId", "userId", "total", "itemCount", "createdAt"]
+ALERT_REPORT_COLUMNS = ["orderId", "userId", "razones"]
+
+
 def run_report(
     spark: SparkSession,
     stored_orders: DataFrame,
@@ -148,19 +157,36 @@ def run_report(
     output_path: str,
     top_n=DEFAULT_TOP_N,
     show: bool = True,
+    parse_once: bool = False,
 ) -> DataFrame:
-    """Compute, write and print the reports; returns the one-row summary."""
-    reports = materialize(spark, build_reports(stored_orders, stored_alerts, resolve_top_n(top_n)))
+    """Compute, write and print the reports; returns the one-row summary.
+
+    With ``parse_once`` (used for JSON histories, whose parsing dominates the cost) the
+    decoded columns the reports need are cached, memory first then local disk, for the
+    duration of the job, so each history is parsed once instead of two or three times.
+    """
+    cached = []
+    if parse_once:
+        stored_orders = _keep(normalize_orders(stored_orders).select(*ORDER_REPORT_COLUMNS), cached)
+        stored_alerts = _keep(stored_alerts.select(*ALERT_REPORT_COLUMNS), cached)
     try:
+        reports = materialize(spark, build_reports(stored_orders, stored_alerts, resolve_top_n(top_n), decoded=parse_once))
+        cached.extend(reports.frames()[1:])
         write_reports(reports, output_path)
         if show:
             show_reports(reports)
     finally:
-        for df in reports.frames()[1:]:
+        for df in cached:
             df.unpersist()
     return reports.summary
 
 
+def _keep(df: DataFrame, cached: list) -> DataFrame:
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.append(kept)
+    return kept
+
+
 def run_report_job(spark: SparkSession, config: ReportConfig, show: bool = True) -> DataFrame:
     """Read both JSON histories with their declared schemas and run the report."""
     return run_report(
@@ -170,6 +196,7 @@ def run_report_job(spark: SparkSession, config: ReportConfig, show: bool = True)
         config.output_path,
         config.top_n,
         show=show,
+        parse_once=True,
     )
 
 
