@@ -4,15 +4,24 @@ Jobs never use a machine-local temporary folder: they write below the folder the
 cluster names in ``spark.checkpoint.dir``, which every executor can reach.
 """
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
+    """The session's ``spark.checkpoint.dir``.
+
+    A local-mode session without one (a single machine, where every task sees the same
+    disk) gets a fresh temporary folder; a cluster session without one is an error.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="orderlens-")
+        spark.conf.set("spark.checkpoint.dir", folder)
     if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return folder.rstrip("/")
