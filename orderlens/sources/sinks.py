@@ -22,23 +22,31 @@ def write_day_partitioned_lines(
     lines: DataFrame,
     root: str,
     max_lines: int,
-    salts: int = 16,
+    salts: int | None = None,
     partition_cols=("year", "month", "day"),
     tasks: int | None = None,
 ) -> None:
     """Replace ``root`` with text files of the ``line`` column under
     ``year=YYYY/month=MM/day=DD`` folders, at most ``max_lines`` lines per file.
 
-    Rows are hash-partitioned by day plus one of ``salts`` salt values, so a very
-    large day is spread over several tasks instead of one.  Without ``tasks``, adaptive
-    execution merges the partitions of small days; a caller that knows many files will
-    be written (small ``max_lines``) passes ``tasks`` so that they are written in
-    parallel.
+    Rows are hash-partitioned by day folder plus a salt of the line, so a large day is
+    spread over several tasks instead of one.  With ``salts`` unset, each day gets
+    ``ceil(rows / max_lines)`` salt values from a first pass that counts rows per day
+    (it reads only the day columns); the per-day table has one row per day folder, so
+    it is broadcast.  Adaptive execution then merges small partitions.  A caller that
+    knows the sizes passes ``salts`` (and ``tasks`` to fix the partition count).
     """
     from pyspark.sql import functions as F
 
     cols = list(partition_cols)
-    salt = F.pmod(F.xxhash64("line"), F.lit(max(int(salts), 1)))
+    if salts is None:
+        per_day = lines.groupBy(*cols).agg(
+            F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(int(max_lines)))).cast("long").alias("salts")
+        )
+        lines = lines.join(F.broadcast(per_day), cols)
+        salt = F.pmod(F.xxhash64("line"), F.col("salts"))
+    else:
+        salt = F.pmod(F.xxhash64("line"), F.lit(max(int(salts), 1)))
     keys = [*[F.col(c) for c in cols], salt]
     salted = lines.repartition(int(tasks), *keys) if tasks else lines.repartition(*keys)
     (
