@@ -13,28 +13,49 @@ class KeyedUpdateLog:
 
     Each micro-batch writes its changed rows to ``<path>/epoch=<id>``, replacing that
     folder, so a micro-batch replayed after a failure rewrites the same rows.  Readers
-    take, per key, the row of the highest epoch.
+    take, per key, the row of the highest epoch.  ``compact`` writes the current result
+    as a snapshot under ``<path>-snapshots/upto=<epoch>``; later reads start from the
+    newest snapshot and read only the epochs after it.
     """
 
     def __init__(self, path: str, keys: list[str]):
         self.path = path.rstrip("/")
+        self.snapshots = f"{self.path}-snapshots"
         self.keys = list(keys)
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/epoch={int(epoch_id)}")
 
-    def current(self, spark: SparkSession) -> DataFrame:
+    def _read(self, spark: SparkSession, path: str) -> DataFrame | None:
         try:
-            log = spark.read.parquet(self.path)
+            return spark.read.parquet(path)
         except AnalysisException:
             return None
+
+    def current(self, spark: SparkSession) -> DataFrame | None:
+        log = self._read(spark, self.path)
+        if log is None:
+            return None
+        snapshots = self._read(spark, self.snapshots)
+        if snapshots is not None:
+            upto = snapshots.agg(F.max("upto")).first()[0]
+            base = snapshots.where(F.col("upto") == upto).drop("upto").withColumn("epoch", F.lit(upto))
+            log = base.unionByName(log.where(F.col("epoch") > upto).select(*base.columns))
         value_cols = [c for c in log.columns if c not in self.keys and c != "epoch"]
         latest = F.max(F.struct(F.col("epoch"), *[F.col(c) for c in value_cols])).alias("latest")
-        # Keys compared with null-safe grouping: a null key is its own group.
+        # A null key is its own group.
         return log.groupBy(*self.keys).agg(latest).select(
             *self.keys, *[F.col(f"latest.{c}").alias(c) for c in value_cols]
         )
 
+    def compact(self, spark: SparkSession) -> None:
+        """Write the current result as a snapshot up to the newest epoch."""
+        log = self._read(spark, self.path)
+        if log is None:
+            return
+        newest = log.agg(F.max("epoch")).first()[0]
+        self.current(spark).write.mode("overwrite").parquet(f"{self.snapshots}/upto={int(newest)}")
+
 
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish and surface its failure, if any."""

@@ -102,3 +102,15 @@ def test_dedup_within_lateness(spark, sf001, scratch):
         spark, jobs.read_stream(spark, f"{scratch}/o", orders.schema), f"{scratch}/d", f"{scratch}/ck", lateness="30 days"
     )
     assert got.count() == orders.distinct().count()
+
+
+def test_update_log_snapshots(spark, scratch):
+    from orderlens.streaming.sinks import KeyedUpdateLog
+
+    log = KeyedUpdateLog(f"{scratch}/log", ["k"])
+    log.write_batch(spark.createDataFrame([(1, 10), (2, 20), (None, 5)], "k int, v int"), 0)
+    log.write_batch(spark.createDataFrame([(1, 11)], "k int, v int"), 1)
+    log.compact(spark)
+    log.write_batch(spark.createDataFrame([(2, 22), (3, 30)], "k int, v int"), 2)
+    assert sorted(tuple(r) for r in log.current(spark).collect() if r.k is not None) == [(1, 11), (2, 22), (3, 30)]
+    assert [r.v for r in log.current(spark).collect() if r.k is None] == [5]
