@@ -123,7 +123,11 @@ def upsert_day_folders(
     spark: SparkSession, table_path: str, orders: DataFrame, folders_per_commit: int = 1
 ) -> DataFrame:
     """Merge every day folder of ``orders`` not yet in the table, in (year, month, day)
-    order, ``folders_per_commit`` folders per commit; returns the current table."""
+    order, ``folders_per_commit`` folders per commit; returns the current table.
+
+    The list of day folders (one row per calendar day) is brought to the driver to
+    drive the commits; the rows themselves never leave the executors.
+    """
     table = CurrentOrdersTable(spark, table_path)
     done = table.merged_folders()
     folders = sorted(
