@@ -21,7 +21,15 @@ def test_scans_are_pruned(spark, sf001):
 
 
 def test_per_day_top_k_limits_before_shuffle(spark, sf001):
-    assert "WindowGroupLimit" in _plan(J.highest_totals_per_day(spark, sf001))
+    for job in [J.highest_totals_per_day, J.daily_top_users_by_alerts]:
+        plan = _plan(job(spark, sf001))
+        # A partial per-day limit runs before the exchange on the day key.
+        assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_summary_has_no_join(spark, sf001):
+    plan = _plan(J.report_summary(spark, sf001))
+    assert "Join" not in plan and "CartesianProduct" not in plan
 
 
 def test_no_python_in_core_jobs(spark, sf001):
