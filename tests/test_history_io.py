@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from orderlens.operators.normalize import normalize_alerts, normalize_orders
@@ -64,8 +66,9 @@ def test_quarantine(spark, scratch):
     assert sorted(r.orderId for r in accepted.collect()) == [1, 8]
 
 
-def test_compaction_round_trip(spark, sf001, scratch):
-    lines = tables.history_lines(spark, sf001)
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_compaction_round_trip(spark, data_dir, dataset, scratch):
+    lines = tables.history_lines(spark, f"{data_dir}/{dataset}")
     written = landing.compact_history(lines, scratch, max_lines=50)
     assert written.count() == lines.count()
     assert written.groupBy("file").count().agg(F.max("count")).first()[0] <= 50
