@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(base: str, name: str) -> str:
-    return f"{base.rstrip('/')}/{name}.parquet"
+    return f"{str(base).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
