@@ -18,7 +18,8 @@ history once and caches the needed columns for the job.  The small results are c
 that writing and printing reuse them.
 
 Run it as ``python -m orderlens.plans.report --ordersPath=... --alertsPath=...
---outputPath=... --topN=10``; a missing argument falls back to the environment
+--outputPath=... --topN=10`` (a path may list several roots separated by commas, such as
+``orders,orders-bulk``); a missing argument falls back to the environment
 variables ``ORDERLENS_ORDERS_PATH``, ``ORDERLENS_ALERTS_PATH``, ``ORDERLENS_OUTPUT_PATH``
 and ``ORDERLENS_TOP_N``, then to ``orders``, ``alerts``, ``output`` and 10.
 """
@@ -187,12 +188,17 @@ def _keep(df: DataFrame, cached: list) -> DataFrame:
     return kept
 
 
+def _roots(paths: str) -> list[str]:
+    """History roots from a comma-separated list (for example both layouts)."""
+    return [p.strip() for p in paths.split(",") if p.strip()]
+
+
 def run_report_job(spark: SparkSession, config: ReportConfig, show: bool = True) -> DataFrame:
     """Read both JSON histories with their declared schemas and run the report."""
     return run_report(
         spark,
-        read_stored_orders(spark, config.orders_path),
-        read_stored_alerts(spark, config.alerts_path),
+        read_stored_orders(spark, _roots(config.orders_path)),
+        read_stored_alerts(spark, _roots(config.alerts_path)),
         config.output_path,
         config.top_n,
         show=show,
