@@ -114,3 +114,27 @@ def test_update_log_snapshots(spark, scratch):
     log.write_batch(spark.createDataFrame([(2, 22), (3, 30)], "k int, v int"), 2)
     assert sorted(tuple(r) for r in log.current(spark).collect() if r.k is not None) == [(1, 11), (2, 22), (3, 30)]
     assert [r.v for r in log.current(spark).collect() if r.k is None] == [5]
+
+
+def test_join_across_batches(spark, sf001, scratch):
+    from helpers import duck, sql_rows
+    from orderlens.functions.timestamps import decode_time_parts_sql
+
+    orders = tables.order_events(spark, sf001)
+    alerts = tables.alert_events(spark, sf001)
+    # Land both histories month by month, in the order they would arrive.
+    for month in (1, 2, 3, 4, 5):
+        _land(orders.where(F.col("month") == month), f"{scratch}/o", 1)
+        _land(alerts.where(F.col("month") == month), f"{scratch}/a", 1)
+    o = jobs.read_stream(spark, f"{scratch}/o", orders.schema, max_files_per_trigger=1)
+    a = jobs.read_stream(spark, f"{scratch}/a", alerts.schema, max_files_per_trigger=1)
+    got = jobs.run_alert_order_join(spark, o, a, f"{scratch}/j", f"{scratch}/ck")
+    detected, created = decode_time_parts_sql("detectedAt"), decode_time_parts_sql("createdAt")
+    want = sql_rows(duck(sf001), (
+        "SELECT a.orderId, a.userId, o.createdAt, a.detectedAt, o.total, a.razones FROM "
+        f"(SELECT orderId, userId, {detected} AS detectedAt, razones FROM alert_events WHERE orderId IS NOT NULL) a "
+        f"JOIN (SELECT orderId, total, {created} AS createdAt FROM order_events "
+        " WHERE eventType = 'CREATED' AND orderId IS NOT NULL) o ON a.orderId = o.orderId "
+        "AND a.detectedAt >= o.createdAt AND a.detectedAt <= o.createdAt + INTERVAL 1 DAY"
+    ))
+    assert_same_rows(rows(got), want)
