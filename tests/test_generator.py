@@ -134,3 +134,25 @@ def test_command_line_arguments():
 
     with pytest.raises(ValueError):
         parse_arguments(["--ordersCount=5"])
+
+
+def test_generate_and_report(spark, scratch):
+    settings = _settings(spark, [
+        (1, 4000, 40, 0.1, 5, BASE, 10, 700),
+        (2, 3000, 30, 0.0, 6, BASE, 3, 10000),
+        (3, 2000, 20, 1.0, 7, BASE, 2, 300),
+    ])
+    got = {r.setting_id: r for r in history_jobs.generate_and_report(spark, settings, scratch, parallel=2).collect()}
+    counts = {r.setting_id: r for r in history_jobs.synthetic_history(spark, settings, f"{scratch}/again").collect()}
+    for sid, n in [(1, 4000), (2, 3000), (3, 2000)]:
+        row = got[sid]
+        assert row.totalOrders == n == counts[sid].ordersWritten
+        assert row.totalAlerts == counts[sid].alertsWritten
+        assert row.percentageOrdersWithAlerts == round(100 * row.totalAlerts / n, 2)
+        assert abs(row.averageOrderTotal - 257.5) < 5 * 320 / math.sqrt(n)
+        assert abs(row.averageItemCount - 3.625) < 5 * 3.2 / math.sqrt(n)
+    assert got[2].totalAlerts == 0 and got[3].totalAlerts == 2000
+    assert abs(got[1].totalAlerts - 400) < 5 * math.sqrt(4000 * 0.1 * 0.9)
+    for folder in ["batch-report-json", "batch-report-csv", "top-users-by-alerts", "highest-order-totals",
+                   "alert-reason-frequency"]:
+        assert spark.read.text(f"{scratch}/setting=1/reports/{folder}").count() >= 1
