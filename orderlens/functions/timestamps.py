@@ -27,17 +27,24 @@ def _part(parts: Column, index: int) -> Column:
 
 
 def decode_time_parts(parts: Column) -> Column:
-    """Decode a stored time array into a ``timestamp`` (null when it names no real time)."""
-    nanos = F.coalesce(_part(parts, 7).cast("long"), F.lit(0))
-    total_nanos = _part(parts, 6).cast("long") * 1_000_000_000 + nanos
-    # Round to whole microseconds, halves up, in exact integer arithmetic.
-    micros = F.floor((total_nanos + 500) / 1000)
-    seconds = (micros.cast("decimal(20,0)") / F.lit(MICROS_PER_SECOND)).cast("decimal(16,6)")
-    decoded = F.try_make_timestamp(
-        _part(parts, 1), _part(parts, 2), _part(parts, 3), _part(parts, 4), _part(parts, 5),
-        seconds, F.lit("UTC"),
+    """Decode a stored time array into a ``timestamp`` (null when it names no real time).
+
+    The date, hour and minute are validated by ``try_make_timestamp`` at second zero;
+    the seconds and nanos become whole microseconds within the minute (rounded half up in
+    exact integer arithmetic), which must lie in [0, 60 s], 60 s itself carrying into the
+    next minute.
+    """
+    total_nanos = _part(parts, 6).cast("long") * 1_000_000_000 + F.coalesce(_part(parts, 7).cast("long"), F.lit(0))
+    shifted = total_nanos + 500
+    # floor(shifted / 1000) without floating point: subtract the non-negative remainder.
+    micros = ((shifted - F.pmod(shifted, F.lit(1000))) / 1000).cast("long")
+    minute = F.try_make_timestamp(
+        _part(parts, 1), _part(parts, 2), _part(parts, 3), _part(parts, 4), _part(parts, 5), F.lit(0), F.lit("UTC"),
+    )
+    usable = parts.isNotNull() & (F.size(parts) >= 6) & micros.between(0, 60 * MICROS_PER_SECOND)
+    return F.when(usable, F.timestamp_micros(F.unix_micros(minute) + micros)).otherwise(
+        F.lit(None).cast("timestamp")
     )
-    return F.when(parts.isNull() | (F.size(parts) < 6), F.lit(None).cast("timestamp")).otherwise(decoded)
 
 
 def is_undecodable(parts: Column) -> Column:
