@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from orderlens.operators import encode, synthetic
 from orderlens.sources.history import read_stored_alerts, read_stored_orders
 from orderlens.sources.sinks import write_day_partitioned_lines
+from orderlens.sources.workspace import described
 
 WRITE_COUNTS_SCHEMA = T.StructType(
     [
@@ -54,8 +55,10 @@ def write_generated_history(spark: SparkSession, setting: DataFrame, base: str)
     alerts = synthetic.derive_alerts(orders, F.col("rate"), F.col("seed"))
     alert_lines = encode.encode_alert_lines(alerts)
     root = base.rstrip("/")
-    written_orders = write_lines_counted(order_lines, f"{root}/orders-bulk", effective["chunk"], salts, tasks)
-    written_alerts = write_lines_counted(alert_lines, f"{root}/alerts-bulk", effective["chunk"], salts, tasks)
+    with described(spark, f"orderlens generator: request {effective['setting_id']} orders"):
+        written_orders = write_lines_counted(order_lines, f"{root}/orders-bulk", effective["chunk"], salts, tasks)
+    with described(spark, f"orderlens generator: request {effective['setting_id']} alerts"):
+        written_alerts = write_lines_counted(alert_lines, f"{root}/alerts-bulk", effective["chunk"], salts, tasks)
     return written_orders, written_alerts, effective
 
 

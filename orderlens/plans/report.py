@@ -44,6 +44,7 @@ from orderlens.operators.rankings import (
 from orderlens.operators.reasons import alert_reason_frequency
 from orderlens.sources.history import read_stored_alerts, read_stored_orders
 from orderlens.sources.sinks import write_csv_report, write_json_report
+from orderlens.sources.workspace import described
 
 REPORT_FOLDERS = (
     "batch-report-json",
@@ -124,7 +125,8 @@ def materialize(spark: SparkSession, reports: Reports) -> Reports:
     """Compute each report once: the summary row is brought back and re-created as a
     one-row table, and the ranked reports (bounded by top-N or the number of reasons)
     are cached so that writing and printing do not rescan the histories."""
-    row = reports.summary.first()
+    with described(spark, "orderlens report: summary"):
+        row = reports.summary.first()
     summary = spark.createDataFrame([row], reports.summary.schema)
     cached = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in reports.frames()[1:]]
     return Reports(summary, *cached)
@@ -132,11 +134,17 @@ def materialize(spark: SparkSession, reports: Reports) -> Reports:
 
 def write_reports(reports: Reports, output_path: str) -> None:
     base = output_path.rstrip("/")
-    write_json_report(reports.summary, f"{base}/batch-report-json")
-    write_csv_report(reports.summary, f"{base}/batch-report-csv")
-    write_csv_report(reports.top_users, f"{base}/top-users-by-alerts")
-    write_csv_report(reports.highest_totals, f"{base}/highest-order-totals")
-    write_csv_report(reports.reason_frequency, f"{base}/alert-reason-frequency")
+    spark = reports.summary.sparkSession
+    writes = [
+        (write_json_report, reports.summary, "batch-report-json"),
+        (write_csv_report, reports.summary, "batch-report-csv"),
+        (write_csv_report, reports.top_users, "top-users-by-alerts"),
+        (write_csv_report, reports.highest_totals, "highest-order-totals"),
+        (write_csv_report, reports.reason_frequency, "alert-reason-frequency"),
+    ]
+    for write, df, folder in writes:
+        with described(spark, f"orderlens report: write {folder}"):
+            write(df, f"{base}/{folder}")
 
 
 def show_reports(reports: Reports) -> None:

@@ -6,6 +6,7 @@ cluster names in ``spark.checkpoint.dir``, which every executor can reach.
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,3 +40,16 @@ def materialize(df):
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_folder(spark)}/rdd-checkpoints")
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def described(spark: SparkSession, text: str):
+    """Label the Spark jobs started inside the block (shown in the event log), then
+    restore the previous label; labels are per driver thread."""
+    context = spark.sparkContext
+    previous = context.getLocalProperty("spark.job.description")
+    context.setJobDescription(text)
+    try:
+        yield
+    finally:
+        context.setJobDescription(previous)
