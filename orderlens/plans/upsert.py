@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from orderlens.operators.order_state import MERGED_FIELDS
+from orderlens.sources.workspace import described
 
 FOLDER = ["year", "month", "day"]
 
@@ -111,10 +112,11 @@ class CurrentOrdersTable:
         incoming = to_state_rows(orders.where(folder_predicate(folders)))
         state = self.state()
         rows = incoming if state is None else state.unionByName(incoming)
-        merge_state(rows).write.mode("overwrite").parquet(f"{self.path}/state/version={version}")
-        wanted.withColumn("version", F.lit(version)).write.mode("overwrite").parquet(
-            f"{self.path}/progress/version={version}"
-        )
+        with described(self.spark, f"orderlens current orders: commit {version} ({len(folders)} folders)"):
+            merge_state(rows).write.mode("overwrite").parquet(f"{self.path}/state/version={version}")
+            wanted.withColumn("version", F.lit(version)).write.mode("overwrite").parquet(
+                f"{self.path}/progress/version={version}"
+            )
         self._version, self._version_known = version, True
         return version
 
