@@ -7,17 +7,23 @@ Pieces repeat a lot; their ids are kept, and only new pieces reach the tokenizer
 
 import os
 import re
+import struct
 from collections.abc import Iterable
 
 import numpy as np
 
-#: Pieces kept for a task; beyond it the store starts afresh, which bounds memory.
-KEPT_PIECES = 700_000
+#: Pieces that a worker keeps (some 350 MB); beyond it the store starts afresh.
+KEPT_PIECES = 1_800_000
 
 #: A space before more white space: such a run has to stay in one piece.
 _SPACE_RUN = re.compile(r" \s")
 _BEFORE_WORD = re.compile(r"(?= \S)")
 
+#: Latin letters, then ASCII marks without the apostrophe, which can join letters to marks.
+#: Every vocabulary used here parts such a piece between the two and nowhere else.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN = re.compile(rf"( ?)([{_LETTERS}]*)([!-&(-/:-@\[-`{{-~]*)")
+
 _encoders: dict[tuple[str, bool], "PieceEncoder"] = {}
 
 
@@ -35,16 +41,44 @@ class PieceEncoder:
     def __init__(self, path: str, spans: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
         self.spans = spans
         self.known: dict[str, bytes] = {}
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.drops_space, self.lowers = ids(" a") == ids("a"), ids("A") == ids("a")
+        # The model reads each byte as one character of this alphabet.
+        plain = [chr(c) for c in range(32, 256) if _PLAIN.fullmatch(chr(c))]
+        self.alphabet = str.maketrans({c: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(c)[0][0] for c in plain})
+
+    def _ids(self, piece: str) -> bytes | None:
+        """The ids of a plain piece straight from the model; None for any other."""
+        plain = _PLAIN.fullmatch(piece)
+        if not plain:
+            return None
+        space, letters, marks = plain.groups()
+        space = "" if self.drops_space else space
+        first, second = (space + letters, marks) if letters else (space + marks, "")
+        first = first.lower() if self.lowers else first
+        found = b""
+        for part in filter(None, (first, second)):
+            ids = self.known.get(part)
+            if ids is None:
+                tokens = self.tokenizer.model.tokenize(part.translate(self.alphabet))
+                self.known[part] = ids = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+            found += ids
+        return found
 
     def _learn(self, pieces: Iterable[str]) -> None:
         new = [p for p in pieces if p not in self.known]
         if len(self.known) + len(new) > KEPT_PIECES:
             self.known.clear()
             new = list(pieces)
+        if not self.spans:
+            found = [(p, self._ids(p)) for p in new]
+            self.known.update((p, ids) for p, ids in found if ids is not None)
+            new = [p for p, ids in found if ids is None]
         for first in range(0, len(new), 10_000):
             part = new[first : first + 10_000]
             if self.spans:
