@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import language, main_text, packing, token_file, token_spans, toxicity
+from orderlens.llm import language, main_text, near_dedup, packing, token_file, token_spans, toxicity
 from orderlens.llm.tokenizing import tokenizer_path
 from orderlens.sources.tables import read_table
 from orderlens.sources.workspace import new_run_folder
@@ -36,6 +36,11 @@ def languages(spark: SparkSession, base: str) -> DataFrame:
     return language.predict(docs, model).select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score")
 
 
+def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Group all documents whose sets of word pairs are alike by 80 in 100."""
+    return near_dedup.near_duplicates(read_table(spark, base, "documents"), shingle_words=2, percent=80)
+
+
 def article_texts(spark: SparkSession, base: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.extract_main_text(read_table(spark, base, "pages"))
