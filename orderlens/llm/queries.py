@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import language, main_text, near_dedup, packing, token_file, token_spans, toxicity
+from orderlens.llm import language, leakage, main_text, near_dedup, packing, token_file, token_spans, toxicity, vector_dedup
 from orderlens.llm.tokenizing import tokenizer_path
 from orderlens.sources.tables import read_table
 from orderlens.sources.workspace import new_run_folder
@@ -41,6 +41,16 @@ def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return near_dedup.near_duplicates(read_table(spark, base, "documents"), shingle_words=2, percent=80)
 
 
+def near_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Link all embeddings with a cosine of 0.95 or more."""
+    return vector_dedup.near_vectors(read_table(spark, base, "embeddings"), least=0.95)
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Find benchmark questions in all documents, whatever numbers, names and units they have there."""
+    return leakage.benchmark_leaks(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
 def article_texts(spark: SparkSession, base: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.extract_main_text(read_table(spark, base, "pages"))
