@@ -52,14 +52,27 @@ def blocks(texts: pa.Array) -> Iterator[tuple[int, int]]:
             yield at, min(at + 256, last)
 
 
-def fit_kernel_ridge(rows: np.ndarray, languages: list[str], ridge: float = 1e-3) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The languages, the landmarks and the weight of each landmark for each language."""
+def fit_kernel_ridge(marks: np.ndarray, languages: list[str], ridge: float = 1e-3) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The languages, the landmarks and the weight of each landmark for each language.
+
+    ``marks`` has the packed bits of each text's sequences.  They are unpacked a few at a time, since only
+    products of the size of the landmarks are needed.
+    """
+
+    def unpacked(some: np.ndarray) -> np.ndarray:
+        rows = np.unpackbits(some, axis=1).astype(np.float32)
+        return rows / np.maximum(np.sqrt(rows.sum(1, keepdims=True)), 1)
+
     classes = sorted(set(languages))
-    landmarks = rows[np.random.default_rng(0).permutation(len(rows))[:LANDMARKS]]
-    kernel = rows.astype(np.float64) @ landmarks.T
-    among = landmarks.astype(np.float64) @ landmarks.T
+    landmarks = unpacked(marks[np.random.default_rng(0).permutation(len(marks))[:LANDMARKS]])
     target = np.array([[x == c for c in classes] for x in languages], dtype=np.float64)
-    weights = np.linalg.lstsq(kernel.T @ kernel + ridge * len(rows) * among + 1e-6 * np.eye(len(among)), kernel.T @ target, rcond=None)[0]
+    square, products = np.zeros((len(landmarks), len(landmarks))), np.zeros((len(landmarks), len(classes)))
+    for first in range(0, len(marks), 512):
+        kernel = (unpacked(marks[first : first + 512]) @ landmarks.T).astype(np.float64)
+        square += kernel.T @ kernel
+        products += kernel.T @ target[first : first + 512]
+    among = (landmarks @ landmarks.T).astype(np.float64)
+    weights = np.linalg.lstsq(square + ridge * len(marks) * among + 1e-6 * np.eye(len(among)), products, rcond=None)[0]
     return classes, landmarks, weights.astype(np.float32)
 
 
@@ -86,9 +99,10 @@ def train(docs: DataFrame, max_texts: int = 4_000) -> tuple[list[str], np.ndarra
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = sorted((str(i), lang, x) for b in batches for i, lang, x in zip(*(c.to_pylist() for c in b.columns)))
-        rows = np.unpackbits(np.frombuffer(b"".join(x for _, _, x in found), dtype=np.uint8)).reshape(len(found), COLUMNS).astype(np.float32)
-        rows /= np.maximum(np.sqrt(rows.sum(1, keepdims=True)), 1)
-        classes, landmarks, weights = fit_kernel_ridge(rows, [lang for _, lang, _ in found])
+        if not found:
+            return
+        packed = np.frombuffer(b"".join(x for _, _, x in found), dtype=np.uint8).reshape(len(found), -1)
+        classes, landmarks, weights = fit_kernel_ridge(packed, [lang for _, lang, _ in found])
         yield pa.RecordBatch.from_pylist([{"classes": classes, "landmarks": landmarks.tobytes(), "weights": weights.tobytes()}])
 
     sample = usable.where(kept).select("doc_id", "lang", "text").mapInArrow(marks, "doc_id long, lang string, marks binary")

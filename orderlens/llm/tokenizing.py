@@ -12,8 +12,8 @@ from collections.abc import Iterable
 
 import numpy as np
 
-#: Pieces that a worker keeps (some 350 MB); beyond it the store starts afresh.
-KEPT_PIECES = 1_800_000
+#: Pieces that a worker keeps (some 300 MB); beyond it the store starts afresh.
+KEPT_PIECES = 1_500_000
 
 #: A space before more white space: such a run has to stay in one piece.
 _SPACE_RUN = re.compile(r" \s")

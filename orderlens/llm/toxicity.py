@@ -37,7 +37,7 @@ def fit_ftrl(texts: list[np.ndarray], labels: np.ndarray, alpha: float = 1.0, be
     seen = np.zeros(1 << FEATURE_BITS, dtype=np.int32)
     for features in texts:
         seen[features] += 1
-    texts = [features[seen[features] >= LEAST_TEXTS] for features in texts]
+    texts = [features[seen[features] >= LEAST_TEXTS].astype(np.int64) for features in texts]
     z, n, w = (np.zeros(1 << FEATURE_BITS) for _ in range(3))
     share = float(np.clip(labels.mean() if len(labels) else 0.5, 1e-3, 1 - 1e-3))
     bias = np.log(share / (1 - share))
@@ -79,7 +79,7 @@ def train(docs: DataFrame, labels: DataFrame, max_texts: int = 16_000) -> tuple[
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted((i, y, x) for b in batches for i, y, x in zip(*(c.to_pylist() for c in b.columns)))
-        found = fit_ftrl([np.frombuffer(x, dtype="<u4").astype(np.int64) for _, _, x in rows], np.array([y for _, y, _ in rows]))
+        found = fit_ftrl([np.frombuffer(x, dtype="<u4") for _, _, x in rows], np.array([y for _, y, _ in rows]))
         yield pa.RecordBatch.from_pylist([{"kept": found[0].astype("<i8").tobytes(), "weights": found[1].tobytes(), "bias": found[2]}])
 
     # The labels are bounded by max_texts, so they can go to every task that reads texts.
