@@ -10,15 +10,14 @@ def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the smallest node reachable) for all ends of ``edges`` (``a``, ``b``).
 
     Each round every node joins its least neighbour, unless it is less itself, and the graph
-    shrinks to the nodes that others joined.  "Least" goes by the number in even rounds, which
-    settles stars around a small number at once, and by a hash in odd ones, which breaks up long
-    chains.  What is joined in each round is written to the shared folder, so both sides of
+    shrinks to the nodes that others joined.  "Least" goes by the number, which settles any star in
+    two rounds, and by a hash in every third round, which breaks up long chains.  What is joined in each round is written to the shared folder, so both sides of
     the next join can be split when a node has a large share of the edges.
     """
     edges = materialize(edges.where("a != b").distinct())
     labels, turn = None, 0
     while not edges.isEmpty():
-        order = (lambda c: F.xxhash64(c, F.lit(turn))) if turn % 2 else (lambda c: c)
+        order = (lambda c: F.xxhash64(c, F.lit(turn))) if turn % 3 == 2 else (lambda c: c)
         both = edges.select("a", "b").union(edges.select("b", "a"))
         nearest = both.groupBy("a").agg(F.min(F.struct(order(F.col("b")).alias("rank"), "b")).alias("least"))
         joined = F.when(F.col("least.rank") < order(F.col("a")), F.col("least.b")).otherwise(F.col("a"))

@@ -147,8 +147,8 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     return short.repartition("key").sortWithinPartitions("key").mapInArrow(merged, "a long, b long").union(unmerged)
 
 
-def link_sets(codes: np.ndarray, bounds: np.ndarray, labels: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Pairs of sets with a similarity of ``percent`` or more that connect all that can be connected.
+def link_sets(codes: np.ndarray, bounds: np.ndarray, labels: np.ndarray, percent: int) -> np.ndarray:
+    """A label for each set, equal for sets that links with a similarity of ``percent`` or more connect.
 
     ``labels`` says which sets are connected already.  A set is compared with all others in one step
     through the sets that hold each of its shingles.  Once all sets not yet compared are
@@ -161,23 +161,21 @@ def link_sets(codes: np.ndarray, bounds: np.ndarray, labels: np.ndarray, percent
     held = np.append(0, np.cumsum(np.bincount(number)))
     common = np.add.reduceat(np.diff(held)[number], bounds[:-1]) / sizes  # high for sets like many others
     _, labels = np.unique(labels, return_inverse=True)
-    waiting, links = np.argsort(-common, kind="stable"), []
+    waiting, begun = np.argsort(-common, kind="stable"), False
     while len(waiting):
         counts = np.bincount(labels[waiting])
-        outside = labels[waiting] != counts.argmax()
-        if links and not outside.any() or (counts > 0).sum() < 2:
+        if np.count_nonzero(counts) < 2:
             break
-        at = int(np.argmax(outside)) if links else 0
+        at = int(np.argmax(labels[waiting] != counts.argmax())) if begun else 0
+        begun = True
         one, waiting = waiting[at], np.delete(waiting, at)
         own = number[bounds[one] : bounds[one + 1]]
         starts, lengths = held[own], held[own + 1] - held[own]
         places = np.repeat(starts - np.append(0, np.cumsum(lengths)[:-1]), lengths) + np.arange(lengths.sum())
         both = np.bincount(holders[places], minlength=len(sizes))
         near = np.flatnonzero((100 * both >= percent * (sizes + sizes[one] - both)) & (labels != labels[one]))
-        _, each = np.unique(labels[near], return_index=True)
-        links += [(int(one), int(x)) for x in near[each]]
         labels[np.isin(labels, labels[near])] = labels[one]
-    return links
+    return labels
 
 
 def confirmed_links(docs: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
@@ -195,9 +193,12 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, size: int, percent: int)
             texts, ids = as_text(group.column("text")), group.column("doc_id").to_numpy()
             parts = [shingle_sets(texts, a, b, size) for a, b in text_runs(texts)]
             codes, sizes = np.concatenate([c for c, _ in parts]), np.concatenate([np.diff(b) for _, b in parts])
-            links = link_sets(codes, np.append(0, np.cumsum(sizes)), group.column("label").to_numpy(), percent)
-            if links:
-                yield pa.RecordBatch.from_arrays([pa.array(ids[list(x)]) for x in zip(*links)], names=["a", "b"])
+            labels = link_sets(codes, np.append(0, np.cumsum(sizes)), group.column("label").to_numpy(), percent)
+            least = np.full(labels.max() + 1, np.iinfo(np.int64).max)
+            np.minimum.at(least, labels, ids)
+            linked = ids != least[labels]
+            if linked.any():
+                yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(least[labels][linked])], names=["a", "b"])
 
     def link(rows: DataFrame) -> DataFrame:
         dealt = rows.select("block", "doc_id", "label", "text").repartition("block").sortWithinPartitions("block")
