@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderlens.sources.workspace import materialize
 
 #: Template words in a window, and how many of them may not be placeholders at least.
-WINDOW, LEAST_WORDS = 6, 4
+WINDOW, LEAST_WORDS = 6, 3
 
 #: Of a document every fourth window is looked up, of a question each; so a common run of nine
 #: words always has a window that is.
