@@ -139,6 +139,23 @@ def detection_lag_stats(details: DataFrame) -> DataFrame:
     )
 
 
+def alert_detection_sla(orders: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per creation day, how many alerted orders were first detected within ten minutes.
+
+    An order is created at the earliest time of its CREATED events.  Orders without a creation or
+    detection time are left out.
+    """
+    found = alerts.where("orderId IS NOT NULL").groupBy("orderId").agg(F.min("detectedAt").alias("detectedAt"))
+    made = orders.where((F.col("eventType") == CREATED) & F.col("createdAt").isNotNull())
+    made = made.join(found.where("detectedAt IS NOT NULL"), "orderId").groupBy("orderId")
+    made = made.agg(F.min("createdAt").alias("createdAt"), F.first("detectedAt").alias("detectedAt"))
+    within = F.col("detectedAt") <= F.col("createdAt") + F.expr("INTERVAL 10 MINUTES")
+    days = made.groupBy(utc_date(F.col("createdAt")).alias("day")).agg(
+        F.count("*").alias("alertedOrders"), F.count_if(within).alias("withinTenMinutes")
+    )
+    return days.withColumn("withinShare", F.round(F.col("withinTenMinutes") / F.col("alertedOrders") * 100, 2))
+
+
 def missed_rule_orders(stored_orders: DataFrame, alerts: DataFrame) -> DataFrame:
     """Distinct CREATED rows that meet an alert rule but whose order has no alert."""
     limit = F.lit(AMOUNT_LIMIT).cast("decimal(18,2)")
@@ -322,6 +339,13 @@ DETECTION_LAG_STATS_SQL = (
     "SELECT razon, count(*) AS alerts, min(lagSeconds) AS minLagSeconds, avg(lagSeconds) AS avgLagSeconds, "
     "max(lagSeconds) AS maxLagSeconds FROM r GROUP BY razon"
 )
+ALERT_DETECTION_SLA_SQL = (
+    f"WITH c AS (SELECT orderId, min({_CREATED_AT}) AS c FROM order_events WHERE eventType = 'CREATED' GROUP BY 1), "
+    f"d AS (SELECT orderId, min({_DETECTED_AT}) AS d FROM alert_events GROUP BY 1), "
+    "r AS (SELECT c::DATE AS day, d <= c + INTERVAL 10 MINUTE AS within FROM c JOIN d USING (orderId) WHERE c IS NOT NULL AND d IS NOT NULL) "
+    "SELECT day, count(*) AS alertedOrders, count(*) FILTER (within) AS withinTenMinutes, "
+    "round(count(*) FILTER (within) / count(*) * 100, 2) AS withinShare FROM r GROUP BY day"
+)
 MISSED_RULE_ORDERS_SQL = (
     "SELECT orderId, userId, total, itemCount FROM (SELECT DISTINCT * FROM order_events "
     " WHERE eventType = 'CREATED' AND orderId IS NOT NULL AND (total > 500.00 OR itemCount >= 8)) "

@@ -210,6 +210,11 @@ def detection_lag_stats(spark: SparkSession, base: str) -> DataFrame:
     return activity.detection_lag_stats(activity.alerted_order_details(_orders(spark, base), _alerts(spark, base)))
 
 
+def alert_detection_sla(spark: SparkSession, base: str) -> DataFrame:
+    """Per creation day, the share of alerted orders first detected within ten minutes."""
+    return activity.alert_detection_sla(_orders(spark, base), _alerts(spark, base))
+
+
 def missed_rule_orders(spark: SparkSession, base: str) -> DataFrame:
     """Created orders that meet an alert rule but have no alert."""
     return activity.missed_rule_orders(tables.order_events(spark, base), tables.alert_events(spark, base))

@@ -141,6 +141,5 @@ def upsert_day_folders(
     for start in range(0, len(folders), step):
         table.merge(orders, folders[start:start + step])
     if table.latest_version() is None:
-        empty = T.StructType([T.StructField("orderId", T.LongType())])
-        return spark.createDataFrame([], empty)
+        return current_view(to_state_rows(orders.limit(0)))
     return table.current()

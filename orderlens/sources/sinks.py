@@ -14,8 +14,13 @@ def write_json_report(df: DataFrame, path: str) -> None:
 
 
 def write_csv_report(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with one CSV part file with a header row (also when empty)."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    """Replace ``path`` with one CSV part file with a header row (also when empty).
+
+    Spaces around text and microseconds are kept, so the file holds exactly the rows of ``df``.
+    """
+    writer = df.coalesce(1).write.mode("overwrite").option("header", True)
+    writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    writer.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path)
 
 
 def write_day_partitioned_lines(
@@ -29,11 +34,11 @@ def write_day_partitioned_lines(
     """Replace ``root`` with text files of the ``line`` column under
     ``year=YYYY/month=MM/day=DD`` folders, at most ``max_lines`` lines per file.
 
-    Rows are hash-partitioned by day folder plus a salt of the line, so a large day is
-    spread over several tasks instead of one.  With ``salts`` unset, each day gets
+    Rows are hash-partitioned by day folder plus a random salt, so a large day is spread over
+    several tasks, and so are the copies of a repeated line.  Lines without a day folder are kept
+    under Spark's name for a null partition.  With ``salts`` unset, each day gets
     ``ceil(rows / max_lines)`` salt values from a first pass that counts rows per day
-    (it reads only the day columns); the per-day table has one row per day folder, so
-    it is broadcast.  Adaptive execution then merges small partitions.  A caller that
+    (it reads only the day columns).  Adaptive execution then merges small partitions.  A caller that
     knows the sizes passes ``salts`` (and ``tasks`` to fix the partition count).
     """
     from pyspark.sql import functions as F
@@ -43,10 +48,12 @@ def write_day_partitioned_lines(
         per_day = lines.groupBy(*cols).agg(
             F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(int(max_lines)))).cast("long").alias("salts")
         )
-        lines = lines.join(F.broadcast(per_day), cols)
-        salt = F.pmod(F.xxhash64("line"), F.col("salts"))
+        per_day = per_day.select(*[F.col(c).alias(f"_{c}") for c in cols], "salts")
+        same_day = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in cols]
+        lines = lines.join(per_day, same_day)
+        salt = F.floor(F.rand(1) * F.col("salts"))
     else:
-        salt = F.pmod(F.xxhash64("line"), F.lit(max(int(salts), 1)))
+        salt = F.floor(F.rand(1) * max(int(salts), 1))
     keys = [*[F.col(c) for c in cols], salt]
     salted = lines.repartition(int(tasks), *keys) if tasks else lines.repartition(*keys)
     (

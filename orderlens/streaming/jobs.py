@@ -201,24 +201,21 @@ def run_dedup_order_events(
 
 # --- stream-stream join --------------------------------------------------------------
 
-def alert_order_join_stream(orders: DataFrame, alerts: DataFrame, lateness: str = "14 days") -> DataFrame:
+def alert_order_join_stream(orders: DataFrame, alerts: DataFrame) -> DataFrame:
     """Alerts joined to their order's CREATED events detected within one day of creation.
 
-    Watermarks of ``lateness`` on both sides let Spark drop join state once no later
-    row can match; rows arriving more than ``lateness`` behind the newest event time
-    seen are dropped by Spark, so ``lateness`` must cover the input's disorder.
+    There is no watermark: a row finds its matches however late it arrives, so the join keeps all
+    rows as state.  Keep that state in RocksDB on a cluster.
     """
     created = (
         normalize_orders(orders)
         .where((F.col("eventType") == CREATED) & F.col("orderId").isNotNull() & F.col("createdAt").isNotNull())
         .select(F.col("orderId").alias("orderKey"), "createdAt", F.col("total").alias("orderTotal"))
-        .withWatermark("createdAt", lateness)
     )
     detected = (
         normalize_alerts(alerts)
         .where(F.col("orderId").isNotNull() & F.col("detectedAt").isNotNull())
         .select("orderId", "userId", "detectedAt", "razones")
-        .withWatermark("detectedAt", lateness)
     )
     condition = (
         (F.col("orderId") == F.col("orderKey"))
@@ -231,10 +228,10 @@ def alert_order_join_stream(orders: DataFrame, alerts: DataFrame, lateness: str
 
 
 def run_alert_order_join(
-    spark: SparkSession, orders: DataFrame, alerts: DataFrame, output: str, checkpoint: str, lateness: str = "14 days"
+    spark: SparkSession, orders: DataFrame, alerts: DataFrame, output: str, checkpoint: str
 ) -> DataFrame:
     query = (
-        alert_order_join_stream(orders, alerts, lateness)
+        alert_order_join_stream(orders, alerts)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", output)

@@ -44,6 +44,7 @@ CASES = [
     (J.user_alert_profile, activity.USER_ALERT_PROFILE_SQL),
     (J.alerted_order_details, activity.ALERTED_ORDER_DETAILS_SQL),
     (J.detection_lag_stats, activity.DETECTION_LAG_STATS_SQL),
+    (J.alert_detection_sla, activity.ALERT_DETECTION_SLA_SQL),
     (J.missed_rule_orders, activity.MISSED_RULE_ORDERS_SQL),
     (J.order_total_histogram, activity.ORDER_TOTAL_HISTOGRAM_SQL),
     (J.item_count_distribution, activity.ITEM_COUNT_DISTRIBUTION_SQL),

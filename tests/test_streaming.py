@@ -122,8 +122,8 @@ def test_join_across_batches(spark, sf001, scratch):
 
     orders = tables.order_events(spark, sf001)
     alerts = tables.alert_events(spark, sf001)
-    # Land both histories month by month, in the order they would arrive.
-    for month in (1, 2, 3, 4, 5):
+    # Land both histories month by month, the newest early, so most rows arrive long after newer ones.
+    for month in (4, 1, 5, 3, 2):
         _land(orders.where(F.col("month") == month), f"{scratch}/o", 1)
         _land(alerts.where(F.col("month") == month), f"{scratch}/a", 1)
     o = jobs.read_stream(spark, f"{scratch}/o", orders.schema, max_files_per_trigger=1)
