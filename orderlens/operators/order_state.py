@@ -43,6 +43,15 @@ def creating_events(orders: DataFrame) -> DataFrame:
     )
 
 
+def first_events(orders: DataFrame) -> DataFrame:
+    """One row per order id, as :func:`creating_events`, but with the earliest stored event of any
+    type for orders without a CREATED row."""
+    created = F.coalesce(F.col("eventType") == CREATED, F.lit(False))
+    first = F.min(F.struct(~created, *_stored_first(F.col("storedAt")), "userId", "total", "itemCount", "createdAt")).alias("first")
+    found = orders.where(F.col("orderId").isNotNull()).groupBy("orderId").agg(first)
+    return found.select("orderId", "first.userId", "first.total", "first.itemCount", "first.createdAt", "first.storedAt")
+
+
 def current_order_state(orders: DataFrame) -> DataFrame:
     """The whole latest row of each order by storedAt (null oldest) and its row count."""
     latest = F.max(
