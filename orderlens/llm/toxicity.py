@@ -16,15 +16,18 @@ from orderlens.llm.words import ALPHANUMERIC, as_text, hash_words, mix, row_of,
 
 FEATURE_BITS = 22
 
+#: The first bytes of a word count as a feature too, since many languages inflect or compound words.
+STEM_BYTES = 7
+
 #: A feature of fewer training texts than this is left out: it can only be learnt by heart.
 LEAST_TEXTS = 3
 
 
 def text_features(texts: pa.Array, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and hashed feature of every word, word pair and pair with one word skipped."""
-    words = hash_words(texts, first, last, ALPHANUMERIC)
+    """Row and hashed feature of every word, word stem, word pair and pair with one word skipped."""
+    words = hash_words(texts, first, last, ALPHANUMERIC, STEM_BYTES)
     row, h = row_of(words.bounds), words.hashes
-    rows, features = [row], [mix(h ^ np.uint64(1))]
+    rows, features = [row, row], [mix(h ^ np.uint64(1)), mix(words.stems ^ np.uint64(2))]
     for step in (1, 2):
         near = row[step:] == row[:-step]
         rows.append(row[step:][near])

@@ -33,10 +33,12 @@ _powers: dict[int, np.ndarray] = {}
 @dataclass
 class Words:
     """The words of a run of documents: ``hashes`` of all words in order, and for document
-    ``i`` of the run the words ``bounds[i]`` to ``bounds[i + 1]``."""
+    ``i`` of the run the words ``bounds[i]`` to ``bounds[i + 1]``.  ``stems`` has the hashes of the
+    first bytes of each word, if asked for."""
 
     hashes: np.ndarray
     bounds: np.ndarray
+    stems: np.ndarray | None = None
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -75,15 +77,17 @@ def as_text(column: pa.Array) -> pa.Array:
     return pc.fill_null(column.cast(pa.large_string()), "")
 
 
-def hash_words(texts: pa.Array, first: int, last: int, word_bytes: np.ndarray = NOT_SPACE) -> Words:
-    """Hash the words of rows ``first`` to ``last``, which are runs of ``word_bytes``.
+def hash_words(texts: pa.Array, first: int, last: int, word_bytes: np.ndarray = NOT_SPACE, stem_bytes: int = 0) -> Words:
+    """Hash the words of rows ``first`` to ``last``, which are runs of ``word_bytes``, and their
+    first ``stem_bytes`` bytes if there are to be stems.
 
     Equal words have equal hashes wherever they stand, in any batch and on any machine.
     """
+    none = np.zeros(0, np.uint64)
     ends = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset + first : texts.offset + last + 1]
     size = int(ends[-1] - ends[0])
     if not size:
-        return Words(np.zeros(0, np.uint64), np.zeros(last - first + 1, np.int64))
+        return Words(none, np.zeros(last - first + 1, np.int64), none)
     data = np.frombuffer(texts.buffers()[2], dtype=np.uint8, count=size, offset=int(ends[0]))
     inside = word_bytes[data]
     edge = np.empty(size, dtype=bool)  # a word begins here
@@ -94,12 +98,16 @@ def hash_words(texts: pa.Array, first: int, last: int, word_bytes: np.ndarray =
     starts = np.flatnonzero(edge)
     bounds = np.searchsorted(starts, ends - ends[0])
     if not len(starts):
-        return Words(np.zeros(0, np.uint64), bounds)
+        return Words(none, bounds, none)
     values = LOWER[data]
     values *= powers(BASE, size)
     values[~inside] = 0
-    hashes = np.add.reduceat(values, starts) * powers(INVERSE, size)[starts]
-    return Words(mix(hashes), bounds)
+    to_start = powers(INVERSE, size)[starts]
+    words = Words(mix(np.add.reduceat(values, starts) * to_start), bounds)
+    if stem_bytes:
+        cuts = np.stack([starts, np.minimum(starts + stem_bytes, np.append(starts[1:], size))], axis=1)
+        words.stems = mix(np.add.reduceat(np.append(values, np.uint64(0)), cuts.reshape(-1))[::2] * to_start)
+    return words
 
 
 def row_of(bounds: np.ndarray) -> np.ndarray:

@@ -4,10 +4,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from orderlens.llm import language, leakage, near_dedup, packing, token_file, token_spans, toxicity
+from orderlens.llm import language, leakage, near_dedup, packing, token_file, token_spans, toxicity, words
 from orderlens.llm.tokenizing import PieceEncoder, tokenizer_path
 
 DOCS = "doc_id long, text string, start string, rank int"  # the last two clash with names used inside
@@ -140,6 +141,14 @@ def test_classifiers_on_held_out_rows(spark, data_dir):
     assert sum(r.lang_pred == langs[r.doc_id] for r in held) / len(held) > 0.95
 
 
+def test_stems_are_the_first_bytes_of_words():
+    texts = words.as_text(pa.array(["reading readings re", "", None, "re  Reading", "x"]))
+    found = words.hash_words(texts, 0, 5, words.ALPHANUMERIC, stem_bytes=7)
+    reading, readings, re_, again, reading_too, x = found.stems.tolist()
+    assert reading == readings == reading_too and re_ == again == found.hashes[2] and x == found.hashes[5]
+    assert found.hashes[0] != found.hashes[1]
+
+
 def test_classifiers_without_anything_to_learn(spark, odd):
     unlabelled = spark.createDataFrame([(7, None)], "doc_id long, toxic int")
     assert {r.score for r in toxicity.score(odd, toxicity.train(odd, unlabelled)).collect()} == {0.5}
