@@ -2,9 +2,10 @@
 distributions, rule gaps and amount outliers.
 
 Joins between the histories are always on ``orderId`` or ``userId`` after at least one
-side has been reduced to one row per key.  They are plain equi-joins: adaptive
-execution turns them into broadcast joins when the reduced side turns out small, and
-splits skewed partitions (a buyer with a third of all orders) otherwise.
+side has been reduced to one row per key.  They are plain equi-joins, which adaptive
+execution turns into broadcast joins when the reduced side turns out small.  It cannot split a
+skewed partition whose other side comes straight from an aggregate, so where all orders of a
+buyer meet (:func:`order_total_outliers`), the reduced side is written out first.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +16,7 @@ from orderlens.functions.timestamps import decode_time_parts_sql, folder_date, u
 from orderlens.operators.order_state import CREATING_EVENTS_SQL, creating_events
 from orderlens.operators.reasons import distinct_reasons
 from orderlens.schemas import AMOUNT_LIMIT, CREATED, ITEMS_LIMIT
+from orderlens.sources.workspace import materialize
 
 
 def alerted_order_ids(alerts: DataFrame) -> DataFrame:
@@ -214,12 +216,34 @@ def order_total_outliers(stored_orders: DataFrame, min_orders: int = 5, sigmas:
         .where(F.col("n") >= min_orders)
     )
     return (
-        created.join(stats, "userId")
+        created.join(materialize(stats), "userId")
         .where(F.col("total").cast("double") > F.col("userMean") + sigmas * F.col("userStddev"))
         .select("orderId", "userId", "total", "userMean", "userStddev")
     )
 
 
+def backtest_alert_rules(orders: DataFrame, alerts: DataFrame, amounts: tuple = (300, 400, 500, 600, 800), items: tuple = (6, 8, 10, 12)) -> DataFrame:
+    """How many created orders each pair of thresholds flags, and how many of them were alerted.
+
+    A setting flags an order with an amount above the first or a basket size from the second threshold up.
+    There is a row for each pair, also without any order.
+    """
+    created = orders.where((F.col("eventType") == CREATED) & F.col("orderId").isNotNull())
+    created = created.groupBy("orderId").agg(F.max("total").alias("total"), F.max("itemCount").alias("itemCount"))
+    labeled = created.join(alerted_order_ids(alerts).withColumn("alerted", F.lit(True)), "orderId", "left")
+    alerted = F.coalesce("alerted", F.lit(False))
+
+    def outcome(amount: int, size: int):
+        flagged = F.coalesce(F.col("total") > amount, F.lit(False)) | F.coalesce(F.col("itemCount") >= size, F.lit(False))
+        return F.struct(
+            F.lit(amount).cast("decimal(18,2)").alias("amountThreshold"), F.lit(size).alias("itemThreshold"),
+            F.count_if(flagged).alias("flaggedOrders"), F.count_if(flagged & alerted).alias("flaggedAlerted"),
+            F.count_if(~flagged & alerted).alias("alertedNotFlagged"),
+        )
+
+    return labeled.agg(F.array(*[outcome(a, s) for a in amounts for s in items]).alias("settings")).select(F.inline("settings"))
+
+
 def alerts_per_order(alerts: DataFrame) -> DataFrame:
     """Alert rows per order id, its first detection and its distinct detection times."""
     return (
@@ -398,3 +422,13 @@ def _backlog_sql(table: str) -> str:
 
 
 DAILY_STORAGE_BACKLOG_SQL = _backlog_sql("order_events") + " UNION ALL " + _backlog_sql("alert_events")
+
+BACKTEST_ALERT_RULES_SQL = (
+    "WITH o AS (SELECT orderId, max(total) AS total, max(itemCount) AS itemCount FROM order_events "
+    " WHERE eventType = 'CREATED' AND orderId IS NOT NULL GROUP BY 1), "
+    "f AS (SELECT a, s, o.orderId IN (SELECT orderId FROM alert_events WHERE orderId IS NOT NULL) AS alerted, "
+    " coalesce(total > a, false) OR coalesce(itemCount >= s, false) AS flagged "
+    " FROM (SELECT unnest([300, 400, 500, 600, 800]) AS a), (SELECT unnest([6, 8, 10, 12]) AS s), o) "
+    "SELECT a::DECIMAL(18,2) AS amountThreshold, s AS itemThreshold, count_if(flagged) AS flaggedOrders, "
+    "count_if(flagged AND alerted) AS flaggedAlerted, count_if(NOT flagged AND alerted) AS alertedNotFlagged FROM f GROUP BY ALL"
+)

@@ -1,93 +1,89 @@
-"""Bursts of alerts per buyer: the busiest UTC hour and the shortest gap between two
-consecutive alerts, to flag buyers whose suspicious orders come in quick succession.
-
-The shortest gap needs the alerts of each buyer in time order.  Instead of a window per
-buyer (which would sort all alerts of a hot buyer in one task), alerts are
-range-partitioned on ``(userId, detectedAt)``: a buyer with many alerts is cut into
-several consecutive time ranges in different tasks.  Each task sorts its range, finds
-the smallest gap inside it and reports its first and last alert per buyer; the gaps
-across range boundaries are then taken from those few boundary rows.
+"""Alerts of a buyer that come close together: the busiest hour, by the clock and sliding, the
+shortest gap between two consecutive alerts, and review cases of alerts that follow each other.
+
+A window per buyer would sort all alerts of a hot buyer in one task.  Here windows hold the alerts
+of one buyer and clock hour; what reaches over an hour boundary is then found from one
+row per hour, or from the alerts of the next hour, which are looked at with each hour.
 """
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderlens.functions.timestamps import MICROS_PER_HOUR, decode_time_parts_sql
 
-_RANGE_SCHEMA = T.StructType(
-    [
-        T.StructField("part", T.IntegerType()),
-        T.StructField("userId", T.LongType()),
-        T.StructField("firstMicros", T.LongType()),
-        T.StructField("lastMicros", T.LongType()),
-        T.StructField("minGapMicros", T.LongType()),
-    ]
-)
 
+def _timed(alerts: DataFrame) -> DataFrame:
+    """Alerts of known buyers and times, with the ``hour`` and ``micros`` since the epoch."""
+    timed = alerts.where(F.col("userId").isNotNull() & F.col("detectedAt").isNotNull())
+    timed = timed.withColumn("micros", F.unix_micros("detectedAt"))
+    return timed.withColumn("hour", F.floor(F.col("micros") / F.lit(MICROS_PER_HOUR)))
 
-def _range_summaries():
-    """Per task and buyer: first and last alert time and the smallest inner gap.
 
-    Built by a factory so that the function is shipped to executors by value.
-    """
-    def summarize(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True).sort_values(["userId", "micros"], kind="mergesort")
-        rows["gap"] = rows.groupby("userId")["micros"].diff()
-        summary = rows.groupby("userId").agg(
-            part=("part", "first"), firstMicros=("micros", "min"), lastMicros=("micros", "max"),
-            minGapMicros=("gap", "min"),
-        ).reset_index()
-        summary["minGapMicros"] = summary["minGapMicros"].astype("Int64")
-        yield summary[["part", "userId", "firstMicros", "lastMicros", "minGapMicros"]]
-
-    return summarize
-
-
-def min_alert_gaps(alerts: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Per non-null buyer, the smallest gap in seconds between consecutive alerts
-    (by decoded detection time); null for a buyer with a single alert."""
-    timed = alerts.where(F.col("userId").isNotNull() & F.col("detectedAt").isNotNull()).select(
-        "userId", F.unix_micros("detectedAt").alias("micros")
-    )
-    parts = partitions or int(alerts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        timed.repartitionByRange(parts, "userId", "micros")
-        .withColumn("part", F.spark_partition_id())
-        .mapInPandas(_range_summaries(), _RANGE_SCHEMA)
+def _moments(alerts: DataFrame) -> DataFrame:
+    """``userId``, ``hour``, ``micros`` and the number of alerts ``n`` of each moment with any."""
+    return _timed(alerts).groupBy("userId", "hour", "micros").agg(F.count(F.lit(1)).alias("n"))
+
+
+def buyer_alert_bursts(alerts: DataFrame) -> DataFrame:
+    """Per non-null buyer with a decodable detection time: alerts, the most alerts in one UTC clock
+    hour, and the shortest gap between consecutive alerts in seconds (null for a single alert)."""
+    in_hour = Window.partitionBy("userId", "hour").orderBy("micros")
+    gap = F.when(F.col("n") > 1, F.lit(0)).otherwise(F.col("micros") - F.lag("micros").over(in_hour))
+    hours = _moments(alerts).withColumn("gap", gap).groupBy("userId", "hour").agg(
+        F.sum("n").alias("n"), F.min("micros").alias("first"), F.max("micros").alias("last"), F.min("gap").alias("gap")
     )
-    # At most one summary row per buyer and task: the per-buyer window below is small.
-    in_order = Window.partitionBy("userId").orderBy("part")
-    stitched = ranged.withColumn("previousLast", F.lag("lastMicros").over(in_order)).select(
-        "userId",
-        F.least(F.col("minGapMicros"), F.col("firstMicros") - F.col("previousLast")).alias("gap"),
+    by_hour = Window.partitionBy("userId").orderBy("hour")
+    joined = hours.withColumn("gap", F.least("gap", F.col("first") - F.lag("last").over(by_hour)))
+    return joined.groupBy("userId").agg(
+        F.sum("n").alias("alerts"), F.max("n").alias("busiestHourAlerts"),
+        (F.min("gap") / F.lit(1_000_000.0)).alias("minGapSeconds"),
     )
-    return stitched.groupBy("userId").agg((F.min("gap") / F.lit(1_000_000.0)).alias("minGapSeconds"))
 
 
-def buyer_alert_bursts(alerts: DataFrame) -> DataFrame:
-    """Per non-null buyer with a decodable detection time: alerts, the most alerts in one
-    UTC clock hour, and the shortest gap between consecutive alerts in seconds."""
-    timed = alerts.where(F.col("userId").isNotNull() & F.col("detectedAt").isNotNull())
-    hour = F.floor(F.unix_micros("detectedAt") / F.lit(MICROS_PER_HOUR))
-    hourly = timed.groupBy("userId", hour.alias("hour")).agg(F.count(F.lit(1)).alias("n"))
-    per_buyer = hourly.groupBy("userId").agg(
-        F.sum("n").alias("alerts"), F.max("n").alias("busiestHourAlerts")
+def buyer_sliding_hour_alerts(alerts: DataFrame) -> DataFrame:
+    """Per non-null buyer with a decodable detection time, the most alerts in any span of one hour,
+    start included and end excluded, wherever it begins."""
+    # A fullest span can be moved to begin at an alert, so it lies in that alert's hour and the next.
+    ahead = Window.partitionBy("userId", "begun").orderBy("micros").rangeBetween(0, MICROS_PER_HOUR - 1)
+    seen = _moments(alerts).withColumn("begun", F.explode(F.array(F.col("hour"), F.col("hour") - 1)))
+    spans = seen.withColumn("inSpan", F.sum("n").over(ahead)).where("hour = begun")
+    return spans.groupBy("userId").agg(F.max("inSpan").alias("maxAlertsInHour"))
+
+
+def alert_review_cases(alerts: DataFrame, gap_hours: int = 24) -> DataFrame:
+    """Group the alerts of each buyer into cases; one that follows the alert before by at most
+    ``gap_hours`` (one at least) joins its case.
+
+    An order counts once for a case, with its largest amount there.  ``razones`` lists the distinct reasons.
+    """
+    timed = _timed(alerts)
+    by_hour = Window.partitionBy("userId").orderBy("hour")
+    # The alerts of one hour are always in one case.
+    hours = timed.groupBy("userId", "hour").agg(F.min("micros").alias("first"), F.max("micros").alias("last"))
+    follows = F.col("first") - F.lag("last").over(by_hour) <= gap_hours * MICROS_PER_HOUR
+    opened = hours.withColumn("opened", F.when(F.coalesce(follows, F.lit(False)), None).otherwise(F.col("first")))
+    cases = opened.select("userId", "hour", F.last("opened", ignorenulls=True).over(by_hour).alias("opened"))
+    reasons = lambda column: F.array_distinct(F.flatten(F.collect_set(column)))
+    orders = timed.join(cases, ["userId", "hour"]).groupBy("userId", "opened", "orderId").agg(
+        F.max("micros").alias("last"), F.count(F.lit(1)).alias("alerts"), F.max("total").alias("total"), reasons("razones").alias("razones")
     )
-    return per_buyer.join(min_alert_gaps(timed), "userId", "left").select(
-        "userId", "alerts", "busiestHourAlerts", "minGapSeconds"
+    return orders.groupBy("userId", "opened").agg(
+        F.max("last").alias("last"), F.sum("alerts").alias("alerts"), F.count("orderId").alias("orders"),
+        F.sum(F.when(F.col("orderId").isNotNull(), F.col("total"))).cast("decimal(28,2)").alias("amount"),
+        F.sort_array(F.array_compact(reasons("razones"))).alias("razones"),
+    ).select(
+        "userId", F.timestamp_micros("opened").alias("openedAt"), F.timestamp_micros("last").alias("lastAlertAt"),
+        "alerts", "orders", "amount", "razones",
     )
 
 
 # Reference SQL (DuckDB).
-_DETECTED_AT = decode_time_parts_sql("detectedAt")
+_TIMED = (
+    f"t AS (SELECT userId, {decode_time_parts_sql('detectedAt')} AS ts FROM alert_events), "
+    "d AS (SELECT userId, ts FROM t WHERE userId IS NOT NULL AND ts IS NOT NULL)"
+)
 BUYER_ALERT_BURSTS_SQL = (
-    f"WITH t AS (SELECT userId, {_DETECTED_AT} AS ts FROM alert_events), "
-    "d AS (SELECT userId, ts FROM t WHERE userId IS NOT NULL AND ts IS NOT NULL), "
+    f"WITH {_TIMED}, "
     "h AS (SELECT userId, max(n) AS busiestHourAlerts, sum(n)::BIGINT AS alerts FROM ("
     " SELECT userId, date_trunc('hour', ts) AS hr, count(*) AS n FROM d GROUP BY 1, 2) GROUP BY userId), "
     "g AS (SELECT userId, min(gap) AS minGapSeconds FROM ("
@@ -95,3 +91,23 @@ BUYER_ALERT_BURSTS_SQL = (
     " FROM d) GROUP BY userId) "
     "SELECT h.userId, h.alerts, h.busiestHourAlerts, g.minGapSeconds FROM h JOIN g USING (userId)"
 )
+BUYER_SLIDING_HOUR_ALERTS_SQL = (
+    f"WITH {_TIMED} "
+    "SELECT userId, max(n) AS maxAlertsInHour FROM ("
+    " SELECT userId, count(*) OVER (PARTITION BY userId ORDER BY epoch_us(ts)"
+    " RANGE BETWEEN CURRENT ROW AND 3599999999 FOLLOWING) AS n FROM d) GROUP BY userId"
+)
+ALERT_REVIEW_CASES_SQL = (
+    f"WITH t AS (SELECT *, {decode_time_parts_sql('detectedAt')} AS ts FROM alert_events), "
+    "d AS (SELECT *, coalesce(ts - lag(ts) OVER w > INTERVAL 24 HOUR, true) AS opens FROM t "
+    " WHERE userId IS NOT NULL AND ts IS NOT NULL WINDOW w AS (PARTITION BY userId ORDER BY ts)), "
+    "c AS (SELECT *, sum(opens::INT) OVER (PARTITION BY userId ORDER BY ts RANGE UNBOUNDED PRECEDING) AS k FROM d), "
+    "o AS (SELECT userId, k, sum(total) AS amount FROM (SELECT userId, k, orderId, max(total) AS total FROM c "
+    " WHERE orderId IS NOT NULL GROUP BY ALL) GROUP BY ALL), "
+    "r AS (SELECT userId, k, list_sort(list(DISTINCT razon)) AS razones FROM (SELECT userId, k, unnest(razones) AS razon FROM c) "
+    " WHERE razon IS NOT NULL GROUP BY ALL), "
+    "s AS (SELECT userId, k, min(ts) AS openedAt, max(ts) AS lastAlertAt, count(*) AS alerts, count(DISTINCT orderId) AS orders "
+    " FROM c GROUP BY ALL) "
+    "SELECT userId, openedAt, lastAlertAt, alerts, orders, amount::DECIMAL(28,2) AS amount, coalesce(razones, []) AS razones "
+    "FROM s LEFT JOIN o USING (userId, k) LEFT JOIN r USING (userId, k)"
+)

@@ -8,6 +8,7 @@ the key in one task.
 """
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from orderlens.functions.timestamps import decode_time_parts_sql
@@ -93,6 +94,25 @@ def merge_order_fields(orders: DataFrame) -> DataFrame:
     )
 
 
+def order_version_history(orders: DataFrame) -> DataFrame:
+    """Every state that an order went through, numbered in time, with the period it was valid.
+
+    The state at a moment has the latest non-null value of each field stored up to then.  Events that
+    change nothing add no version; the last one has no ``validTo``.  Events without ``storedAt`` are left out.
+    """
+    fields = ["userId", "total", "itemCount", "createdAt"]
+    stored = orders.where(F.col("orderId").isNotNull() & F.col("storedAt").isNotNull())
+    moments = stored.groupBy("orderId", "storedAt").agg(*[F.max(f).alias(f) for f in fields])
+    in_time = W.partitionBy("orderId").orderBy("storedAt")
+    states = moments.select("orderId", "storedAt", F.struct(*[F.last(f, ignorenulls=True).over(in_time).alias(f) for f in fields]).alias("state"))
+    before = states.withColumn("before", F.lag("state").over(in_time))
+    changes = before.where(F.col("before").isNull() | ~F.col("state").eqNullSafe(F.col("before")))
+    return changes.select(
+        "orderId", F.row_number().over(in_time).alias("version"), F.col("storedAt").alias("validFrom"),
+        F.lead("storedAt").over(in_time).alias("validTo"), "state.*",
+    )
+
+
 def amended_orders(orders: DataFrame) -> DataFrame:
     """Orders with at least one UPDATED row, with their first and latest amount and size."""
     rows = orders.where(
@@ -177,3 +197,18 @@ UPSERT_CURRENT_ORDERS_SQL = (
     + ", ids.lastStoredAt FROM ids "
     + " ".join(f"LEFT JOIN latest_{f} USING (orderId)" for f in MERGED_FIELDS)
 )
+
+ORDER_VERSION_HISTORY_SQL = (
+    f"WITH e AS (SELECT orderId, storedAt, userId, total, itemCount, {decode_time_parts_sql('createdAt')} AS createdAt "
+    " FROM order_events WHERE orderId IS NOT NULL AND storedAt IS NOT NULL), "
+    "m AS (SELECT orderId, storedAt, max(userId) AS userId, max(total) AS total, max(itemCount) AS itemCount, "
+    " max(createdAt) AS createdAt FROM e GROUP BY ALL), "
+    "s AS (SELECT orderId, storedAt, last_value(userId IGNORE NULLS) OVER w AS userId, last_value(total IGNORE NULLS) OVER w AS total, "
+    " last_value(itemCount IGNORE NULLS) OVER w AS itemCount, last_value(createdAt IGNORE NULLS) OVER w AS createdAt "
+    " FROM m WINDOW w AS (PARTITION BY orderId ORDER BY storedAt)), "
+    "c AS (SELECT *, row_number() OVER w = 1 OR lag(userId) OVER w IS DISTINCT FROM userId OR lag(total) OVER w IS DISTINCT FROM total "
+    " OR lag(itemCount) OVER w IS DISTINCT FROM itemCount OR lag(createdAt) OVER w IS DISTINCT FROM createdAt AS changed "
+    " FROM s WINDOW w AS (PARTITION BY orderId ORDER BY storedAt)) "
+    "SELECT orderId, (row_number() OVER w)::INT AS version, storedAt AS validFrom, lead(storedAt) OVER w AS validTo, "
+    "userId, total, itemCount, createdAt FROM c WHERE changed WINDOW w AS (PARTITION BY orderId ORDER BY storedAt)"
+)

@@ -9,7 +9,7 @@ compacted histories, synthetic histories) write below the session's shared
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import activity, approx, metrics, normalize, order_state, quality, rankings, reasons
+from orderlens.operators import activity, approx, bursts, metrics, normalize, order_state, quality, rankings, reasons
 from orderlens.sources import tables
 
 
@@ -421,6 +421,24 @@ def daily_storage_backlog(spark: SparkSession, base: str) -> DataFrame:
 
 def buyer_alert_bursts(spark: SparkSession, base: str) -> DataFrame:
     """Per buyer, the busiest alert hour and the shortest gap between alerts."""
-    from orderlens.operators import bursts
-
     return bursts.buyer_alert_bursts(_alerts(spark, base))
+
+
+def buyer_sliding_hour_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Per buyer, the most alerts in any span of one hour."""
+    return bursts.buyer_sliding_hour_alerts(_alerts(spark, base))
+
+
+def alert_review_cases(spark: SparkSession, base: str) -> DataFrame:
+    """The alerts of each buyer, grouped into cases for investigators."""
+    return bursts.alert_review_cases(_alerts(spark, base))
+
+
+def order_version_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every state of each order with the period it was valid."""
+    return order_state.order_version_history(_orders(spark, base))
+
+
+def backtest_alert_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Orders that other amount and basket-size thresholds would flag."""
+    return activity.backtest_alert_rules(tables.order_events(spark, base), tables.alert_events(spark, base))

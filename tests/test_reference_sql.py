@@ -54,6 +54,10 @@ CASES = [
     (J.reason_share_by_amount_band, activity.REASON_SHARE_BY_AMOUNT_BAND_SQL),
     (J.daily_storage_backlog, activity.DAILY_STORAGE_BACKLOG_SQL),
     (J.buyer_alert_bursts, bursts.BUYER_ALERT_BURSTS_SQL),
+    (J.buyer_sliding_hour_alerts, bursts.BUYER_SLIDING_HOUR_ALERTS_SQL),
+    (J.alert_review_cases, bursts.ALERT_REVIEW_CASES_SQL),
+    (J.order_version_history, order_state.ORDER_VERSION_HISTORY_SQL),
+    (J.backtest_alert_rules, activity.BACKTEST_ALERT_RULES_SQL),
     (J.learn_reason_thresholds, approx.LEARN_REASON_THRESHOLDS_SQL),
     (J.batch_report, metrics.REPORT_SUMMARY_SQL),
 ]
