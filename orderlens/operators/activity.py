@@ -16,7 +16,7 @@ from orderlens.functions.timestamps import decode_time_parts_sql, folder_date, u
 from orderlens.operators.order_state import CREATING_EVENTS_SQL, creating_events
 from orderlens.operators.reasons import distinct_reasons
 from orderlens.schemas import AMOUNT_LIMIT, CREATED, ITEMS_LIMIT
-from orderlens.sources.workspace import materialize
+from orderlens.sources.workspace import new_run_folder
 
 
 def alerted_order_ids(alerts: DataFrame) -> DataFrame:
@@ -215,8 +215,11 @@ def order_total_outliers(stored_orders: DataFrame, min_orders: int = 5, sigmas:
         )
         .where(F.col("n") >= min_orders)
     )
+    # Read from a file, they have no partitioning that would keep a hot buyer's orders in one task.
+    spark, path = created.sparkSession, new_run_folder(created.sparkSession, "buyer-spending")
+    stats.write.parquet(path)
     return (
-        created.join(materialize(stats), "userId")
+        created.join(spark.read.parquet(path), "userId")
         .where(F.col("total").cast("double") > F.col("userMean") + sigmas * F.col("userStddev"))
         .select("orderId", "userId", "total", "userMean", "userStddev")
     )

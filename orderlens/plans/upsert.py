@@ -2,15 +2,17 @@
 
 The table keeps, for every field, the latest non-null value together with the
 ``storedAt`` it came from, so merges are associative, commutative and idempotent:
-merging folders in any order, or one folder twice, gives the same table.  Each commit
-writes a new table version under the table folder and then records the merged folders
-in a progress log; a job that stops between the two simply redoes that commit, and a
-restarted job resumes from the first folder not yet merged.
+merging folders in any order, or one folder twice, gives the same table.  A commit
+writes only the orders of its own folders and then records these folders in a progress
+log; a job that stops between the two simply redoes that commit, and a restarted job
+resumes from the first folder not yet merged.  Readers merge the commits; compacting writes
+the merged table as a commit of its own, from which later reads start.
 
 Layout under the table path::
 
-    state/version=<k>/    Parquet, one row per orderId
-    progress/version=<k>/ Parquet rows (year, month, day) merged in commit k
+    state/version=<k>/    Parquet, one row per orderId of commit k
+    progress/version=<k>/ Parquet rows (year, month, day) merged in commit k, or one row
+                          with ``compacted`` true
 """
 
 from __future__ import annotations
@@ -19,13 +21,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from orderlens.operators.order_state import MERGED_FIELDS
 from orderlens.sources.workspace import described
 
 FOLDER = ["year", "month", "day"]
+PROGRESS = "year int, month int, day int, compacted boolean"
 
 
 def _stamped(field: str) -> F.Column:
@@ -68,8 +70,7 @@ class CurrentOrdersTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._version: int | None = None
-        self._version_known = False
+        self._live: list[int] | None = None
 
     def _progress(self) -> DataFrame | None:
         try:
@@ -81,21 +82,28 @@ class CurrentOrdersTable:
         progress = self._progress()
         if progress is None:
             return set()
-        return {(r.year, r.month, r.day) for r in progress.select(*FOLDER).distinct().collect()}
+        merged = progress.where("NOT compacted").select(*FOLDER).distinct()
+        return {(r.year, r.month, r.day) for r in merged.collect()}
 
-    def latest_version(self) -> int | None:
-        """The last committed version (read from the progress log once, then tracked)."""
-        if not self._version_known:
+    def live_versions(self) -> list[int]:
+        """The commits that make up the table: the last compacted one and those after it
+        (read from the progress log once, then tracked)."""
+        if self._live is None:
             progress = self._progress()
-            self._version = None if progress is None else progress.agg(F.max("version")).first()[0]
-            self._version_known = True
-        return self._version
+            commits = [] if progress is None else progress.groupBy("version").agg(F.max("compacted").alias("whole")).collect()
+            start = max((r.version for r in commits if r.whole), default=0)
+            self._live = sorted(r.version for r in commits if r.version >= start)
+        return self._live
+
+    def latest_version(self) -> int | None:
+        return max(self.live_versions(), default=None)
 
     def state(self) -> DataFrame | None:
-        version = self.latest_version()
-        if version is None:
+        live = self.live_versions()
+        if not live:
             return None
-        return self.spark.read.parquet(f"{self.path}/state/version={version}")
+        rows = self.spark.read.parquet(*[f"{self.path}/state/version={v}" for v in live])
+        return rows if len(live) == 1 else merge_state(rows)
 
     def current(self) -> DataFrame:
         state = self.state()
@@ -103,32 +111,37 @@ class CurrentOrdersTable:
             raise ValueError(f"no folder has been merged into {self.path} yet")
         return current_view(state)
 
+    def _commit(self, rows: DataFrame, progress: list[tuple], what: str) -> int:
+        version = max(self.live_versions(), default=-1) + 1
+        with described(self.spark, f"orderlens current orders: commit {version} ({what})"):
+            rows.write.mode("overwrite").parquet(f"{self.path}/state/version={version}")
+            log = self.spark.createDataFrame(progress, PROGRESS).coalesce(1)
+            log.write.mode("overwrite").parquet(f"{self.path}/progress/version={version}")
+        return version
+
     def merge(self, orders: DataFrame, folders: list[tuple[int, int, int]]) -> int:
         """Merge the rows of ``orders`` from ``folders`` (``year``/``month``/``day``
         columns) in one commit; returns the new version."""
-        previous = self.latest_version()
-        version = 0 if previous is None else previous + 1
-        wanted = self.spark.createDataFrame(folders, "year int, month int, day int")
-        incoming = to_state_rows(orders.where(folder_predicate(folders)))
-        state = self.state()
-        rows = incoming if state is None else state.unionByName(incoming)
-        with described(self.spark, f"orderlens current orders: commit {version} ({len(folders)} folders)"):
-            merge_state(rows).write.mode("overwrite").parquet(f"{self.path}/state/version={version}")
-            wanted.withColumn("version", F.lit(version)).write.mode("overwrite").parquet(
-                f"{self.path}/progress/version={version}"
-            )
-        self._version, self._version_known = version, True
+        incoming = merge_state(to_state_rows(orders.where(folder_predicate(folders))))
+        version = self._commit(incoming, [(*f, False) for f in folders], f"{len(folders)} folders")
+        self._live = [*self.live_versions(), version]
         return version
 
+    def compact(self) -> None:
+        """Write the merged table as one commit, so that reads need no earlier one."""
+        if len(self.live_versions()) > 1:
+            self._live = [self._commit(self.state(), [(None, None, None, True)], "compacted")]
+
 
 def upsert_day_folders(
-    spark: SparkSession, table_path: str, orders: DataFrame, folders_per_commit: int = 1
+    spark: SparkSession, table_path: str, orders: DataFrame, folders_per_commit: int = 1, compact_after: int = 30
 ) -> DataFrame:
     """Merge every day folder of ``orders`` not yet in the table, in (year, month, day)
     order, ``folders_per_commit`` folders per commit; returns the current table.
 
-    The list of day folders (one row per calendar day) is brought to the driver to
-    drive the commits; the rows themselves never leave the executors.
+    The table is compacted whenever ``compact_after`` commits have gathered.  The list of day
+    folders (one row per calendar day) is brought to the driver to drive the commits; the rows
+    themselves never leave the executors.
     """
     table = CurrentOrdersTable(spark, table_path)
     done = table.merged_folders()
@@ -140,6 +153,8 @@ def upsert_day_folders(
     step = max(int(folders_per_commit), 1)
     for start in range(0, len(folders), step):
         table.merge(orders, folders[start:start + step])
+        if len(table.live_versions()) > compact_after:
+            table.compact()
     if table.latest_version() is None:
         return current_view(to_state_rows(orders.limit(0)))
     return table.current()

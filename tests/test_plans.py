@@ -1,5 +1,6 @@
 """Physical plans: top-k without a full sort, pruned scans, no Python in the core jobs."""
 
+from orderlens.operators.activity import order_total_outliers
 from orderlens.plans import table_jobs as J
 
 
@@ -37,3 +38,22 @@ def test_no_python_in_core_jobs(spark, sf001):
                 J.user_alert_profile, J.history_quality_report, J.reason_cooccurrence, J.ingest_order_lines]:
         plan = _plan(job(spark, sf001))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_orders_of_a_hot_buyer_are_split(spark, scratch):
+    # Made-up orders, most of them by buyer 1.
+    rows = spark.range(40_000).selectExpr(
+        "'CREATED' AS eventType", "id AS orderId", "IF(id % 10 > 0, 1, id % 997) AS userId", "CAST(id % 90 AS decimal(18,2)) AS total"
+    )
+    low = {"adaptive.coalescePartitions.enabled": "false", "autoBroadcastJoinThreshold": "-1", "adaptive.autoBroadcastJoinThreshold": "-1", "adaptive.advisoryPartitionSizeInBytes": "8k",
+           "adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k", "adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    rows.repartition(8).write.parquet(f"{scratch}/orders")
+    try:
+        for key, value in low.items():
+            spark.conf.set(f"spark.sql.{key}", value)
+        found = order_total_outliers(spark.read.parquet(f"{scratch}/orders"))
+        found.collect()
+        assert "skew=true" in _plan(found)
+    finally:
+        for key in low:
+            spark.conf.unset(f"spark.sql.{key}")
