@@ -63,8 +63,8 @@ def order_ids(settings: DataFrame, block_size: int = 50_000, tasks: int | None =
         *SETTING_COLUMNS,
         F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / block_size).cast("long"))).alias("block"),
     )
-    spark = settings.sparkSession
-    tasks = tasks or max(2 * spark.sparkContext.defaultParallelism, 1)
+    # The settings are a small control table; four blocks to a task.
+    tasks = tasks or (settings.agg(F.sum(F.ceil(F.col("n") / block_size))).first()[0] or 0) // 4 + 1
     # An explicit partition count keeps adaptive execution from folding the small block
     # table back into one task.
     spread = blocks.repartition(tasks, "setting_id", "block")

@@ -20,6 +20,9 @@ from orderlens.sources.history import read_stored_alerts, read_stored_orders
 from orderlens.sources.sinks import write_day_partitioned_lines
 from orderlens.sources.workspace import described
 
+#: What one task writes at most: many small files, or many lines in few files.
+FILES_PER_TASK, LINES_PER_TASK = 200, 250_000
+
 WRITE_COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("setting_id", T.LongType()),
@@ -47,9 +50,8 @@ def write_generated_history(spark: SparkSession, setting: DataFrame, base: str)
     effective = synthetic.effective_settings(setting).first().asDict()
     per_day = effective["n"] / effective["span"]
     salts = max(1, math.ceil(per_day / effective["chunk"]))
-    # About one task per file to write, within a few waves of the cluster's cores.
     files = math.ceil(effective["n"] / effective["chunk"])
-    tasks = min(max(files, 1), 4 * spark.sparkContext.defaultParallelism)
+    tasks = math.ceil(files / FILES_PER_TASK + effective["n"] / LINES_PER_TASK) or 1
     orders = synthetic.generate_orders(setting)
     order_lines = encode.encode_order_lines(synthetic.order_events(orders))
     alerts = synthetic.derive_alerts(orders, F.col("rate"), F.col("seed"))

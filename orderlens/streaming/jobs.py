@@ -9,8 +9,8 @@ with the same checkpoint after new files land continues from the saved state.
 Exact distinct counts are kept in state by de-duplicating keys in a branch of the
 stream and counting the surviving first occurrences, since streaming aggregation has
 no distinct aggregate.  No watermark drops rows in the keyed aggregations: every row is
-counted whatever its arrival order.  The join keeps only the state its one-day bound
-needs, behind watermarks whose delay is a parameter.
+counted whatever its arrival order, and the join finds every pair however late a row comes.
+State therefore grows with the keys, so these jobs keep it in RocksDB, on the executors' disks.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from orderlens.functions.timestamps import decode_time_parts
 from orderlens.operators.normalize import normalize_alerts, normalize_orders
 from orderlens.schemas import CREATED, FOLDER_FIELDS, ORDER_FIELDS
 from orderlens.sources.lines import parse_alert_lines, parse_order_lines
-from orderlens.streaming.sinks import KeyedUpdateLog, run_to_end
+from orderlens.streaming.sinks import KeyedUpdateLog, run_to_end, start_with_disk_state
 
 
 def read_stream(
@@ -39,14 +39,8 @@ def read_stream(
 
 def _start_keyed(result: DataFrame, keys: list[str], output: str, checkpoint: str, mode: str = "update"):
     log = KeyedUpdateLog(output, keys)
-    query = (
-        result.writeStream.outputMode(mode)
-        .foreachBatch(log.write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(query)
+    writer = result.writeStream.outputMode(mode).foreachBatch(log.write_batch)
+    run_to_end(start_with_disk_state(result.sparkSession, writer.option("checkpointLocation", checkpoint)))
     return log
 
 
@@ -186,16 +180,8 @@ def dedup_order_events_stream(orders: DataFrame, lateness: str | None = None) ->
 def run_dedup_order_events(
     spark: SparkSession, orders: DataFrame, output: str, checkpoint: str, lateness: str | None = None
 ) -> DataFrame:
-    query = (
-        dedup_order_events_stream(orders, lateness)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(query)
+    writer = dedup_order_events_stream(orders, lateness).writeStream.outputMode("append").format("parquet")
+    run_to_end(start_with_disk_state(spark, writer.option("path", output).option("checkpointLocation", checkpoint)))
     return spark.read.parquet(output)
 
 
@@ -205,7 +191,7 @@ def alert_order_join_stream(orders: DataFrame, alerts: DataFrame) -> DataFrame:
     """Alerts joined to their order's CREATED events detected within one day of creation.
 
     There is no watermark: a row finds its matches however late it arrives, so the join keeps all
-    rows as state.  Keep that state in RocksDB on a cluster.
+    rows as state.
     """
     created = (
         normalize_orders(orders)
@@ -230,16 +216,8 @@ def alert_order_join_stream(orders: DataFrame, alerts: DataFrame) -> DataFrame:
 def run_alert_order_join(
     spark: SparkSession, orders: DataFrame, alerts: DataFrame, output: str, checkpoint: str
 ) -> DataFrame:
-    query = (
-        alert_order_join_stream(orders, alerts)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(query)
+    writer = alert_order_join_stream(orders, alerts).writeStream.outputMode("append").format("parquet")
+    run_to_end(start_with_disk_state(spark, writer.option("path", output).option("checkpointLocation", checkpoint)))
     return spark.read.parquet(output)
 
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class KeyedUpdateLog:
     """A result table keyed by ``keys``, fed by a streaming aggregation in update mode.
@@ -15,16 +18,20 @@ class KeyedUpdateLog:
     folder, so a micro-batch replayed after a failure rewrites the same rows.  Readers
     take, per key, the row of the highest epoch.  ``compact`` writes the current result
     as a snapshot under ``<path>-snapshots/upto=<epoch>``; later reads start from the
-    newest snapshot and read only the epochs after it.
+    newest snapshot and read only the epochs after it.  This happens after every
+    ``compact_every`` micro-batches.
     """
 
-    def __init__(self, path: str, keys: list[str]):
+    def __init__(self, path: str, keys: list[str], compact_every: int = 50):
         self.path = path.rstrip("/")
         self.snapshots = f"{self.path}-snapshots"
         self.keys = list(keys)
+        self.compact_every = compact_every
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/epoch={int(epoch_id)}")
+        if (epoch_id + 1) % self.compact_every == 0:
+            self.compact(batch.sparkSession)
 
     def _read(self, spark: SparkSession, path: str) -> DataFrame | None:
         try:
@@ -57,6 +64,19 @@ class KeyedUpdateLog:
         self.current(spark).write.mode("overwrite").parquet(f"{self.snapshots}/upto={int(newest)}")
 
 
+def start_with_disk_state(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query over everything available, with its state in RocksDB instead of executor memory.
+
+    A query takes the setting over when it starts, so the session gets its own back.
+    """
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish and surface its failure, if any."""
     query.awaitTermination()
