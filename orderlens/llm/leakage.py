@@ -14,9 +14,8 @@ from orderlens.sources.workspace import materialize
 #: Template words in a window, and how many of them may not be placeholders at least.
 WINDOW, LEAST_WORDS = 6, 3
 
-#: Of a document every fourth window is looked up, of a question each; so a common run of nine
-#: words always has a window that is.
-STEP = 4
+#: Shorter questions are not looked for.
+LEAST_ASKED = 9
 
 #: Windows of the questions that are sent to every task; more are joined by a shuffle.
 MOST_SENT = 1_000_000
@@ -58,12 +57,12 @@ def _split(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(joined), "[^\\p{L}0-9\u0001-\u0003]+"), "")
 
 
-def windows(rows: DataFrame, key: str, step: int) -> DataFrame:
-    """``key``, ``place`` and ``window`` (a hash) of every ``step``-th template window."""
+def windows(rows: DataFrame, key: str) -> DataFrame:
+    """``key``, ``place`` and ``window`` (a hash) of every template window."""
     found = rows.select(key, once(F.transform(template(F.col("text")), lambda w: F.xxhash64(w))).alias("hashes"))
     last = F.size("hashes") - WINDOW
     hashed = lambda i: F.struct(i.alias("place"), F.xxhash64(*(F.get("hashes", i + k) for k in range(WINDOW))).alias("window"))
-    return found.where(last >= 0).select(key, F.inline(F.transform(F.sequence(F.lit(0), last, F.lit(step)), hashed)))
+    return found.where(last >= 0).select(key, F.inline(F.transform(F.sequence(F.lit(0), last), hashed)))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5, least_run: int = 12) -> DataFrame:
@@ -77,12 +76,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     worded = items.select("item_id", words(F.col("text")).alias("asked"), template(F.col("text")).alias("item_template"))
-    worded = materialize(worded.where(F.size("asked") >= WINDOW + STEP - 1))
+    worded = materialize(worded.where(F.size("asked") >= LEAST_ASKED))
     literal = F.size(F.filter(F.slice("item_template", F.col("place") + 1, WINDOW), lambda w: w >= WORD))
-    asked = windows(items, "item_id", 1).join(worded, "item_id").where(literal >= LEAST_WORDS)
+    asked = windows(items, "item_id").join(worded, "item_id").where(literal >= LEAST_WORDS)
     asked = materialize(asked.select("item_id", F.col("place").alias("item_place"), "window"))
     few = asked.count() <= MOST_SENT
-    found = windows(docs, "doc_id", STEP).join(F.broadcast(asked) if few else asked, "window")
+    found = windows(docs, "doc_id").join(F.broadcast(asked) if few else asked, "window")
     hits = materialize(found.select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
 
     # Documents without a hit are not looked at again.

@@ -130,6 +130,20 @@ def test_leaks_with_other_values_must_repeat_them(spark):
     assert sorted((r.doc_id, r.item_id, r.verbatim) for r in found) == [(1, 10, True), (2, 10, False)]
 
 
+def leaks(spark, docs: list[str], question: str) -> list[tuple[int, int, bool]]:
+    """``doc_id``, ``n_words`` and ``verbatim`` of the documents, numbered from 0, that contain the question."""
+    rows = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    found = leakage.benchmark_leaks(rows, spark.createDataFrame([(1, question)], "item_id long, text string"))
+    return sorted((r.doc_id, r.n_words, r.verbatim) for r in found.collect())
+
+
+def test_a_changed_word_hides_no_leak_wherever_it_stands(spark):
+    asked = "which old river runs past seven grey stone towers before it meets a wide green lake".split()
+    copy = " ".join([*asked[:8], "brown", *asked[9:]])
+    docs = [" ".join(["so"] * k + [copy]) for k in range(8)]
+    assert leaks(spark, docs, " ".join(asked)) == [(k, 15, True) for k in range(8)]
+
+
 def test_classifiers_on_held_out_rows(spark, data_dir):
     from orderlens.llm import queries
 
