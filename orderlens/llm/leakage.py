@@ -2,8 +2,9 @@
 
 Texts are reduced to templates: words in lower case, with numbers, names and units as typed
 placeholders.  Windows of the templates are hashed and joined.  Where a window agrees, question and
-document are laid side by side, and what stands in the placeholders has to be consistent:
-a value that the question repeats must be repeated in the document as well.
+document are laid side by side, also moved by a few words, and the runs in which they agree are
+joined.  What stands in the placeholders of a run has to be consistent: a value that the
+question repeats there must be repeated in the document as well.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,9 @@ WINDOW, LEAST_WORDS = 6, 3
 #: Shorter questions are not looked for.
 LEAST_ASKED = 9
 
+#: Words that may be put in or left out between two runs of one copy.
+NEAR = 3
+
 #: Windows of the questions that are sent to every task; more are joined by a shuffle.
 MOST_SENT = 1_000_000
 
@@ -65,11 +69,54 @@ def windows(rows: DataFrame, key: str) -> DataFrame:
     return found.where(last >= 0).select(key, F.inline(F.transform(F.sequence(F.lit(0), last), hashed)))
 
 
+def looked_up(found: DataFrame, asked: DataFrame) -> DataFrame:
+    """``doc_id`` and ``hits``: the questions that share a window, and by how much their words are shifted there."""
+    few = asked.count() <= MOST_SENT
+    hit = F.struct("item_id", (F.col("place") - F.col("item_place")).alias("shift"), "n_asked")
+    shared = found.join(F.broadcast(asked) if few else asked, "window").select("doc_id", hit.alias("hit"))
+    return materialize(shared.groupBy("doc_id").agg(F.collect_set("hit").alias("hits")))
+
+
+def beside(docs: DataFrame, found: DataFrame, split: Column) -> DataFrame:
+    """For every hit the words of the document that stand beside the question, and ``begin``, the place of the first.
+
+    ``split`` is a struct of arrays of words.  Documents without a hit are not looked at again.
+    """
+    said = docs.join(found, "doc_id").select("doc_id", "hits", once(split).alias("said"))
+    said = said.select("doc_id", "said", F.inline("hits")).withColumn("begin", F.greatest(F.lit(0), F.col("shift") - NEAR))
+    parts = [F.slice(F.col("said")[name], F.col("begin") + 1, F.col("n_asked") + 2 * NEAR).alias(f"said_{name}") for name in ("words", "template")]
+    return said.select("doc_id", "item_id", "shift", "n_asked", "begin", *parts)
+
+
+def agreeing_runs(both: DataFrame) -> DataFrame:
+    """The places of each question in runs of template words that the document has too, ``moved`` words from the hit.
+
+    Values at the end of a run may agree by chance with what follows a partial copy, so they do not
+    count unless the question ends there.  Runs with inconsistent values or few other words are left out.
+    """
+    key = ["doc_id", "item_id", "shift", "n_asked"]
+    across = F.col("shift") + F.col("moved") - F.col("begin")
+    same = F.filter(F.sequence(F.lit(0), F.col("n_asked") - 1), lambda k: F.get("item_template", k) == F.get("said_template", k + across))
+    laid = both.select(*key, "asked", "item_template", "said_words", across.alias("across"), once(same).alias("same"))
+    edge = lambda step: F.filter("same", lambda k, i: F.coalesce(F.get("same", i + step) != k + step, F.lit(True)))
+    runs = laid.select(*key, "asked", "item_template", "said_words", "across", F.inline(F.arrays_zip(edge(-1).alias("first"), edge(1).alias("last"))))
+    plain = F.filter(F.sequence("first", "last"), lambda k: F.get("item_template", k) >= WORD)
+    runs = runs.select("*", once(plain).alias("plain")).where(F.size("plain") >= LEAST_WORDS)
+    first = F.when(F.col("first") == 0, 0).otherwise(F.get("plain", F.lit(0)))
+    last = F.when(F.col("last") == F.col("n_asked") - 1, F.col("last")).otherwise(F.element_at("plain", -1))
+    runs = runs.select("*", once(F.sequence(first, last)).alias("places"))
+    slots = F.filter("places", lambda k: F.get("item_template", k) < WORD)
+    pairs = F.array_distinct(F.transform(slots, lambda k: F.struct(F.get("asked", k).alias("asked"), F.get("said_words", k + F.col("across")).alias("said"))))
+    runs = runs.select(*key, "places", once(pairs).alias("pairs"))
+    consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["asked"])))
+    return runs.where(consistent).select(*key, "places", F.forall("pairs", lambda p: p["asked"] == p["said"]).alias("verbatim"))
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5, least_run: int = 12) -> DataFrame:
     """Documents (``doc_id``, ``text``) that contain questions of ``benchmark`` (``item_id``, ``text``).
 
-    One row for each such pair: ``doc_id``, ``item_id``, ``n_words`` (template words that agree where both are laid
-    side by side) and ``verbatim`` (whether the placeholders agree too).  Of a question at least ``least_share``
+    One row for each such pair: ``doc_id``, ``item_id``, ``n_words`` (template words of the question that the document
+    has in runs) and ``verbatim`` (whether the placeholders agree too).  Of a question at least ``least_share``
     or ``least_run`` words must agree.  Questions of fewer than nine words are not looked for, since such runs
     turn up by chance.  Rows without text or id have no leaks; equal questions are reported each.
     """
@@ -79,23 +126,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     worded = materialize(worded.where(F.size("asked") >= LEAST_ASKED))
     literal = F.size(F.filter(F.slice("item_template", F.col("place") + 1, WINDOW), lambda w: w >= WORD))
     asked = windows(items, "item_id").join(worded, "item_id").where(literal >= LEAST_WORDS)
-    asked = materialize(asked.select("item_id", F.col("place").alias("item_place"), "window"))
-    few = asked.count() <= MOST_SENT
-    found = windows(docs, "doc_id").join(F.broadcast(asked) if few else asked, "window")
-    hits = materialize(found.select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
-
-    # Documents without a hit are not looked at again.
-    both = docs.join(hits, "doc_id").join(worded, "item_id")
-    both = both.select("*", once(F.struct(words(F.col("text")).alias("words"), template(F.col("text")).alias("template"))).alias("said"))
-    both = both.select("doc_id", "item_id", "shift", "asked", "item_template", F.col("said.words").alias("said"), F.col("said.template").alias("said_template"))
-    first = F.greatest(F.lit(0), -F.col("shift"))
-    last = F.least(F.size("asked"), F.size("said") - F.col("shift")) - 1
-    same = F.filter(F.sequence(first, last), lambda k: F.get("item_template", k) == F.get("said_template", k + F.col("shift")))
-    slots = F.filter(F.col("same"), lambda k: F.get("item_template", k) < WORD)
-    pairs = F.array_distinct(F.transform(slots, lambda k: F.struct(F.get("asked", k).alias("asked"), F.get("said", k + F.col("shift")).alias("said"))))
-    laid = both.select("*", once(same).alias("same"))
-    laid = laid.select("*", once(pairs).alias("pairs"))
-    consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["asked"])))
-    enough = F.size("same") >= F.least(F.lit(least_run), F.ceil(F.size("asked") * least_share))
-    leaks = laid.where(consistent & enough).select("doc_id", "item_id", F.size("same").alias("n_words"), F.forall("pairs", lambda p: p["asked"] == p["said"]).alias("verbatim"))
+    asked = materialize(asked.select("item_id", F.col("place").alias("item_place"), F.size("asked").alias("n_asked"), "window"))
+    found = looked_up(windows(docs, "doc_id"), asked)
+
+    both = beside(docs, found, F.struct(words(F.col("text")).alias("words"), template(F.col("text")).alias("template"))).join(worded, "item_id")
+    runs = agreeing_runs(both.select("*", F.explode(F.sequence(F.lit(-NEAR), F.lit(NEAR))).alias("moved")))
+    copies = runs.groupBy("doc_id", "item_id", "shift", "n_asked").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_words"), F.min("verbatim").alias("verbatim")
+    )
+    leaks = copies.where(F.col("n_words") >= F.least(F.lit(least_run), F.ceil(F.col("n_asked") * least_share)))
     return leaks.groupBy("doc_id", "item_id").agg(F.max("n_words").alias("n_words"), F.max("verbatim").alias("verbatim"))

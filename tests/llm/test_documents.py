@@ -144,6 +144,17 @@ def test_a_changed_word_hides_no_leak_wherever_it_stands(spark):
     assert leaks(spark, docs, " ".join(asked)) == [(k, 15, True) for k in range(8)]
 
 
+def test_leaks_with_words_put_in_or_other_values_after_them(spark):
+    asked = "when the baker John Smith sells nine small loaves at noon then his friend John Smith carries them home again".split()
+    docs = [
+        " ".join([*asked[:11], "quickly", *asked[11:]]),
+        " ".join([*asked[:14], "Big", *asked[14:]]),
+        " ".join([*asked[:14], "Otto Paul sleeps until 7"]),
+        " ".join([*asked[:14], "Otto Paul", *asked[16:]]),
+    ]
+    assert leaks(spark, docs, " ".join(asked)) == [(0, 20, True), (1, 18, True), (2, 14, True)]
+
+
 def test_classifiers_on_held_out_rows(spark, data_dir):
     from orderlens.llm import queries
 
