@@ -117,7 +117,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
 
     One row for each such pair: ``doc_id``, ``item_id``, ``n_words`` (template words of the question that the document
     has in runs) and ``verbatim`` (whether the placeholders agree too).  Of a question at least ``least_share``
-    or ``least_run`` words must agree.  Questions of fewer than nine words are not looked for, since such runs
+    or ``least_run`` words must agree, and never fewer than nine (eight of nine), which a common phrase such as
+    "what is the value of the" does not reach.  Questions of fewer than nine words are not looked for, since such runs
     turn up by chance.  Rows without text or id have no leaks; equal questions are reported each.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
@@ -134,5 +135,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     copies = runs.groupBy("doc_id", "item_id", "shift", "n_asked").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_words"), F.min("verbatim").alias("verbatim")
     )
-    leaks = copies.where(F.col("n_words") >= F.least(F.lit(least_run), F.ceil(F.col("n_asked") * least_share)))
+    beyond_phrases = F.least(F.lit(LEAST_ASKED), F.col("n_asked") - 1)
+    enough = F.greatest(beyond_phrases, F.least(F.lit(least_run), F.ceil(F.col("n_asked") * least_share)))
+    leaks = copies.where(F.col("n_words") >= enough)
     return leaks.groupBy("doc_id", "item_id").agg(F.max("n_words").alias("n_words"), F.max("verbatim").alias("verbatim"))

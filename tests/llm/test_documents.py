@@ -155,6 +155,12 @@ def test_leaks_with_words_put_in_or_other_values_after_them(spark):
     assert leaks(spark, docs, " ".join(asked)) == [(0, 20, True), (1, 18, True), (2, 14, True)]
 
 
+def test_a_common_phrase_is_no_leak(spark):
+    asked = "What is the value of the expression 3 plus 4?"
+    docs = ["Nobody knows what is the value of the old house.", "So what is the value of the expression 8 plus 5?"]
+    assert leaks(spark, docs, asked) == [(1, 10, False)]
+
+
 def test_classifiers_on_held_out_rows(spark, data_dir):
     from orderlens.llm import queries
 
