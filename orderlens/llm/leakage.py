@@ -15,7 +15,7 @@ from orderlens.sources.workspace import materialize
 #: Template words in a window, and how many of them may not be placeholders at least.
 WINDOW, LEAST_WORDS = 6, 3
 
-#: Shorter questions are not looked for.
+#: Shorter questions are looked for word by word, without other values.
 LEAST_ASKED = 9
 
 #: Words that may be put in or left out between two runs of one copy.
@@ -61,6 +61,31 @@ def _split(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(joined), "[^\\p{L}0-9\u0001-\u0003]+"), "")
 
 
+def phrases(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """``key``, ``place`` and ``window`` (a hash) of every run of ``size`` words as they are."""
+    found = rows.select(key, once(_split(F.col("text"))).alias("words")).where(F.size("words") >= size)
+    hashed = lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice("words", i + 1, size)).alias("window"))
+    return found.select(key, F.inline(F.transform(F.sequence(F.lit(0), F.size("words") - size), hashed)))
+
+
+def exact_leaks(docs: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Documents that have all words of a question one after the other, found by its first words; None without questions."""
+    asked = items.select("item_id", once(_split(F.col("text"))).alias("asked")).where(F.size("asked") > 0)
+    asked = asked.withColumn("size", F.least(F.size("asked"), F.lit(WINDOW)))
+    first = F.xxhash64(F.slice("asked", F.lit(1), F.col("size"))).alias("window")
+    asked = materialize(asked.select("item_id", "asked", "size", F.lit(0).alias("item_place"), F.size("asked").alias("n_asked"), first))
+    leaks = None
+    for size in sorted(r["size"] for r in asked.select("size").distinct().collect()):
+        some = asked.where(F.col("size") == size)
+        found = looked_up(phrases(docs, "doc_id", size), some.select("item_id", "item_place", "n_asked", "window"))
+        said = docs.join(found, "doc_id").select("doc_id", "hits", once(_split(F.col("text"))).alias("said")).select("doc_id", "said", F.inline("hits"))
+        said = said.select("doc_id", "item_id", "n_asked", F.slice("said", F.col("shift") + 1, F.col("n_asked")).alias("said"))
+        same = said.join(some.select("item_id", "asked"), "item_id").where(F.col("said") == F.col("asked"))
+        same = same.select("doc_id", "item_id", F.col("n_asked").alias("n_words"), F.lit(True).alias("verbatim"))
+        leaks = same if leaks is None else leaks.union(same)
+    return leaks
+
+
 def windows(rows: DataFrame, key: str) -> DataFrame:
     """``key``, ``place`` and ``window`` (a hash) of every template window."""
     found = rows.select(key, once(F.transform(template(F.col("text")), lambda w: F.xxhash64(w))).alias("hashes"))
@@ -118,8 +143,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     One row for each such pair: ``doc_id``, ``item_id``, ``n_words`` (template words of the question that the document
     has in runs) and ``verbatim`` (whether the placeholders agree too).  Of a question at least ``least_share``
     or ``least_run`` words must agree, and never fewer than nine (eight of nine), which a common phrase such as
-    "what is the value of the" does not reach.  Questions of fewer than nine words are not looked for, since such runs
-    turn up by chance.  Rows without text or id have no leaks; equal questions are reported each.
+    "what is the value of the" does not reach.  Questions of fewer than nine words, and those made mostly of
+    placeholders, are found only where all their words stand as they are, since their templates turn up by chance.  Rows without text or id have no leaks; equal questions are reported each.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
@@ -129,6 +154,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     asked = windows(items, "item_id").join(worded, "item_id").where(literal >= LEAST_WORDS)
     asked = materialize(asked.select("item_id", F.col("place").alias("item_place"), F.size("asked").alias("n_asked"), "window"))
     found = looked_up(windows(docs, "doc_id"), asked)
+    exact = exact_leaks(docs, items.join(asked.select("item_id").distinct(), "item_id", "left_anti"))
 
     both = beside(docs, found, F.struct(words(F.col("text")).alias("words"), template(F.col("text")).alias("template"))).join(worded, "item_id")
     runs = agreeing_runs(both.select("*", F.explode(F.sequence(F.lit(-NEAR), F.lit(NEAR))).alias("moved")))
@@ -137,5 +163,6 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     )
     beyond_phrases = F.least(F.lit(LEAST_ASKED), F.col("n_asked") - 1)
     enough = F.greatest(beyond_phrases, F.least(F.lit(least_run), F.ceil(F.col("n_asked") * least_share)))
-    leaks = copies.where(F.col("n_words") >= enough)
+    leaks = copies.where(F.col("n_words") >= enough).select("doc_id", "item_id", "n_words", "verbatim")
+    leaks = leaks if exact is None else leaks.union(exact)
     return leaks.groupBy("doc_id", "item_id").agg(F.max("n_words").alias("n_words"), F.max("verbatim").alias("verbatim"))

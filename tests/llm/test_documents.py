@@ -161,6 +161,13 @@ def test_a_common_phrase_is_no_leak(spark):
     assert leaks(spark, docs, asked) == [(1, 10, False)]
 
 
+def test_short_questions_and_lists_of_numbers_are_found_as_they_are(spark):
+    docs = ["Quiz: What is the capital of France? Paris.", "What is the capital of Spain?", "So 1 2 3 5 8 13 21 34 55 89 next", "1 2 3 5 8 13 21 34 55 90"]
+    assert leaks(spark, docs, "What is the capital of France?") == [(0, 6, True)]
+    assert leaks(spark, docs, "1, 2, 3, 5, 8, 13, 21, 34, 55, 89") == [(2, 10, True)]
+    assert leaks(spark, docs, "Capital of France?") == [(0, 3, True)]
+
+
 def test_classifiers_on_held_out_rows(spark, data_dir):
     from orderlens.llm import queries
 
