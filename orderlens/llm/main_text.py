@@ -9,6 +9,7 @@ however short they are.
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +25,14 @@ WINDOW, SURGE = 3, 80
 #: Elements whose text is not part of any article.
 BESIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "figcaption", "template", "iframe", "object", "svg", "head"}
 
-#: Words in class, id or role that mark menus, notices, adverts and comments.
-BESIDE_NAME = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|nav\w*|menu\w*|breadcrumbs?|sidebar|footer|header|masthead|comments?|replies|disqus|share|social|related|widget)(?:$|[\s_-])", re.I)
+#: Names in class, id or role that mark menus, notices, adverts and comments.  A name counts as a whole, so
+#: "related-posts" does and "has-sidebar" or "related-work" do not.
+COMMENTS = r"comments?|replies|disqus"
+APART = rf"ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|nav\w*|menu\w*|breadcrumbs?|sidebar|footer|header|masthead|share|social|related|widget|{COMMENTS}"
+AROUND = r"site|page|post|top|bottom|left|right|main|primary|secondary|global|mobile|box|bar|lists?|links?|items?|buttons?|icons?|section|area|block|wrap|wrapper|container|inner|slot|unit|posts|articles?|stories|form|thread|text|\d+"
+BESIDE_NAME = re.compile(rf"(?<!\S)(?:(?:{AROUND})[_-]+)*(?:{APART})(?:[_-]+(?:{APART}|{AROUND}))*(?!\S)", re.I)
+COMMENTS_NAME = re.compile(rf"(?<![^\s_-])(?:{COMMENTS})(?![^\s_-])", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ARTICLE = {"article", "main"}
 
 #: Elements that stay within a line.
@@ -38,21 +45,25 @@ MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?>[^>\"']+|\"[^\"]*\"|'[^']*')*)>",
     re.S | re.I,
 )
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 def text_lines(page: str) -> list[tuple[str, bool]]:
-    """The lines of a page that are no menus or the like, and whether its article has them."""
-    lines: list[tuple[str, bool]] = []
+    """The lines of a page that are no menus or the like, and whether its article has them.
+
+    An element that is only named like a menu, or a form, stays if it holds most of the page's text.
+    """
+    lines: list[tuple[str, bool, tuple[int, ...]]] = []
     held: list[str] = []
-    open_: list[tuple[str, bool, bool]] = []  # element, beside the article, in the article
+    open_: list[tuple[str, bool, bool, tuple[int, ...]]] = []  # element, beside the article, in the article, perhaps beside it
     beside = article = False
+    perhaps: tuple[int, ...] = ()
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
         if text:
-            lines.append((text, article))
+            lines.append((text, article, perhaps))
 
     at = 0
     for tag in MARKUP.finditer(page):
@@ -71,23 +82,34 @@ def text_lines(page: str) -> list[tuple[str, bool]]:
         if tag[2]:
             for k in range(len(open_) - 1, -1, -1):
                 if open_[k][0] == name:
-                    _, beside, article = open_[k]
+                    _, beside, article, perhaps = open_[k]
                     del open_[k:]
                     break
         elif name not in EMPTY:
             if name == "body":  # ends a head that was left open
                 open_.clear()
-                beside = article = False
-            open_.append((name, beside, article))
-            marks = " ".join(" ".join(filter(None, x)) for x in NAMES.findall(tag[4])) if tag[4] else ""
+                beside, article, perhaps = False, False, ()
+            open_.append((name, beside, article, perhaps))
+            marks = " ".join(" ".join(x[1:]) for x in NAMES.findall(tag[4]) if x[0].lower() != "id" or name not in HEADINGS) if tag[4] else ""
             article = article or name in ARTICLE
-            beside = beside or (name in BESIDE and not (article and name == "header")) or bool(marks and name not in ("html", "body") and BESIDE_NAME.search(marks))
+            named = marks and name not in ("html", "body") and BESIDE_NAME.search(marks)
+            if name == "form" or (named and name not in INLINE and not COMMENTS_NAME.search(named[0])):
+                perhaps += (at,)
+            else:
+                beside = beside or bool(named)
+            beside = beside or (name in BESIDE and name != "form" and not (article and name == "header"))
         elif name == "br":
             held.append(" ")
     if not beside:
         held.append(page[at:])
     end_line()
-    return lines
+
+    inside: Counter[int] = Counter()
+    for text, _, elements in lines:
+        if len(text) >= SURGE:
+            inside.update(dict.fromkeys(elements, len(text)))
+    least = max(3 * SURGE, sum(len(text) for text, _, _ in lines) / 2)
+    return [(text, marked) for text, marked, elements in lines if all(inside[k] > least for k in elements)]
 
 
 def main_text(page: str) -> str:

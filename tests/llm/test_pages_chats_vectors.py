@@ -19,6 +19,14 @@ def test_article_text_without_what_surrounds_it():
     assert main_text.main_text("") == main_text.main_text("<p>x") == ""
 
 
+def test_names_that_only_mention_menus_hide_no_text():
+    long = "some long text here " * 20
+    for name in ("content-sidebar-wrap", "layout has-sidebar", "sidebar-container"):
+        page = f'<div class="{name}"><article><h2 id="related">Related</h2><p>{long}</p></article><div class="sidebar">{long[:99]}</div></div>'
+        assert main_text.main_text(page) == f"Related\n{long.strip()}"
+    assert main_text.main_text(f'<form id="page"><main><p>{long}</p></main></form><div class="related-posts">{long[:99]}</div>') == long.strip()
+
+
 def test_pages_without_html(spark):
     rows = spark.createDataFrame([(1, "u", None), (2, None, "<article>é</article>")], "page_id long, url string, html string")
     assert [tuple(r) for r in main_text.extract_main_text(rows).orderBy("page_id").collect()] == [(1, "u", "", 0), (2, None, "é", 1)]
