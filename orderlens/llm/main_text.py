@@ -3,8 +3,8 @@
 Markup is stripped so that each block element gives one line, and what stands in menus, forms,
 adverts and other such elements counts as no text.  Over a window of lines, the sum of
 text lengths surges where the article begins and dives where it ends; the text between these
-points is the article.  Lines that a page itself marks as its article count fully
-however short they are.
+points is the article, with short headings and paragraphs next to it.  What a page itself marks as its
+article is a hint: such lines count however short they are, unless most text stands elsewhere.
 """
 
 import html
@@ -22,6 +22,9 @@ from orderlens.llm.words import as_text, text_runs
 #: Lines in a window, and the text that a window holds inside an article.
 WINDOW, SURGE = 3, 80
 
+#: Text inside the elements that mark an article, or outside them, is left out if the other has more than so many times as much.
+LEAST_PART = 4
+
 #: Elements whose text is not part of any article.
 BESIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "figcaption", "template", "iframe", "object", "svg", "head"}
 
@@ -33,6 +36,9 @@ AROUND = r"site|page|post|top|bottom|left|right|main|primary|secondary|global|mo
 BESIDE_NAME = re.compile(rf"(?<!\S)(?:(?:{AROUND})[_-]+)*(?:{APART})(?:[_-]+(?:{APART}|{AROUND}))*(?!\S)", re.I)
 COMMENTS_NAME = re.compile(rf"(?<![^\s_-])(?:{COMMENTS})(?![^\s_-])", re.I)
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+
+#: Elements that continue an article next to them, however short they are.
+PROSE = HEADINGS | {"p", "blockquote", "pre"}
 ARTICLE = {"article", "main"}
 
 #: Elements that stay within a line.
@@ -48,22 +54,23 @@ MARKUP = re.compile(
 NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
-def text_lines(page: str) -> list[tuple[str, bool]]:
-    """The lines of a page that are no menus or the like, and whether its article has them.
+def text_lines(page: str) -> list[tuple[str, bool, str]]:
+    """The lines of a page that are no menus or the like, whether its article has them, and their elements.
 
     An element that is only named like a menu, or a form, stays if it holds most of the page's text.
     """
-    lines: list[tuple[str, bool, tuple[int, ...]]] = []
+    lines: list[tuple[str, bool, str, tuple[int, ...]]] = []
     held: list[str] = []
-    open_: list[tuple[str, bool, bool, tuple[int, ...]]] = []  # element, beside the article, in the article, perhaps beside it
+    open_: list[tuple[str, bool, bool, str, tuple[int, ...]]] = []  # element, then for what is around it: beside the article, in it, block, perhaps beside it
     beside = article = False
+    block = ""
     perhaps: tuple[int, ...] = ()
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
         if text:
-            lines.append((text, article, perhaps))
+            lines.append((text, article, block, perhaps))
 
     at = 0
     for tag in MARKUP.finditer(page):
@@ -82,14 +89,15 @@ def text_lines(page: str) -> list[tuple[str, bool]]:
         if tag[2]:
             for k in range(len(open_) - 1, -1, -1):
                 if open_[k][0] == name:
-                    _, beside, article, perhaps = open_[k]
+                    _, beside, article, block, perhaps = open_[k]
                     del open_[k:]
                     break
         elif name not in EMPTY:
             if name == "body":  # ends a head that was left open
                 open_.clear()
-                beside, article, perhaps = False, False, ()
-            open_.append((name, beside, article, perhaps))
+                beside, article, block, perhaps = False, False, "", ()
+            open_.append((name, beside, article, block, perhaps))
+            block = block if name in INLINE else name
             marks = " ".join(" ".join(x[1:]) for x in NAMES.findall(tag[4]) if x[0].lower() != "id" or name not in HEADINGS) if tag[4] else ""
             article = article or name in ARTICLE
             named = marks and name not in ("html", "body") and BESIDE_NAME.search(marks)
@@ -105,11 +113,11 @@ def text_lines(page: str) -> list[tuple[str, bool]]:
     end_line()
 
     inside: Counter[int] = Counter()
-    for text, _, elements in lines:
+    for text, _, _, elements in lines:
         if len(text) >= SURGE:
             inside.update(dict.fromkeys(elements, len(text)))
-    least = max(3 * SURGE, sum(len(text) for text, _, _ in lines) / 2)
-    return [(text, marked) for text, marked, elements in lines if all(inside[k] > least for k in elements)]
+    least = max(3 * SURGE, sum(len(text) for text, *_ in lines) / 2)
+    return [(text, marked, block) for text, marked, block, elements in lines if all(inside[k] > least for k in elements)]
 
 
 def main_text(page: str) -> str:
@@ -117,15 +125,25 @@ def main_text(page: str) -> str:
     lines = text_lines(page)
     if not lines:
         return ""
-    lengths = np.array([max(SURGE, len(text)) if marked else len(text) for text, marked in lines])
-    if any(marked for _, marked in lines):
-        lengths[[not marked for _, marked in lines]] = 0
+    lengths = np.array([len(text) for text, _, _ in lines])
+    marked = np.array([x for _, x, _ in lines])
     sums = np.convolve(lengths, np.ones(WINDOW, dtype=int))[WINDOW - 1 :]  # of a line and those after it
-    dense = np.flatnonzero((sums >= SURGE) & (lengths >= SURGE / 2))
-    if not len(dense):
+    dense = (sums >= SURGE) & (lengths >= SURGE / 2)
+    inside, outside = lengths[marked].sum(), lengths[dense & ~marked].sum()
+    usable = np.where(marked, inside * LEAST_PART >= outside, outside * LEAST_PART >= inside)
+    core = np.flatnonzero((dense | marked) & usable)
+    if not len(core):
         return ""
-    surge, dive = int(dense[0]), int(dense[-1]) + 1
-    return "\n".join(text for (text, _), n in zip(lines[surge:dive], lengths[surge:dive]) if n)
+    surge, dive = int(core[0]), int(core[-1]) + 1
+    belongs = [ok and (n >= SURGE / 2 or block in PROSE) for ok, n, (_, _, block) in zip(usable, lengths, lines)]
+    while surge and belongs[surge - 1]:
+        surge -= 1
+    end = dive
+    while end < len(lines) and belongs[end]:
+        end += 1
+        if lines[end - 1][2] not in HEADINGS:  # a heading without text after it is not the article's
+            dive = end
+    return "\n".join(text for text, _, _ in lines[surge:dive])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -27,6 +27,15 @@ def test_names_that_only_mention_menus_hide_no_text():
     assert main_text.main_text(f'<form id="page"><main><p>{long}</p></main></form><div class="related-posts">{long[:99]}</div>') == long.strip()
 
 
+def test_text_outside_the_marked_article_and_short_ends():
+    long = "some long text here " * 20
+    body = f"<h1>Title</h1><p>{long}</p><p>A short last paragraph of some sixty letters ends it all.</p>"
+    text = f"Title\n{long.strip()}\nA short last paragraph of some sixty letters ends it all."
+    assert main_text.main_text(f"<div>Home</div><div>{body}</div><div>(c) 2020</div>") == text
+    assert main_text.main_text(f"<div>{body}</div><div>More</div><article><h3>Read on</h3><p>A teaser.</p></article>") == text
+    assert main_text.main_text(f"<div>{long[:79]}</div><article>{body}</article><div>{long[:79]}</div>") == text
+
+
 def test_pages_without_html(spark):
     rows = spark.createDataFrame([(1, "u", None), (2, None, "<article>é</article>")], "page_id long, url string, html string")
     assert [tuple(r) for r in main_text.extract_main_text(rows).orderBy("page_id").collect()] == [(1, "u", "", 0), (2, None, "é", 1)]
