@@ -27,9 +27,12 @@ FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 #: Longer posting lists are not merged; all their documents go to one candidate group.
 LONGEST_MERGED = 4_000
 
-#: Characters of text that one task confirms together.
+#: Characters of text in a block.  One task confirms a block, or two of a group that has more.
 TOGETHER_CHARS = 24_000_000
 
+#: Ranges of hashes by which the rarity of shingles is counted.
+RANGES = 1 << 18
+
 
 def shingle_sets(texts: pa.Array, first: int, last: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashed shingles of ``size`` words of some documents, and where each document's begin.
@@ -178,12 +181,52 @@ def link_sets(codes: np.ndarray, bounds: np.ndarray, labels: np.ndarray, percent
     return labels
 
 
+def finer_groups(docs: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
+    """``groups`` (``node``, ``component``) split so that all similar documents still are together.
+
+    Similar sets share one of their rarest shingles, as long as all sets order them alike.  So documents are only linked
+    by those, and pages that have a common frame but other text fall apart.  Rarity is counted by ranges of the hash.
+    """
+    texts = docs.join(groups, F.col("doc_id") == F.col("node")).select("doc_id", "text")
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(RANGES, dtype=np.int64)
+        for batch in batches:
+            column = as_text(batch.column("text"))
+            for first, last in text_runs(column):
+                codes, _ = shingle_sets(column, first, last, size)
+                total += np.bincount((codes % np.uint64(RANGES)).astype(np.int64), minlength=RANGES)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["range", "n"])
+
+    counts = texts.mapInArrow(counted, "range long, n long").groupBy("range").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(RANGES, dtype=np.int64)
+    frequency[counts["range"].to_numpy()] = counts["n"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(frequency)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = as_text(batch.column("text"))
+            for first, last in text_runs(column):
+                codes, bounds = shingle_sets(column, first, last, size)
+                counts, row = np.diff(bounds), row_of(bounds)
+                order = np.lexsort((codes, shared.value[(codes % np.uint64(RANGES)).astype(np.int64)], row))
+                needed = counts - -(-percent * counts // 100) + 1
+                chosen = np.arange(len(codes)) - np.repeat(bounds[:-1], counts) < np.repeat(needed, counts)
+                ids = batch.column("doc_id").to_numpy()[first:last][row[chosen]]
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(codes[order][chosen].view(np.int64))], names=["doc_id", "code"])
+
+    posts = materialize(texts.mapInArrow(rarest, "doc_id long, code long"))
+    leaders = posts.groupBy("code").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
+    return components(posts.join(leaders, "code").select(F.col("doc_id").alias("a"), "b"))
+
+
 def confirmed_links(docs: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` of documents with similar sets that connect all such documents of a group.
 
     ``groups`` has ``node`` and ``component``.  The texts of a group go to one task.  A group with more text
-    than fits is dealt over blocks, each with some documents that all blocks have; what these leave
-    apart is then compared across blocks, each apart document with every block.
+    than fits is first split by rare shingles.  What is still too large is dealt over blocks that have one document in
+    common; what these leave apart is dealt over blocks again, and each of them is compared with each of the first.
     """
 
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,27 +247,37 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, size: int, percent: int)
         dealt = rows.select("block", "doc_id", "label", "text").repartition("block").sortWithinPartitions("block")
         return materialize(dealt.mapInArrow(confirmed, "a long, b long"))
 
+    def sized(groups: DataFrame) -> DataFrame:
+        chars = docs.select("doc_id", F.length("text").alias("chars")).join(groups, F.col("doc_id") == F.col("node"))
+        chars = chars.groupBy("component").agg(F.sum("chars").alias("chars"), F.min("doc_id").alias("first"))
+        return materialize(chars.where(F.col("chars") > TOGETHER_CHARS).select("component", "first", F.ceil(F.col("chars") / TOGETHER_CHARS).alias("blocks")))
+
+    large = sized(groups)
+    if not large.isEmpty():
+        finer = finer_groups(docs, groups.join(large, "component", "left_semi").select("node", "component"), size, percent)
+        groups = materialize(groups.join(large, "component", "left_anti").select("node", "component").union(finer.select("node", "component")))
+        large = sized(groups)
     member = docs.join(groups, docs["doc_id"] == groups["node"]).select("doc_id", "component", "text")
-    chars = docs.select("doc_id", F.length("text").alias("chars")).join(groups, F.col("doc_id") == F.col("node"))
-    chars = chars.groupBy("component").agg(F.sum("chars").alias("chars"), F.min("doc_id").alias("first"))
-    large = materialize(chars.where(F.col("chars") > TOGETHER_CHARS).withColumn("blocks", F.ceil(F.col("chars") / TOGETHER_CHARS)))
     if large.isEmpty():
         return link(member.withColumn("block", F.col("component")).withColumn("label", F.col("doc_id")))
 
     member = member.join(large, "component", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     home = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    block = F.xxhash64("component", "part")
-    dealt = member.withColumn("part", F.explode(F.when(F.col("doc_id") == F.col("first"), everywhere).otherwise(F.array(home))))
-    links = link(dealt.withColumn("block", block).withColumn("label", F.col("doc_id")))
+    upto = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    dealt = member.withColumn("part", F.explode(F.when(F.col("doc_id") == F.col("first"), upto("blocks")).otherwise(F.array(home))))
+    links = link(dealt.withColumn("block", F.xxhash64("component", "part")).withColumn("label", F.col("doc_id")))
     found = components(links)
     rest = member.where("blocks > 1").join(found.withColumnRenamed("component", "label"), F.col("doc_id") == F.col("node"), "left")
     rest = rest.withColumn("label", F.coalesce("label", "doc_id"))
-    counts = rest.groupBy("component", "label").agg(F.count("*").alias("n"))
-    main = materialize(counts.groupBy("component").agg(F.max_by("label", F.struct("n", "label")).alias("main")))
-    rest = rest.join(main, "component")
-    dealt = rest.withColumn("part", F.explode(F.when(F.col("label") != F.col("main"), everywhere).otherwise(F.array(home))))
-    return links.union(link(dealt.withColumn("block", block)))
+    counts = materialize(rest.groupBy("component", "label").agg(F.count("*").alias("n"), F.sum(F.length("text")).alias("chars")))
+    main = counts.groupBy("component").agg(F.max_by("label", F.struct("n", "label")).alias("main"))
+    apart = counts.join(main, "component").where("label != main").groupBy("component", "main")
+    rest = rest.join(materialize(apart.agg(F.ceil(F.sum("chars") / TOGETHER_CHARS).alias("aparts"))), "component")
+    pair = lambda a, b: F.struct(a.alias("apart"), b.alias("home"))
+    at_home = F.transform(upto("aparts"), lambda a: pair(a, home))
+    across = F.transform(upto("blocks"), lambda b: pair(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("aparts")), b))
+    dealt = rest.withColumn("part", F.explode(F.when(F.col("label") != F.col("main"), F.array_union(at_home, across)).otherwise(at_home)))
+    return links.union(link(dealt.withColumn("block", F.xxhash64("component", "part.apart", "part.home"))))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

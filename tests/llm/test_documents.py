@@ -111,6 +111,17 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, together, merged):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_pages_with_a_common_frame_are_not_confirmed_together(spark):
+    frame, rows = " ".join(f"frame{k}" for k in range(70)), []
+    for k in range(60):
+        own = [f"own{k}x{i}" for i in range(30)]
+        rows += [(2 * k, f"{frame} {' '.join(own)}"), (2 * k + 1, f"{frame} {' '.join(own[:-1])} other{k}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = spark.createDataFrame([(i, 0) for i, _ in rows], "node long, component long")
+    found = near_dedup.finer_groups(docs, groups, 2, 80).collect()
+    assert {r.node: r.component for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_dedup.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
