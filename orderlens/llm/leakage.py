@@ -116,7 +116,7 @@ def beside(docs: DataFrame, found: DataFrame, split: Column) -> DataFrame:
 def agreeing_runs(both: DataFrame) -> DataFrame:
     """The places of each question in runs of template words that the document has too, ``moved`` words from the hit.
 
-    Values at the end of a run may agree by chance with what follows a partial copy, so they do not
+    Other values at the end of a run may stand there by chance, as what follows a partial copy, so they do not
     count unless the question ends there.  Runs with inconsistent values or few other words are left out.
     """
     key = ["doc_id", "item_id", "shift", "n_asked"]
@@ -127,8 +127,10 @@ def agreeing_runs(both: DataFrame) -> DataFrame:
     runs = laid.select(*key, "asked", "item_template", "said_words", "across", F.inline(F.arrays_zip(edge(-1).alias("first"), edge(1).alias("last"))))
     plain = F.filter(F.sequence("first", "last"), lambda k: F.get("item_template", k) >= WORD)
     runs = runs.select("*", once(plain).alias("plain")).where(F.size("plain") >= LEAST_WORDS)
-    first = F.when(F.col("first") == 0, 0).otherwise(F.get("plain", F.lit(0)))
-    last = F.when(F.col("last") == F.col("n_asked") - 1, F.col("last")).otherwise(F.element_at("plain", -1))
+    other = lambda a, b: F.filter(F.sequence(a, b), lambda k: F.get("asked", k) != F.get("said_words", k + F.col("across")))
+    before, after = other(F.col("first"), F.get("plain", F.lit(0))), other(F.element_at("plain", -1), F.col("last"))
+    first = F.when(F.col("first") == 0, 0).otherwise(F.coalesce(F.array_max(before) + 1, "first"))
+    last = F.when(F.col("last") == F.col("n_asked") - 1, F.col("last")).otherwise(F.coalesce(F.array_min(after) - 1, "last"))
     runs = runs.select("*", once(F.sequence(first, last)).alias("places"))
     slots = F.filter("places", lambda k: F.get("item_template", k) < WORD)
     pairs = F.array_distinct(F.transform(slots, lambda k: F.struct(F.get("asked", k).alias("asked"), F.get("said_words", k + F.col("across")).alias("said"))))

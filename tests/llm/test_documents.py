@@ -163,7 +163,7 @@ def test_leaks_with_words_put_in_or_other_values_after_them(spark):
         " ".join([*asked[:14], "Otto Paul sleeps until 7"]),
         " ".join([*asked[:14], "Otto Paul", *asked[16:]]),
     ]
-    assert leaks(spark, docs, " ".join(asked)) == [(0, 20, True), (1, 18, True), (2, 14, True)]
+    assert leaks(spark, docs, " ".join(asked)) == [(0, 20, True), (1, 20, True), (2, 14, True)]
 
 
 def test_a_common_phrase_is_no_leak(spark):
