@@ -33,11 +33,12 @@ _powers: dict[int, np.ndarray] = {}
 @dataclass
 class Words:
     """The words of a run of documents: ``hashes`` of all words in order, and for document
-    ``i`` of the run the words ``bounds[i]`` to ``bounds[i + 1]``.  ``stems`` has the hashes of the
-    first bytes of each word, if asked for."""
+    ``i`` of the run the words ``bounds[i]`` to ``bounds[i + 1]``.  ``starts`` has the first byte of each
+    word in the run, ``stems`` the hashes of the first bytes of each word, if asked for."""
 
     hashes: np.ndarray
     bounds: np.ndarray
+    starts: np.ndarray
     stems: np.ndarray | None = None
 
 
@@ -87,7 +88,7 @@ def hash_words(texts: pa.Array, first: int, last: int, word_bytes: np.ndarray =
     ends = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset + first : texts.offset + last + 1]
     size = int(ends[-1] - ends[0])
     if not size:
-        return Words(none, np.zeros(last - first + 1, np.int64), none)
+        return Words(none, np.zeros(last - first + 1, np.int64), np.zeros(0, np.int64), none)
     data = np.frombuffer(texts.buffers()[2], dtype=np.uint8, count=size, offset=int(ends[0]))
     inside = word_bytes[data]
     edge = np.empty(size, dtype=bool)  # a word begins here
@@ -98,12 +99,12 @@ def hash_words(texts: pa.Array, first: int, last: int, word_bytes: np.ndarray =
     starts = np.flatnonzero(edge)
     bounds = np.searchsorted(starts, ends - ends[0])
     if not len(starts):
-        return Words(none, bounds, none)
+        return Words(none, bounds, starts, none)
     values = LOWER[data]
     values *= powers(BASE, size)
     values[~inside] = 0
     to_start = powers(INVERSE, size)[starts]
-    words = Words(mix(np.add.reduceat(values, starts) * to_start), bounds)
+    words = Words(mix(np.add.reduceat(values, starts) * to_start), bounds, starts)
     if stem_bytes:
         cuts = np.stack([starts, np.minimum(starts + stem_bytes, np.append(starts[1:], size))], axis=1)
         words.stems = mix(np.add.reduceat(np.append(values, np.uint64(0)), cuts.reshape(-1))[::2] * to_start)
@@ -113,3 +114,14 @@ def hash_words(texts: pa.Array, first: int, last: int, word_bytes: np.ndarray =
 def row_of(bounds: np.ndarray) -> np.ndarray:
     """For each word the document of the run that it belongs to."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
+
+def sequence_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Rabin-Karp fingerprints of every ``n`` consecutive words, also of those that cross documents."""
+    if len(hashes) < n:
+        return np.zeros(0, np.uint64)
+    if n == 1:
+        return mix(hashes)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers(BASE, len(hashes)), out=sums[1:])
+    return mix((sums[n:] - sums[:-n]) * powers(INVERSE, len(hashes) - n + 1))
