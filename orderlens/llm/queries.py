@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import language, leakage, main_text, near_dedup, packing, repeats, token_file, token_spans, toxicity, vector_dedup
+from orderlens.llm import language, leakage, main_text, near_dedup, packing, phrases, repeats, token_file, token_spans, toxicity, vector_dedup
 from orderlens.llm.tokenizing import tokenizer_path
 from orderlens.sources.tables import read_table
 from orderlens.sources.workspace import new_run_folder
@@ -71,3 +71,8 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """Remove from every document the passages of 13 words or more that an earlier document holds."""
     kept = repeats.drop_repeats(read_table(spark, base, "documents"), words=13)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The phrases of each language whose words belong together most closely."""
+    return phrases.collocations(read_table(spark, base, "documents"))
