@@ -38,8 +38,8 @@ FREQUENT = {"key": "<u8", "fingerprint": "<u8", "n": "<i8"}
 
 
 def _sequences(batch: pa.RecordBatch, seed: int) -> Iterator[tuple]:
-    """For some documents at a time: their rows in the batch, their words' first bytes, and for each
-    length the places where such a sequence begins, with its document and fingerprint.
+    """For some documents at a time: their first row in the batch, their bytes and where each ends, their words,
+    and for each length the places where such a sequence begins, with its document and fingerprint.
 
     Fingerprints of different languages or lengths never mean the same.
     """
@@ -59,15 +59,23 @@ def _sequences(batch: pa.RecordBatch, seed: int) -> Iterator[tuple]:
             begins = np.flatnonzero(piece[: len(keys)] == piece[n - 1 :])
             docs = rows[begins]
             lengths.append((n, begins, docs, mix(keys[begins] ^ mix(langs[first + docs] + np.uint64(8 * seed + n)))))
-        yield first, last, data, run, lengths
+        yield first, data, (ends[1:] - ends[0]).tolist(), run, lengths
 
 
 def _add_up(key: np.ndarray, n: np.ndarray, first: np.ndarray, last: np.ndarray) -> dict[str, np.ndarray]:
     """One entry for each key, with its total and its least and greatest document."""
-    order = np.argsort(key)
+    ordered = np.sort(key)
+    shared = packed.maybe_among(key, ordered[1:][ordered[1:] == ordered[:-1]])
+    columns = {"key": key, "n": n, "first": first, "last": last}
+    if not len(shared):
+        return columns
+    alone = np.ones(len(key), bool)
+    alone[shared] = False
+    order = shared[np.argsort(key[shared])]
     key = key[order]
     starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-    return {"key": key[starts], "n": np.add.reduceat(n[order], starts), "first": np.minimum.reduceat(first[order], starts), "last": np.maximum.reduceat(last[order], starts)}
+    sums = {"key": key[starts], "n": np.add.reduceat(n[order], starts), "first": np.minimum.reduceat(first[order], starts), "last": np.maximum.reduceat(last[order], starts)}
+    return {k: np.concatenate([v[alone], sums[k]]) for k, v in columns.items()}
 
 
 def _counted(docs: DataFrame, least: int, seed: int) -> DataFrame:
@@ -107,7 +115,7 @@ def _counted(docs: DataFrame, least: int, seed: int) -> DataFrame:
 
     def read(batch: pa.RecordBatch, found: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
         names, langs = batch.column("name").to_numpy(), batch.column("lang").to_pylist()
-        for first, last, data, run, lengths in _sequences(batch, seed):
+        for first, data, ends, run, lengths in _sequences(batch, seed):
             rows = [(langs[first + k], 0, None, None, int(n)) for k, n in enumerate(np.diff(run.bounds)) if n]
             for size, begins, docs, keys in lengths if len(found["key"]) else []:
                 own = packed.name_keys(names[first + docs], keys)
@@ -118,7 +126,7 @@ def _counted(docs: DataFrame, least: int, seed: int) -> DataFrame:
                 at, some = at[same][once], some[same][once]
                 starts = run.starts[begins[some]].tolist()
                 for doc, start, key, n in zip(docs[some].tolist(), starts, found["fingerprint"][at].view(np.int64).tolist(), found["n"][at].tolist()):
-                    words = _WORD.finditer(data, start)
+                    words = _WORD.finditer(data, start, ends[doc])
                     text = b" ".join([next(words)[0] for _ in range(size)]).translate(_LOWER)
                     rows.append((langs[first + doc], size, text.decode(), key, n))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int32(), pa.string(), pa.int64(), pa.int64()))], names=["lang", "size", "phrase", "key", "n"])

@@ -39,7 +39,7 @@ def test_collocations_equal_counts_by_hand(spark, monkeypatch, chunk, buckets):
     rows = [(1, None, "en"), (2, "", None), (3, " .,\t", "fr"), (4, "new york city " * 30, "en")]
     for k in range(5, 120):
         text = "".join(pick.choice(words) + pick.choice([" "] * 8 + ["\t ", ". ", "\n", "!"]) for _ in range(pick.randint(0, 40)))
-        rows.append((k % 90, text, pick.choice(["en", "en", "de", None])))
+        rows.append((k % 90, text.rstrip(), pick.choice(["en", "en", "de", None])))
     rows += rows[-3:]
     docs = spark.createDataFrame([(*r, 1, 2) for r in rows], DOCS).repartition(4)
     found = sorted(tuple(r) for r in phrases.collocations(docs, least=5, best=40).collect())
