@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import language, leakage, main_text, near_dedup, packing, phrases, repeats, token_file, token_spans, toxicity, vector_dedup
+from orderlens.llm import language, leakage, main_text, near_dedup, packing, phrases, repeats, search, token_file, token_spans, toxicity, vector_dedup
 from orderlens.llm.tokenizing import tokenizer_path
 from orderlens.sources.tables import read_table
 from orderlens.sources.workspace import new_run_folder
@@ -73,6 +73,11 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def benchmark_matches(spark: SparkSession, base: str) -> DataFrame:
+    """The 50 documents that match each benchmark question best."""
+    return search.best_matches(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"), top=50)
+
+
 def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
     """The phrases of each language whose words belong together most closely."""
     return phrases.collocations(read_table(spark, base, "documents"))
