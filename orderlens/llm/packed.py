@@ -42,10 +42,27 @@ def maybe_among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.flatnonzero(table[keys >> np.uint64(40)])
 
 
+def _stored(name: str, column: np.ndarray) -> bytes:
+    """A column in as few bytes as its numbers need; names as steps, which are small where documents are in order."""
+    if name == "key":
+        return column.tobytes()
+    column = np.diff(column, prepend=np.int64(0)) if name == "name" else column
+    low, high = int(column.min(initial=0)), int(column.max(initial=0))
+    width = next((w for w in (1, 2, 4) if -(1 << 8 * w - 1) <= low and high < 1 << 8 * w - 1), 8)
+    return bytes([width]) + column.astype(f"<i{width}").tobytes()
+
+
+def _loaded(name: str, data: bytes) -> np.ndarray:
+    if name == "key":
+        return np.frombuffer(data, "<u8")
+    column = np.frombuffer(data, f"<i{data[0]}", offset=1)
+    return np.cumsum(column, dtype=np.int64) if name == "name" else column.astype(np.int64)
+
+
 def packed(buckets: np.ndarray, columns: Columns) -> pa.RecordBatch:
     """One row for each bucket, with its entries in the order given.
 
-    Numbers that hardly change from entry to entry, such as document ids, then compress well.
+    ``key`` is unsigned, other columns are signed; ``name`` takes least space if equal names stand together.
     """
     least = buckets.min(initial=0)
     if buckets.max(initial=0) - least < 1 << 16:  # numpy sorts small numbers much faster
@@ -55,34 +72,36 @@ def packed(buckets: np.ndarray, columns: Columns) -> pa.RecordBatch:
     names, starts = np.unique(buckets[order], return_index=True)
     ends = [*starts[1:].tolist(), len(order)]
     arrays = [pa.array(names, pa.int64())]
-    for column in columns.values():
+    for name, column in columns.items():
         column = column[order]
-        arrays.append(pa.array([column[a:b].tobytes() for a, b in zip(starts.tolist(), ends)], pa.binary()))
+        arrays.append(pa.array([_stored(name, column[a:b]) for a, b in zip(starts.tolist(), ends)], pa.binary()))
     return pa.RecordBatch.from_arrays(arrays, names=["bucket", *columns])
 
 
-def schema(kinds: dict[str, str]) -> str:
-    return ", ".join(["bucket long", *[f"{name} binary" for name in kinds]])
+def schema(names: tuple[str, ...]) -> str:
+    return ", ".join(["bucket long", *[f"{name} binary" for name in names]])
+
+
+def _joined(held: dict[str, list[bytes]]) -> Columns:
+    return {name: np.concatenate([_loaded(name, data) for data in parts] or [_loaded("key", b"")]) for name, parts in held.items()}
 
 
-def unpacked(batches: Iterator[pa.RecordBatch], kinds: dict[str, str]) -> Iterator[tuple[int, Columns]]:
+def unpacked(batches: Iterator[pa.RecordBatch], names: tuple[str, ...]) -> Iterator[tuple[int, Columns]]:
     """The buckets of a task one by one, from rows in bucket order."""
-    current, held = None, {name: [] for name in kinds}
-    arrays = lambda: {name: np.frombuffer(b"".join(held[name]), dtype=kind) for name, kind in kinds.items()}
+    current, held = None, {name: [] for name in names}
     for batch in batches:
-        columns = {name: batch.column(name) for name in kinds}
         for k, bucket in enumerate(batch.column("bucket").to_pylist()):
             if bucket != current and current is not None:
-                yield current, arrays()
-                held = {name: [] for name in kinds}
+                yield current, _joined(held)
+                held = {name: [] for name in names}
             current = bucket
-            for name, column in columns.items():
-                held[name].append(column[k].as_py())
+            for name in names:
+                held[name].append(batch.column(name)[k].as_py())
     if current is not None:
-        yield current, arrays()
+        yield current, _joined(held)
 
 
-def gather(rows: DataFrame, kinds: dict[str, str], buckets: int) -> DataFrame:
+def gather(rows: DataFrame, names: tuple[str, ...], buckets: int) -> DataFrame:
     """Bring equal values of ``key`` together; ``rows`` are dealt to at most ``MOST_BUCKETS`` buckets.
 
     If ``buckets`` is more than that, each bucket is split by its keys until all are small enough.
@@ -93,18 +112,18 @@ def gather(rows: DataFrame, kinds: dict[str, str], buckets: int) -> DataFrame:
 
         def split(batches: Iterator[pa.RecordBatch], parts: int = parts, turn: int = reached) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for bucket, columns in unpacked(iter([batch]), kinds):
+                for bucket, columns in unpacked(iter([batch]), names):
                     yield packed(bucket * parts + share(mix(columns["key"] + np.uint64(turn)), parts), columns)
 
-        rows = rows.mapInArrow(split, schema(kinds)).repartition("bucket").sortWithinPartitions("bucket")
+        rows = rows.mapInArrow(split, schema(names)).repartition("bucket").sortWithinPartitions("bucket")
         reached *= parts
     return rows
 
 
 def named(docs: DataFrame, *others: str) -> DataFrame:
-    """``doc_id``, ``text`` and ``others`` with a ``name`` that only equal rows share."""
+    """``doc_id``, ``text`` and ``others``, with a ``name``: the ``doc_id``, or a hash of the text if there is none."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *others)
-    return docs.withColumn("name", F.xxhash64(*docs.columns))
+    return docs.withColumn("name", F.coalesce("doc_id", F.xxhash64("text")))
 
 
 def name_keys(names: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -112,13 +131,12 @@ def name_keys(names: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return mix(keys ^ mix(names.view(np.uint64)))
 
 
-def beside(docs: DataFrame, found: DataFrame, kinds: dict[str, str], slots: int, work: Callable, result: str) -> DataFrame:
+def beside(docs: DataFrame, found: DataFrame, kept: tuple[str, ...], slots: int, work: Callable, result: str) -> DataFrame:
     """Run ``work(batch of docs, columns found)`` on named documents and what was found about them.
 
     ``found`` is packed by ``slot_of`` the documents' names.  Both go through one shuffle, in which
     what was found comes first, so that texts stream past it.
     """
-    kept = list(kinds)
     texts = docs.select(F.pmod("name", F.lit(slots)).alias("bucket"), F.lit(1).alias("turn"), *[F.lit(None).cast("binary").alias(f"found_{k}") for k in kept], *docs.columns)
     marks = found.select("bucket", F.lit(0).alias("turn"), *[F.col(k).alias(f"found_{k}") for k in kept], *[F.lit(None).cast(f.dataType).alias(f.name) for f in docs.schema])
     both = texts.union(marks).repartition("bucket").sortWithinPartitions("bucket", "turn")
@@ -137,7 +155,7 @@ def beside(docs: DataFrame, found: DataFrame, kinds: dict[str, str], slots: int,
                         held[k] += part.column(f"found_{k}").to_pylist()
                     continue
                 if columns is None:
-                    columns = {k: np.frombuffer(b"".join(held[k]), dtype=kind) for k, kind in kinds.items()}
+                    columns = _joined(held)
                     order = np.argsort(columns["key"])
                     columns = {k: v[order] for k, v in columns.items()}
                 yield from work(part, columns)

@@ -33,8 +33,8 @@ WORD_BYTES = NOT_SPACE & ~ENDS
 _WORD = re.compile(rb"[^\t-\r .,;:!?]+")
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
-COUNTS = {"key": "<u8", "n": "<i8", "first": "<i8", "last": "<i8"}
-FREQUENT = {"key": "<u8", "fingerprint": "<u8", "n": "<i8"}
+COUNTS = ("key", "name", "n")
+FREQUENT = ("key", "fingerprint", "n")
 
 
 def _sequences(batch: pa.RecordBatch, seed: int) -> Iterator[tuple]:
@@ -62,20 +62,13 @@ def _sequences(batch: pa.RecordBatch, seed: int) -> Iterator[tuple]:
         yield first, data, (ends[1:] - ends[0]).tolist(), run, lengths
 
 
-def _add_up(key: np.ndarray, n: np.ndarray, first: np.ndarray, last: np.ndarray) -> dict[str, np.ndarray]:
-    """One entry for each key, with its total and its least and greatest document."""
-    ordered = np.sort(key)
-    shared = packed.maybe_among(key, ordered[1:][ordered[1:] == ordered[:-1]])
-    columns = {"key": key, "n": n, "first": first, "last": last}
-    if not len(shared):
-        return columns
-    alone = np.ones(len(key), bool)
-    alone[shared] = False
-    order = shared[np.argsort(key[shared])]
-    key = key[order]
-    starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-    sums = {"key": key[starts], "n": np.add.reduceat(n[order], starts), "first": np.minimum.reduceat(first[order], starts), "last": np.maximum.reduceat(last[order], starts)}
-    return {k: np.concatenate([v[alone], sums[k]]) for k, v in columns.items()}
+def _in_groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all keys that occur more than once, in key order, and where each key begins there."""
+    ordered = np.sort(keys)
+    shared = packed.maybe_among(keys, ordered[1:][ordered[1:] == ordered[:-1]])
+    order = shared[np.argsort(keys[shared])]
+    found = keys[order]
+    return order, np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])[: len(order)])
 
 
 def _counted(docs: DataFrame, least: int, seed: int) -> DataFrame:
@@ -88,8 +81,15 @@ def _counted(docs: DataFrame, least: int, seed: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result() -> pa.RecordBatch:
             keys, names = (np.concatenate(x) for x in zip(*held))
-            found = _add_up(keys, np.ones(len(keys), np.int64), names, names)
-            return packed.packed(packed.share(found["key"], dealt), found)
+            held.clear()
+            order, starts = _in_groups(keys)
+            n = np.ones(len(keys), np.int32)
+            if len(order):  # the first place of each key stands for all
+                n[order] = 0
+                n[np.minimum.reduceat(order, starts)] = np.diff(np.append(starts, len(order)))
+            chosen = n > 0
+            keys = keys[chosen]
+            return packed.packed(packed.share(keys, dealt), {"key": keys, "name": names[chosen], "n": n[chosen]})
 
         held, size = [], 0
         for batch in batches:
@@ -99,19 +99,26 @@ def _counted(docs: DataFrame, least: int, seed: int) -> DataFrame:
                 size += len(run.hashes)
                 if size >= CHUNK_WORDS:
                     yield result()
-                    held, size = [], 0
+                    size = 0
         if held:
             yield result()
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, part in packed.unpacked(batches, COUNTS):
-            found = _add_up(**part)
-            often = found["n"] >= least
-            if often.any():
-                found = {k: v[often] for k, v in found.items()}
-                names = np.concatenate([found["first"], found["last"]])
-                keys, n = np.tile(found["key"], 2), np.tile(found["n"], 2)
-                yield packed.packed(packed.slot_of(names, slots), {"key": packed.name_keys(names, keys), "fingerprint": keys, "n": n})
+            keys, names, n = (part[c] for c in COUNTS)
+            order, starts = _in_groups(keys)
+            alone = n >= least
+            alone[order] = False
+            found = [(keys[alone], names[alone], n[alone])]
+            if len(order):
+                total = np.add.reduceat(n[order], starts)
+                often = total >= least
+                for end in (np.minimum, np.maximum):
+                    found.append((keys[order[starts]][often], end.reduceat(names[order], starts)[often], total[often]))
+            keys, names, n = (np.concatenate(c) for c in zip(*found))
+            if len(keys):
+                own = {"key": packed.name_keys(names, keys), "fingerprint": keys.view(np.int64), "n": n}
+                yield packed.packed(packed.slot_of(names, slots), own)
 
     def read(batch: pa.RecordBatch, found: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
         names, langs = batch.column("name").to_numpy(), batch.column("lang").to_pylist()
@@ -125,7 +132,7 @@ def _counted(docs: DataFrame, least: int, seed: int) -> DataFrame:
                 _, once = np.unique(at[same], return_index=True)
                 at, some = at[same][once], some[same][once]
                 starts = run.starts[begins[some]].tolist()
-                for doc, start, key, n in zip(docs[some].tolist(), starts, found["fingerprint"][at].view(np.int64).tolist(), found["n"][at].tolist()):
+                for doc, start, key, n in zip(docs[some].tolist(), starts, found["fingerprint"][at].tolist(), found["n"][at].tolist()):
                     words = _WORD.finditer(data, start, ends[doc])
                     text = b" ".join([next(words)[0] for _ in range(size)]).translate(_LOWER)
                     rows.append((langs[first + doc], size, text.decode(), key, n))

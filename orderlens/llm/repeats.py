@@ -31,24 +31,23 @@ PREFIX_WORDS = (2, 4, 8)
 PREFIX_SHARE = 1 / 4096
 CELLS = 1 << 16
 
-SUFFIXES = {"key": "<u8", "doc": "<i8", "name": "<i8", "settled": "u1"}
-REPEATED = {"key": "<u8"}
+SUFFIXES = ("key", "name", "settled")
+REPEATED = ("key",)
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], words: int, prefixes: tuple[int, ...]) -> Iterator[dict[str, np.ndarray]]:
     """The suffixes of some documents at a time: fingerprints of ``words`` words and of each prefix."""
     held, size = [], 0
     for batch in batches:
-        texts, (docs, names) = as_text(batch.column("text")), (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "name"))
+        texts, names = as_text(batch.column("text")), batch.column("name").to_numpy()
         for first, last in text_runs(texts):
             found = hash_words(texts, first, last)
             keys, rows = sequence_hashes(found.hashes, words), row_of(found.bounds)
             inside = rows[: len(keys)] == rows[words - 1 :]
-            at = rows[: len(keys)][inside] + first
-            run = {"key": keys[inside], "doc": docs[at].astype(np.int64), "name": names[at]}
+            run = {"key": keys[inside], "name": names[first + rows[: len(keys)][inside]]}
             run |= {n: sequence_hashes(found.hashes, min(n, words))[: len(keys)][inside] for n in prefixes}
             held.append(run)
-            size += len(at)
+            size += len(run["key"])
             if size >= CHUNK_WORDS:
                 yield {k: np.concatenate([r[k] for r in held]) for k in run}
                 held, size = [], 0
@@ -83,7 +82,7 @@ def _long_prefixes(docs: DataFrame, words: int) -> tuple[int, dict[int, np.ndarr
     return total, often
 
 
-def _repeats(key: np.ndarray, doc: np.ndarray, name: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _repeats(key: np.ndarray, name: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which suffixes also begin in a lesser document, and which of the others have to go on.
 
     One place is enough for each passage and document.
@@ -96,8 +95,8 @@ def _repeats(key: np.ndarray, doc: np.ndarray, name: np.ndarray) -> tuple[np.nda
     order = shared[np.argsort(key[shared], kind="stable")]
     nodes, names = key[order], name[order]
     starts = np.flatnonzero(np.concatenate([[True], nodes[1:] != nodes[:-1]]))
-    least = np.minimum.reduceat(doc[order], starts)
-    later = doc[order] > np.repeat(least, np.diff(np.append(starts, len(order))))
+    least = np.minimum.reduceat(names, starts)
+    later = names > np.repeat(least, np.diff(np.append(starts, len(order))))
     again = np.concatenate([[False], (nodes[1:] == nodes[:-1]) & (names[1:] == names[:-1])])
     repeated[order], open_[order] = later & ~again, ~later & ~again
     return repeated, open_
@@ -119,12 +118,12 @@ def drop_repeats(docs: DataFrame, words: int = 50) -> DataFrame:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _suffixes(batches, words, PREFIX_WORDS):
-            repeated, open_ = _repeats(chunk["key"], chunk["doc"], chunk["name"])
+            repeated, open_ = _repeats(chunk["key"], chunk["name"])
             prefix = chunk[PREFIX_WORDS[0]]
             for shorter, longer in itertools.pairwise((*PREFIX_WORDS, "key")):
                 prefix = np.where(often[shorter][_cells(prefix)], chunk[longer], prefix)
             chosen = repeated | open_
-            columns = {"key": chunk["key"], "doc": chunk["doc"], "name": chunk["name"], "settled": repeated.astype(np.uint8)}
+            columns = {"key": chunk["key"], "name": chunk["name"], "settled": repeated}
             # What is settled only passes through, so it is spread by document.
             bucket = np.where(repeated, packed.slot_of(chunk["name"], dealt), packed.share(prefix, dealt))
             yield packed.packed(bucket[chosen], {k: v[chosen] for k, v in columns.items()})
@@ -134,7 +133,7 @@ def drop_repeats(docs: DataFrame, words: int = 50) -> DataFrame:
             settled = part["settled"] == 1
             repeated = settled.copy()
             if not settled.all():
-                repeated[~settled] = _repeats(*(part[c][~settled] for c in ("key", "doc", "name")))[0]
+                repeated[~settled] = _repeats(*(part[c][~settled] for c in ("key", "name")))[0]
             if repeated.any():
                 names = part["name"][repeated]
                 yield packed.packed(packed.slot_of(names, slots), {"key": packed.name_keys(names, part["key"][repeated])})
