@@ -12,17 +12,17 @@ from collections.abc import Iterable
 
 import numpy as np
 
-#: Pieces that a worker keeps (some 300 MB); beyond it the store starts afresh.
+#: Pieces that a worker keeps (some 300 MB).  When half of them are new, those not met again since are let go.
 KEPT_PIECES = 1_500_000
 
 #: A space before more white space: such a run has to stay in one piece.
 _SPACE_RUN = re.compile(r" \s")
 _BEFORE_WORD = re.compile(r"(?= \S)")
 
-#: Latin letters, then ASCII marks without the apostrophe, which can join letters to marks.
-#: Every vocabulary used here parts such a piece between the two and nowhere else.
-_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_PLAIN = re.compile(rf"( ?)([{_LETTERS}]*)([!-&(-/:-@\[-`{{-~]*)")
+#: ASCII marks without the apostrophe, which can join letters to marks.  Every vocabulary used here
+#: parts Latin letters from marks that follow them, and such a piece nowhere else.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+_LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 _encoders: dict[tuple[str, bool], "PieceEncoder"] = {}
 
@@ -46,39 +46,66 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.spans = spans
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.drops_space, self.lowers = ids(" a") == ids("a"), ids("A") == ids("a")
-        # The model reads each byte as one character of this alphabet.
-        plain = [chr(c) for c in range(32, 256) if _PLAIN.fullmatch(chr(c))]
-        self.alphabet = str.maketrans({c: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(c)[0][0] for c in plain})
-
-    def _ids(self, piece: str) -> bytes | None:
-        """The ids of a plain piece straight from the model; None for any other."""
-        plain = _PLAIN.fullmatch(piece)
-        if not plain:
+        self.line_end = np.array(ids("\n"), dtype="<u4").tobytes()
+        # The model reads each byte as one character of this alphabet, in which ASCII letters and marks stay as they are.
+        latin = [c for c in map(chr, range(128, 256)) if _LATIN.fullmatch(c)]
+        alphabet = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.space, *others = [alphabet.pre_tokenize_str(c)[0][0] for c in (" ", *latin)]
+        self.alphabet = str.maketrans(dict(zip(latin, others)))
+
+    def _model_ids(self, part: str) -> bytes:
+        """The ids of letters or marks, perhaps after a space, straight from the model."""
+        ids = self.known.get(part)
+        if ids is None:
+            word = part if part.isascii() else part.translate(self.alphabet)
+            tokens = self.tokenizer.model.tokenize(self.space + word[1:] if word[0] == " " else word)
+            self.known[part] = ids = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        return ids
+
+    def _plain_ids(self, piece: str) -> bytes | None:
+        """The ids of a piece of Latin letters, marks or both; None for any other."""
+        head = piece.rstrip(MARKS)
+        letters = head[1:] if head[:1] == " " else head
+        marks = piece[len(head) :]
+        if not letters:  # marks keep the space before them
+            if not marks:
+                return None
+            head, marks = piece, ""
+        elif not (letters.isalpha() and (letters.isascii() or _LATIN.fullmatch(letters))):
             return None
-        space, letters, marks = plain.groups()
-        space = "" if self.drops_space else space
-        first, second = (space + letters, marks) if letters else (space + marks, "")
-        first = first.lower() if self.lowers else first
-        found = b""
-        for part in filter(None, (first, second)):
-            ids = self.known.get(part)
+        if self.drops_space and head[0] == " ":
+            head = head[1:]
+        ids = self._model_ids(head.lower() if self.lowers else head)
+        return ids + self._model_ids(marks) if marks else ids
+
+    def _learn_plain(self, pieces: list[str]) -> list[str]:
+        """Learn the plain pieces, also with single line ends between them; return the others."""
+        others, known = [], self.known
+        for piece in pieces:
+            if "\n" in piece:
+                lines = [known.get(line) or self._plain_ids(line) for line in piece.split("\n")]
+                ids = None if None in lines else self.line_end.join(lines)
+            else:
+                ids = self._plain_ids(piece)
             if ids is None:
-                tokens = self.tokenizer.model.tokenize(part.translate(self.alphabet))
-                self.known[part] = ids = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
-            found += ids
-        return found
+                others.append(piece)
+            else:
+                known[piece] = ids
+        return others
 
     def _learn(self, pieces: Iterable[str]) -> None:
-        new = [p for p in pieces if p not in self.known]
-        if len(self.known) + len(new) > KEPT_PIECES:
-            self.known.clear()
-            new = list(pieces)
+        if len(self.known) > KEPT_PIECES // 2:
+            self.older, self.known = self.known, {}
+        known, older = self.known, self.older
+        new = [p for p in pieces if p not in known]
+        if older:
+            known.update((p, older[p]) for p in new if p in older)
+            new = [p for p in new if p not in known]
         if not self.spans:
-            found = [(p, self._ids(p)) for p in new]
-            self.known.update((p, ids) for p, ids in found if ids is not None)
-            new = [p for p, ids in found if ids is None]
+            new = self._learn_plain(new)
         for first in range(0, len(new), 10_000):
             part = new[first : first + 10_000]
             if self.spans:
