@@ -23,7 +23,12 @@ def percentage(part: Column, whole: Column, empty: float | None = 0.0) -> Column
 def exact_mean_2dp(total_sum: Column, count: Column) -> Column:
     """Exact mean ``total_sum / count`` of a decimal(?, 2) sum, rounded half up (away from
     zero) to cents and returned as a double; null when ``count`` is 0."""
-    cents = (total_sum * 100).cast("decimal(38,0)")
+    return exact_mean(total_sum, count, 2)
+
+
+def exact_mean(total_sum: Column, count: Column, scale: int) -> Column:
+    """The same to ``scale`` places; with six it is what Spark's ``avg`` gives for amounts."""
+    cents = (total_sum * 10**scale).cast("decimal(38,0)")
     n = count.cast("decimal(38,0)")
     twice = F.abs(cents) * 2 + n
     # The decimal quotient is rounded to a few places, so floor() may be one off near an
@@ -32,7 +37,7 @@ def exact_mean_2dp(total_sum: Column, count: Column) -> Column:
     guess = F.when(guess * n * 2 > twice, guess - 1).otherwise(guess)
     guess = F.when((guess + 1) * n * 2 <= twice, guess + 1).otherwise(guess)
     signed = F.when(cents < 0, -guess).otherwise(guess)
-    return F.when(count > 0, (signed / 100).cast("double"))
+    return F.when(count > 0, (signed / 10**scale).cast("double"))
 
 
 def exact_mean_sql(total_sum: str, count: str, scale: int = 2) -> str:

@@ -14,26 +14,28 @@ from orderlens.functions.timestamps import day_folder_keys, encode_time_parts
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC", "ignoreNullFields": "true"}
 
 
+def _event_line(detail: str, time_field: str, parts: F.Column) -> F.Column:
+    total = F.col("total").cast("decimal(18,2)").alias("total")
+    fields = F.struct("eventType", "storedAt", "orderId", "userId", total, detail, parts.alias(time_field))
+    return F.to_json(fields, JSON_OPTIONS)
+
+
+def stored_order_line(parts: F.Column) -> F.Column:
+    """The line of an order whose time array is ``parts``, whatever time it names."""
+    return _event_line("itemCount", "createdAt", parts)
+
+
+def stored_alert_line(parts: F.Column) -> F.Column:
+    """The line of an alert whose time array is ``parts``, whatever time it names."""
+    return _event_line("razones", "detectedAt", parts)
+
+
 def order_line(typed: DataFrame) -> F.Column:
-    return F.to_json(
-        F.struct(
-            "eventType", "storedAt", "orderId", "userId",
-            F.col("total").cast("decimal(18,2)").alias("total"), "itemCount",
-            encode_time_parts(F.col("createdAt")).alias("createdAt"),
-        ),
-        JSON_OPTIONS,
-    )
+    return stored_order_line(encode_time_parts(F.col("createdAt")))
 
 
 def alert_line(typed: DataFrame) -> F.Column:
-    return F.to_json(
-        F.struct(
-            "eventType", "storedAt", "orderId", "userId",
-            F.col("total").cast("decimal(18,2)").alias("total"), "razones",
-            encode_time_parts(F.col("detectedAt")).alias("detectedAt"),
-        ),
-        JSON_OPTIONS,
-    )
+    return stored_alert_line(encode_time_parts(F.col("detectedAt")))
 
 
 def encode_order_lines(orders: DataFrame) -> DataFrame:

@@ -399,7 +399,7 @@ def alert_risk_model(spark: SparkSession, base: str) -> DataFrame:
     """Alert-risk scores of every created order from a model trained on four fifths of them."""
     from orderlens.operators import models
 
-    return models.alert_risk_model(_orders(spark, base), tables.alert_events(spark, base))
+    return models.alert_risk_model(_orders(spark, base), _alerts(spark, base))
 
 
 def order_kmeans_segments(spark: SparkSession, base: str) -> DataFrame:
@@ -442,3 +442,30 @@ def order_version_history(spark: SparkSession, base: str) -> DataFrame:
 def backtest_alert_rules(spark: SparkSession, base: str) -> DataFrame:
     """Orders that other amount and basket-size thresholds would flag."""
     return activity.backtest_alert_rules(tables.order_events(spark, base), tables.alert_events(spark, base))
+
+
+def backfill_daily_reports(spark: SparkSession, base: str) -> DataFrame:
+    """The report summary as it stood after each day folder, also written as a CSV report."""
+    from orderlens.operators.backfill import daily_report_summaries
+    from orderlens.sources.sinks import write_csv_report
+    from orderlens.sources.workspace import new_run_folder
+
+    summaries = daily_report_summaries(tables.order_events(spark, base), tables.alert_events(spark, base))
+    write_csv_report(summaries, new_run_folder(spark, "daily-reports"))
+    return summaries
+
+
+def consolidate_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each event of the raw lines once, from both file layouts, with the copies found in each."""
+    from orderlens.plans import upkeep
+    from orderlens.sources.workspace import new_run_folder
+
+    return upkeep.consolidate_history(tables.history_lines(spark, base), new_run_folder(spark, "consolidated-history"))
+
+
+def repair_day_folders(spark: SparkSession, base: str) -> DataFrame:
+    """Both histories refiled under the days their rows belong to."""
+    from orderlens.plans import upkeep
+    from orderlens.sources.workspace import new_run_folder
+
+    return upkeep.repair_day_folders(tables.order_events(spark, base), tables.alert_events(spark, base), new_run_folder(spark, "repaired-history"))

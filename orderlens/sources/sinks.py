@@ -34,35 +34,36 @@ def write_day_partitioned_lines(
     """Replace ``root`` with text files of the ``line`` column under
     ``year=YYYY/month=MM/day=DD`` folders, at most ``max_lines`` lines per file.
 
-    Rows are hash-partitioned by day folder plus a random salt, so a large day is spread over
-    several tasks, and so are the copies of a repeated line.  Lines without a day folder are kept
-    under Spark's name for a null partition.  With ``salts`` unset, each day gets
-    ``ceil(rows / max_lines)`` salt values from a first pass that counts rows per day
-    (it reads only the day columns).  Adaptive execution then merges small partitions.  A caller that
-    knows the sizes passes ``salts`` (and ``tasks`` to fix the partition count).
+    A large day is spread over several tasks by a hash of its lines, so a task that runs again
+    after a lost executor writes the same lines.  Lines without a day folder are kept
+    under Spark's name for a null partition.  With ``salts`` unset, lines may repeat: each distinct line
+    is shuffled once with its number of copies, and every ``max_lines`` copies go their own way, so neither
+    a large day nor a line with very many copies meets in one task.  A caller whose lines are distinct and
+    who knows the sizes passes ``salts`` (and ``tasks`` to fix the partition count).
     """
     from pyspark.sql import functions as F
 
-    cols = list(partition_cols)
+    cols, most = list(partition_cols), int(max_lines)
     if salts is None:
-        per_day = lines.groupBy(*cols).agg(
-            F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(int(max_lines)))).cast("long").alias("salts")
-        )
+        per_day = lines.groupBy(*cols).agg(F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(most))).cast("long").alias("salts"))
         per_day = per_day.select(*[F.col(c).alias(f"_{c}") for c in cols], "salts")
-        same_day = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in cols]
-        lines = lines.join(per_day, same_day)
-        salt = F.floor(F.rand(1) * F.col("salts"))
+        copies = lines.groupBy(*cols, "line").agg(F.count(F.lit(1)).alias("copies"))
+        copies = copies.withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("copies") - 1) / most).cast("int"))))
+        lines = copies.join(per_day, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in cols])
+        salt = F.pmod(F.xxhash64("line", "run"), F.col("salts"))
+        rest = F.least(F.lit(most), F.col("copies") - F.col("run") * most).cast("int")
+        line = F.explode(F.array_repeat("line", rest)).alias("line")
     else:
-        salt = F.floor(F.rand(1) * max(int(salts), 1))
+        salt, line = F.pmod(F.xxhash64("line"), F.lit(max(int(salts), 1))), F.col("line")
     keys = [*[F.col(c) for c in cols], salt]
     salted = lines.repartition(int(tasks), *keys) if tasks else lines.repartition(*keys)
     (
-        salted.select(*cols, "line")
+        salted.select(*cols, line)
         .write.mode("overwrite")
         # Static mode replaces the whole root, so no day folder of an earlier run survives,
         # whatever the session's default.
         .option("partitionOverwriteMode", "static")
         .partitionBy(*cols)
-        .option("maxRecordsPerFile", int(max_lines))
+        .option("maxRecordsPerFile", most)
         .text(root)
     )
