@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.words import mix
 
 #: Entries that one bucket is to hold, which bounds what a task has in memory.
-BUCKET_ENTRIES = 1 << 21
+BUCKET_ENTRIES = 1 << 20
 
 #: Buckets that a task deals to at once; more of them are reached in further rounds.
 MOST_BUCKETS = 4096

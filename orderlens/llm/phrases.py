@@ -79,9 +79,8 @@ def _counted(docs: DataFrame, least: int, seed: int) -> DataFrame:
     dealt = min(buckets, packed.MOST_BUCKETS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def result() -> pa.RecordBatch:
-            keys, names = (np.concatenate(x) for x in zip(*held))
-            held.clear()
+        def result(size: int) -> pa.RecordBatch:
+            keys, names = (np.concatenate(x) for x in zip(*held.pop(size)))
             order, starts = _in_groups(keys)
             n = np.ones(len(keys), np.int32)
             if len(order):  # the first place of each key stands for all
@@ -91,17 +90,17 @@ def _counted(docs: DataFrame, least: int, seed: int) -> DataFrame:
             keys = keys[chosen]
             return packed.packed(packed.share(keys, dealt), {"key": keys, "name": names[chosen], "n": n[chosen]})
 
-        held, size = [], 0
+        held, words = {}, 0  # each length is counted by itself, which takes a third of the memory
         for batch in batches:
             names = batch.column("name").to_numpy()
             for first, _, _, run, lengths in _sequences(batch, seed):
-                held += [(keys, names[first + rows]) for _, _, rows, keys in lengths]
-                size += len(run.hashes)
-                if size >= CHUNK_WORDS:
-                    yield result()
-                    size = 0
-        if held:
-            yield result()
+                for size, _, rows, keys in lengths:
+                    held.setdefault(size, []).append((keys, names[first + rows]))
+                words += len(run.hashes)
+                if words >= CHUNK_WORDS:
+                    yield from map(result, list(held))
+                    words = 0
+        yield from map(result, list(held))
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, part in packed.unpacked(batches, COUNTS):
