@@ -22,11 +22,12 @@ from orderlens.llm.words import as_text, text_runs
 #: Lines in a window, and the text that a window holds inside an article.
 WINDOW, SURGE = 3, 80
 
-#: Text inside the elements that mark an article, or outside them, is left out if the other has more than so many times as much.
-LEAST_PART = 4
+#: An article of this many characters that a page marks as such is all there is, unless so many times as much
+#: text stands outside it.  A shorter one is a teaser if there is more text outside.
+SUFFICIENT, LEAST_PART = 240, 4
 
 #: Elements whose text is not part of any article.
-BESIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "figcaption", "template", "iframe", "object", "svg", "head"}
+BESIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "template", "iframe", "object", "svg", "head"}
 
 #: Names in class, id or role that mark menus, notices, adverts and comments.  A name counts as a whole, so
 #: "related-posts" does and "has-sidebar" or "related-work" do not.
@@ -38,7 +39,7 @@ COMMENTS_NAME = re.compile(rf"(?<![^\s_-])(?:{COMMENTS})(?![^\s_-])", re.I)
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 #: Elements that continue an article next to them, however short they are.
-PROSE = HEADINGS | {"p", "blockquote", "pre"}
+PROSE = HEADINGS | {"p", "blockquote", "pre", "figcaption"}
 ARTICLE = {"article", "main"}
 
 #: Elements that stay within a line.
@@ -130,7 +131,8 @@ def main_text(page: str) -> str:
     sums = np.convolve(lengths, np.ones(WINDOW, dtype=int))[WINDOW - 1 :]  # of a line and those after it
     dense = (sums >= SURGE) & (lengths >= SURGE / 2)
     inside, outside = lengths[marked].sum(), lengths[dense & ~marked].sum()
-    usable = np.where(marked, inside * LEAST_PART >= outside, outside * LEAST_PART >= inside)
+    elsewhere = outside > inside * (LEAST_PART if inside >= SUFFICIENT else 1)
+    usable = np.where(marked, inside * LEAST_PART >= outside, elsewhere)
     core = np.flatnonzero((dense | marked) & usable)
     if not len(core):
         return ""
@@ -143,7 +145,7 @@ def main_text(page: str) -> str:
         end += 1
         if lines[end - 1][2] not in HEADINGS:  # a heading without text after it is not the article's
             dive = end
-    return "\n".join(text for text, _, _ in lines[surge:dive])
+    return "\n".join(text for (text, _, _), ok in zip(lines[surge:dive], usable[surge:dive]) if ok)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -36,6 +36,13 @@ def test_text_outside_the_marked_article_and_short_ends():
     assert main_text.main_text(f"<div>{long[:79]}</div><article>{body}</article><div>{long[:79]}</div>") == text
 
 
+def test_captions_stay_and_notices_outside_the_article_go():
+    long = "some long text here " * 16
+    page = f"<div>{long[:176]}</div><article><p>{long}</p><figure><img src=x><figcaption>A caption.</figcaption></figure></article><div>{long[:90]}</div>"
+    assert main_text.main_text(page) == f"{long.strip()}\nA caption."
+    assert main_text.main_text(f"<article><p>{long}</p></article><div>{long[:99]}</div><article><p>{long}</p></article>") == f"{long.strip()}\n{long.strip()}"
+
+
 def test_pages_without_html(spark):
     rows = spark.createDataFrame([(1, "u", None), (2, None, "<article>é</article>")], "page_id long, url string, html string")
     assert [tuple(r) for r in main_text.extract_main_text(rows).orderBy("page_id").collect()] == [(1, "u", "", 0), (2, None, "é", 1)]
