@@ -18,6 +18,9 @@ WINDOW, LEAST_WORDS = 6, 3
 #: Shorter questions are looked for word by word, without other values.
 LEAST_ASKED = 9
 
+#: Questions of fewer words, such as "Yes", are no leak wherever they stand.
+LEAST_EXACT = 3
+
 #: Words that may be put in or left out between two runs of one copy.
 NEAR = 3
 
@@ -70,7 +73,7 @@ def phrases(rows: DataFrame, key: str, size: int) -> DataFrame:
 
 def exact_leaks(docs: DataFrame, items: DataFrame) -> DataFrame | None:
     """Documents that have all words of a question one after the other, found by its first words; None without questions."""
-    asked = items.select("item_id", once(_split(F.col("text"))).alias("asked")).where(F.size("asked") > 0)
+    asked = items.select("item_id", once(_split(F.col("text"))).alias("asked")).where(F.size("asked") >= LEAST_EXACT)
     asked = asked.withColumn("size", F.least(F.size("asked"), F.lit(WINDOW)))
     first = F.xxhash64(F.slice("asked", F.lit(1), F.col("size"))).alias("window")
     asked = materialize(asked.select("item_id", "asked", "size", F.lit(0).alias("item_place"), F.size("asked").alias("n_asked"), first))
@@ -146,7 +149,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     has in runs) and ``verbatim`` (whether the placeholders agree too).  Of a question at least ``least_share``
     or ``least_run`` words must agree, and never fewer than nine (eight of nine), which a common phrase such as
     "what is the value of the" does not reach.  Questions of fewer than nine words, and those made mostly of
-    placeholders, are found only where all their words stand as they are, since their templates turn up by chance.  Rows without text or id have no leaks; equal questions are reported each.
+    placeholders, are found only where all their words stand as they are, since their templates turn up by chance;
+    questions of one or two words are never leaks.  Rows without text or id have no leaks; equal questions are reported each.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()

@@ -177,6 +177,7 @@ def test_short_questions_and_lists_of_numbers_are_found_as_they_are(spark):
     assert leaks(spark, docs, "What is the capital of France?") == [(0, 6, True)]
     assert leaks(spark, docs, "1, 2, 3, 5, 8, 13, 21, 34, 55, 89") == [(2, 10, True)]
     assert leaks(spark, docs, "Capital of France?") == [(0, 3, True)]
+    assert leaks(spark, ["So he said yes and left."], "Yes") == []
 
 
 def test_classifiers_on_held_out_rows(spark, data_dir):
