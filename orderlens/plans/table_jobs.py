@@ -9,7 +9,7 @@ compacted histories, synthetic histories) write below the session's shared
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import activity, approx, bursts, metrics, normalize, order_state, quality, rankings, reasons
+from orderlens.operators import activity, approx, bursts, metrics, normalize, order_state, point_in_time, quality, rankings, reasons, seasonal
 from orderlens.sources import tables
 
 
@@ -469,3 +469,36 @@ def repair_day_folders(spark: SparkSession, base: str) -> DataFrame:
     from orderlens.sources.workspace import new_run_folder
 
     return upkeep.repair_day_folders(tables.order_events(spark, base), tables.alert_events(spark, base), new_run_folder(spark, "repaired-history"))
+
+
+def erase_buyers(spark: SparkSession, base: str, buyers: tuple[int, ...] = (777, 1000, 1001)) -> DataFrame:
+    """Both histories without the buyers who asked to be erased and all their orders and alerts."""
+    from orderlens.plans import upkeep
+    from orderlens.sources.workspace import new_run_folder
+
+    return upkeep.erase_buyers(tables.order_events(spark, base), tables.alert_events(spark, base), buyers, new_run_folder(spark, "erased-buyers"))
+
+
+def alert_order_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Each alert with its order as it stood at detection."""
+    return point_in_time.alert_order_as_of(_orders(spark, base), _alerts(spark, base))
+
+
+def buyer_history_at_order(spark: SparkSession, base: str) -> DataFrame:
+    """Each order with what was known of its buyer when it was placed."""
+    return point_in_time.buyer_history_at_order(_orders(spark, base), _alerts(spark, base))
+
+
+def hourly_volume_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Hours with far more or fewer order events than usual for that weekday and hour."""
+    return seasonal.hourly_volume_anomalies(_orders(spark, base))
+
+
+def report_for_any_period(spark: SparkSession, base: str) -> DataFrame:
+    """The report summary of the last 7, 30 and 90 days up to each day, from stored day summaries."""
+    from orderlens.plans import period_reports
+    from orderlens.sources.workspace import new_run_folder
+
+    path = new_run_folder(spark, "day-summaries")
+    period_reports.write_day_summaries(tables.order_events(spark, base), tables.alert_events(spark, base), path)
+    return period_reports.report_for_periods(spark, path, spans=(7, 30, 90))

@@ -4,6 +4,8 @@ Neither changes the files that it reads: the clean history goes to new ``orders`
 roots below ``target``, in the stored JSON format.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,6 +87,23 @@ def repair_day_folders(orders: DataFrame, alerts: DataFrame, target: str, max_li
     return rows
 
 
+def erase_buyers(orders: DataFrame, alerts: DataFrame, buyers: Sequence[int], target: str, max_lines: int = 5_000) -> DataFrame:
+    """Write both stored histories without some buyers, and return the rows that stay.
+
+    A row goes if it names a buyer of ``buyers``, or an order that any row of either history links to one, so events
+    that leave the buyer out go too.
+    """
+    rows = _one_shape(orders, alerts, "parts", lambda parts: parts, *FOLDER)
+    listed = F.coalesce(F.col("userId").isin(list(buyers)), F.lit(False))
+    erased = rows.where(listed & F.col("orderId").isNotNull()).select("orderId").distinct()
+    others = rows.where(~listed)
+    # Rows without an order id stay out of the join, where they would meet in one task.
+    kept = others.where("orderId IS NOT NULL").join(erased, "orderId", "left_anti").select(rows.columns)
+    kept = materialize(kept.union(others.where("orderId IS NULL")))
+    _write_histories(kept, F.col("parts"), target, max_lines)
+    return kept
+
+
 # Reference SQL (DuckDB) for the folders that rows belong in.
 DUE_FOLDERS_SQL = f"""
 WITH created AS (SELECT orderId, min({decode_time_parts_sql("createdAt")})::DATE AS created
@@ -100,3 +119,13 @@ SELECT source, eventType, storedAt, orderId, userId, total, itemCount, razones,
   coalesce(year(due), year)::INT AS year, coalesce(month(due), month)::INT AS month, coalesce(day(due), day)::INT AS day,
   due IS NOT NULL AND (year(due), month(due), day(due)) IS DISTINCT FROM (year, month, day) AS moved
 FROM both_histories"""
+
+# Reference SQL (DuckDB) for the rows that stay once buyers 777, 1000 and 1001 are erased.
+ERASE_BUYERS_SQL = """
+WITH both_histories AS (
+  SELECT 'orders' AS source, eventType, storedAt, orderId, userId, total, itemCount, NULL::VARCHAR[] AS razones, createdAt AS parts, year, month, day FROM order_events
+  UNION ALL
+  SELECT 'alerts', eventType, storedAt, orderId, userId, total, NULL, razones, detectedAt, year, month, day FROM alert_events),
+erased AS (SELECT DISTINCT orderId FROM both_histories WHERE userId IN (777, 1000, 1001) AND orderId IS NOT NULL)
+SELECT * FROM both_histories b WHERE coalesce(userId NOT IN (777, 1000, 1001), true)
+  AND NOT EXISTS (SELECT 1 FROM erased e WHERE e.orderId = b.orderId)"""
