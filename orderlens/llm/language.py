@@ -21,6 +21,9 @@ COLUMNS = 4096
 LANDMARKS = 96
 UNDETERMINED = "und"
 
+#: Texts in the learned languages score 0.22 and more once they have twenty letters, texts in other scripts up to 0.11.
+LEAST_SCORE = 0.15
+
 #: Letters in lower case; every other ASCII byte becomes a space.
 FOLD = np.array([ord(chr(b).lower()) if b < 128 and chr(b).isalpha() else b if b >= 128 else 32 for b in range(256)], dtype=np.uint32)
 
@@ -133,3 +136,16 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray] | N
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
     return docs.select(F.col("doc_id").cast("long"), "text", lettered).mapInArrow(predictions, "doc_id long, lang_pred string, score double")
+
+
+def in_no_language(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray] | None) -> DataFrame:
+    """``doc_id`` of the rows whose text has no letter or is in none of the learned languages.
+
+    A text with one to nineteen letters is too short to tell, so it is never among them.  Without a model only texts
+    without letters are.
+    """
+    letterless = F.col("text").isNull() | ~F.col("text").rlike(r"\p{L}")
+    if model is None:
+        return docs.where(letterless).select("doc_id")
+    judged = docs.where(letterless | F.col("text").rlike(r"^(?:\P{L}*+\p{L}){20}"))
+    return predict(judged, model).where(F.col("score") < LEAST_SCORE).select("doc_id")

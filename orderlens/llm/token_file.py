@@ -8,6 +8,7 @@ segment and are stored the same way.
 """
 
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -155,3 +156,21 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     found = stored.mapInArrow(documents, "doc_id long, place long, n_tokens long, ids_crc32 long, shard int, part int")
     joined = found.join(starts, ["shard", "part"])
     return joined.select("doc_id", (F.col("segment_start") + F.col("place")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def read_document(spark: SparkSession, path: str, doc_id: int) -> np.ndarray | None:
+    """The token ids of one document of a token file, or None if it has no such document.
+
+    Only the segment that holds the document is fetched, and in it only single boundaries are looked up.
+    """
+    named = spark.read.parquet(path).where("n_documents > n_unnamed")
+    place = named.where(F.col("doc_first") <= doc_id).agg(F.max(F.struct("doc_first", "shard", "part")).alias("place")).first()["place"]
+    if place is None:
+        return None
+    row = named.where((F.col("shard") == place["shard"]) & (F.col("part") == place["part"])).first()
+    ends, names = (EliasFano(*(row[f"{x}_{part}"] for part in ("first", "low_bits", "low", "high", "select"))) for x in ("end", "doc"))
+    at = bisect_left(range(row["n_documents"] - row["n_unnamed"]), doc_id, key=names.__getitem__)
+    if at == row["n_documents"] - row["n_unnamed"] or names[at] != doc_id:
+        return None
+    at += row["n_unnamed"]
+    return np.frombuffer(row["ids"], dtype=f"<u{row['id_bytes']}")[ends[at - 1] if at else 0 : ends[at]]
