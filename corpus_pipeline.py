@@ -6,7 +6,6 @@ Rows without ``doc_id`` cannot be told apart, so no stage removes them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlens.llm import language, leakage, near_dedup, packing, toxicity
 from orderlens.llm.tokenizing import tokenizer_path
@@ -25,9 +24,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove documents that are in no language."""
-    predicted = language.predict(docs, language.train(docs))
-    return _without(docs, predicted.where(F.col("lang_pred") == language.UNDETERMINED))
+    """Remove documents that are in none of the languages of the corpus, or in no language at all."""
+    return _without(docs, language.in_no_language(docs, language.train(docs)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
