@@ -37,6 +37,8 @@ def test_token_file_round_trip(spark, odd, scratch):
         ids = np.array([*direct.encode(row.text or "", add_special_tokens=False).ids, 1], "<u4")
         assert found[row.doc_id][1:] == (place, len(ids), zlib.crc32(ids.tobytes()))
         place += len(ids)
+        assert token_file.read_document(spark, f"{scratch}/ids", row.doc_id).tolist() == ids.tolist()
+    assert token_file.read_document(spark, f"{scratch}/ids", 1) is None is token_file.read_document(spark, f"{scratch}/ids", -5)
 
 
 def test_elias_fano_returns_every_value():
@@ -53,6 +55,16 @@ def test_packing_has_no_gaps_and_few_sequences(spark, odd):
         assert row.offset == ends.get(row.sequence_id, 0)
         ends[row.sequence_id] = row.offset + row.length
     assert max(ends.values()) <= 64 and len(ends) == -(-sum(ends.values()) // 64)
+    direct, pieces = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json")), {}
+    for row in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
+        pieces.setdefault(row.doc_id, []).append(row)
+    assert len(pieces) == len(ODD)
+    for doc in odd.collect():
+        ids, place = np.array([*direct.encode(doc.text or "", add_special_tokens=False).ids, 2], "<u4"), 0
+        for row in pieces[doc.doc_id]:
+            assert (row.start, row.ids_crc32) == (place, zlib.crc32(ids[place : place + row.length].tobytes()))
+            place += row.length
+        assert place == len(ids) and (len(ids) > 64 or len(pieces[doc.doc_id]) == 1)
 
 
 def test_plan_uses_each_length_as_often_as_it_occurs():
