@@ -502,3 +502,18 @@ def report_for_any_period(spark: SparkSession, base: str) -> DataFrame:
     path = new_run_folder(spark, "day-summaries")
     period_reports.write_day_summaries(tables.order_events(spark, base), tables.alert_events(spark, base), path)
     return period_reports.report_for_periods(spark, path, spans=(7, 30, 90))
+
+
+def line_schema_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Fields and JSON types of the raw lines, with the days they occur."""
+    from orderlens.operators import drift
+
+    return drift.line_schema_drift(tables.history_lines(spark, base))
+
+
+def nightly_history_load(spark: SparkSession, base: str) -> DataFrame:
+    """Load the raw lines into fresh typed tables, one day folder after another; the account of each folder."""
+    from orderlens.plans import nightly
+    from orderlens.sources.workspace import new_run_folder
+
+    return nightly.load_day_folders(tables.history_lines(spark, base), new_run_folder(spark, "loaded-history"))

@@ -20,7 +20,7 @@ FOLDER = ("year", "month", "day")
 SHARED = ("eventType", "storedAt", "orderId", "userId", "total")
 
 
-def _one_shape(orders: DataFrame, alerts: DataFrame, time: str, decode, *others: str) -> DataFrame:
+def one_shape(orders: DataFrame, alerts: DataFrame, time: str, decode, *others: str) -> DataFrame:
     """Both stored histories with a ``source`` and their time, passed through ``decode``, in one column ``time``."""
     no_reasons, no_items = F.lit(None).cast("array<string>").alias("razones"), F.lit(None).cast("int").alias("itemCount")
     left = orders.select(F.lit("orders").alias("source"), *SHARED, "itemCount", no_reasons, decode(F.col("createdAt")).alias(time), *others)
@@ -47,7 +47,7 @@ def consolidate_history(lines: DataFrame, target: str, max_lines: int = 5_000) -
         parse_lines(order_lines(lines), STORED_ORDER_SCHEMA, keep=("path",)),
         parse_lines(alert_lines(lines), STORED_ALERT_SCHEMA, keep=("path",)),
     ]
-    found = _one_shape(*stored, "eventTime", decode_time_parts, *FOLDER, "path")
+    found = one_shape(*stored, "eventTime", decode_time_parts, *FOLDER, "path")
     fields = [c for c in found.columns if c not in (*FOLDER, "path")]
     found = found.where(F.coalesce(*[F.col(c).cast("string") for c in fields[1:]]).isNotNull())
     single = F.col("path").contains("/orders/") | F.col("path").contains("/alerts/")
@@ -67,7 +67,7 @@ def with_due_folders(orders: DataFrame, alerts: DataFrame) -> DataFrame:
     """
     created = orders.where("eventType = 'CREATED' AND orderId IS NOT NULL").groupBy(F.col("orderId").alias("created_order"))
     created = created.agg(utc_date(F.min(decode_time_parts(F.col("createdAt")))).alias("created")).where("created IS NOT NULL")
-    rows = _one_shape(orders, alerts, "parts", lambda parts: parts, *FOLDER)
+    rows = one_shape(orders, alerts, "parts", lambda parts: parts, *FOLDER)
     own = F.when(F.col("source") == "orders", utc_date(decode_time_parts(F.col("parts"))))
     rows = rows.withColumn("own", own)
     # Only rows that need their order's date are joined, so rows without an order id never meet in one task.
@@ -93,7 +93,7 @@ def erase_buyers(orders: DataFrame, alerts: DataFrame, buyers: Sequence[int], ta
     A row goes if it names a buyer of ``buyers``, or an order that any row of either history links to one, so events
     that leave the buyer out go too.
     """
-    rows = _one_shape(orders, alerts, "parts", lambda parts: parts, *FOLDER)
+    rows = one_shape(orders, alerts, "parts", lambda parts: parts, *FOLDER)
     listed = F.coalesce(F.col("userId").isin(list(buyers)), F.lit(False))
     erased = rows.where(listed & F.col("orderId").isNotNull()).select("orderId").distinct()
     others = rows.where(~listed)
