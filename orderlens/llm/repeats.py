@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm import packed
-from orderlens.llm.words import as_text, hash_words, row_of, sequence_hashes, text_runs
+from orderlens.llm.words import AS_IS, as_text, hash_words, row_of, sequence_hashes, text_runs
 
 #: Words whose suffixes a task settles among themselves at once.
 CHUNK_WORDS = 1 << 21
@@ -41,7 +41,7 @@ def _suffixes(batches: Iterator[pa.RecordBatch], words: int, prefixes: tuple[int
     for batch in batches:
         texts, names = as_text(batch.column("text")), batch.column("name").to_numpy()
         for first, last in text_runs(texts):
-            found = hash_words(texts, first, last)
+            found = hash_words(texts, first, last, letters=AS_IS)
             keys, rows = sequence_hashes(found.hashes, words), row_of(found.bounds)
             inside = rows[: len(keys)] == rows[words - 1 :]
             run = {"key": keys[inside], "name": names[first + rows[: len(keys)][inside]]}
@@ -141,7 +141,7 @@ def drop_repeats(docs: DataFrame, words: int = 50) -> DataFrame:
     def cut(batch: pa.RecordBatch, found: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
         texts, names = as_text(batch.column("text")), batch.column("name").to_numpy()
         for first, last in text_runs(texts):
-            run = hash_words(texts, first, last)
+            run = hash_words(texts, first, last, letters=AS_IS)
             rows, keys = row_of(run.bounds), sequence_hashes(run.hashes, words)
             change = np.zeros(len(rows) + 1, np.int64)
             if len(found["key"]) and len(keys):

@@ -3,7 +3,8 @@
 Tasks receive documents as Arrow batches.  These helpers look at the UTF-8 bytes of a run
 of documents at once, so the cost for each byte stays small and no Python object is made
 for a word.  A word is a run of bytes other than space and the five ASCII control spaces
-(0x09 to 0x0D), or of another set of bytes that the caller names; A-Z count as a-z.
+(0x09 to 0x0D), or of another set of bytes that the caller names; A-Z count as a-z unless the
+caller tells them apart.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,9 @@ RUN_BYTES = 2 << 20
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
-LOWER = np.arange(256, dtype=np.uint64) + 1
+#: What a byte counts as in a word: itself, or the same for A-Z and a-z.
+AS_IS = np.arange(256, dtype=np.uint64) + 1
+LOWER = AS_IS.copy()
 LOWER[ord("A") : ord("Z") + 1] += 32
 #: Bytes that belong to words: all but white space; or letters, digits and non-ASCII only.
 NOT_SPACE = np.ones(256, dtype=bool)
@@ -78,9 +81,9 @@ def as_text(column: pa.Array) -> pa.Array:
     return pc.fill_null(column.cast(pa.large_string()), "")
 
 
-def hash_words(texts: pa.Array, first: int, last: int, word_bytes: np.ndarray = NOT_SPACE, stem_bytes: int = 0) -> Words:
+def hash_words(texts: pa.Array, first: int, last: int, word_bytes: np.ndarray = NOT_SPACE, stem_bytes: int = 0, letters: np.ndarray = LOWER) -> Words:
     """Hash the words of rows ``first`` to ``last``, which are runs of ``word_bytes``, and their
-    first ``stem_bytes`` bytes if there are to be stems.
+    first ``stem_bytes`` bytes if there are to be stems.  ``letters`` says which bytes count as equal.
 
     Equal words have equal hashes wherever they stand, in any batch and on any machine.
     """
@@ -100,7 +103,7 @@ def hash_words(texts: pa.Array, first: int, last: int, word_bytes: np.ndarray =
     bounds = np.searchsorted(starts, ends - ends[0])
     if not len(starts):
         return Words(none, bounds, starts, none)
-    values = LOWER[data]
+    values = letters[data]
     values *= powers(BASE, size)
     values[~inside] = 0
     to_start = powers(INVERSE, size)[starts]

@@ -44,5 +44,12 @@ def test_repeats_equal_a_lookup_of_every_window(spark, monkeypatch, chunk, bucke
     assert found == kept_words(rows, 7)
 
 
+def test_words_that_differ_in_case_are_no_repeat(spark):
+    rows = [(1, "One two three four"), (2, "one two three four"), (3, "x One two three"), (4, "two THREE four two three four")]
+    docs = spark.createDataFrame([(i, t, "n", 1) for i, t in rows], DOCS)
+    found = sorted([tuple(r) for r in repeats.drop_repeats(docs, words=3).collect()], key=str)
+    assert found == kept_words(rows, 3) == [(1, rows[0][1], 4, 0), (2, "one", 4, 3), (3, "x", 4, 3), (4, "two THREE four", 6, 3)]
+
+
 def test_no_rows(spark):
     assert repeats.drop_repeats(spark.createDataFrame([], DOCS), words=7).collect() == []
