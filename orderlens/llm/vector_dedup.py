@@ -2,10 +2,12 @@
 
 Unit vectors are sorted by the cells of a grid over their leading principal dimensions.  The grid is
 as wide as the largest distance of a link, so the sequence falls into blocks of which most are
-provably too distant from each other.  Blocks that are not are joined pair by pair in
-tasks, where both sequences are halved again and again and distant intervals are skipped.
+provably too distant from each other.  The sequence is also cut into a few strips, and a task joins
+the blocks of two strips pair by pair.  Both sequences are halved again and again and distant intervals are
+skipped.  So a block is sent once for each strip, not for each block that it is compared with.
 """
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +24,10 @@ LEADING = 4
 #: Vectors in a block, and in an interval that is compared as a whole.
 BLOCK, INTERVAL = 2_048, 512
 
+#: Strips of the sequence, and the most numbers in the vectors of one, which bounds what a task has in memory.
+#: Very many vectors need more strips.
+STRIPS, STRIP_NUMBERS = 16, 1 << 23
+
 #: Vectors that the principal dimensions are taken from; these only steer what is skipped.
 SAMPLE = 5_000
 
@@ -111,8 +117,10 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups_of(batches, "block"):
-            rows = _unit(_matrix(group.column("embedding"), width))
-            places = rows @ axes
+            rows = _matrix(group.column("embedding"), width)
+            places = _unit(rows) @ axes
+            if np.array_equal(rows, rows.astype(np.float32)):  # takes half the space
+                rows = rows.astype(np.float32)
             yield pa.RecordBatch.from_pylist([{"block": group.column("block")[0].as_py(), "low": places.min(0).tolist(), "high": places.max(0).tolist(), "ids": group.column("first_id").to_numpy().tobytes(), "copies": group.column("copies").to_numpy().tobytes(), "rows": rows.tobytes()}])
 
     in_blocks = placed.mapInArrow(numbered, "first_id long, copies long, embedding array<double>, place double, block long")
@@ -127,33 +135,41 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     distance = F.aggregate(apart, F.lit(0.0), lambda total, x: total + x * x)
     pairs = left.join(right, "cell").where((F.col("a") <= F.col("b")) & (distance <= side * side)).select("a", "b").distinct()
 
+    strip = min(-(-blocks // STRIPS), max(1, STRIP_NUMBERS // (BLOCK * width)))  # in blocks
+    strips = -(-blocks // strip)
+
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                row = {name: batch.column(name)[k].as_py() for name in batch.schema.names}
-                one, two = (np.frombuffer(row[f"rows_{x}"]).reshape(-1, width) for x in "ab")
-                same = row["a"] == row["b"]
-                ids = np.concatenate([np.frombuffer(row[f"ids_{x}"], dtype=np.int64) for x in ("a" if same else "ab")])
-                copies = [np.frombuffer(row[f"copies_{x}"], dtype=np.int64) for x in "ab"]
-                shift = 0 if same else len(one)
-                count, label = np.zeros(len(ids)), np.arange(len(ids))
-                for i, j in join_blocks(one, two, axes, least):
-                    if same:
+        for group in groups_of(batches, "tile"):
+            left, right = divmod(group.column("tile")[0].as_py(), strips)
+            numbers = group.column("block").to_pylist()
+            parts = [np.frombuffer(x, dtype=np.int64) for x in group.column("ids").to_pylist()]
+            copies = [np.frombuffer(x, dtype=np.int64) for x in group.column("copies").to_pylist()]
+            rows = [_unit(np.frombuffer(x, f"f{len(x) // (len(p) * width)}").reshape(-1, width)) for x, p in zip(group.column("rows").to_pylist(), parts)]
+            ids, begins = np.concatenate(parts), np.cumsum([0, *map(len, parts)])
+            count, label = np.zeros(len(ids)), np.arange(len(ids))
+            for x, y in itertools.product(range(len(numbers)), repeat=2):
+                if numbers[x] > numbers[y] or (numbers[x] // strip, numbers[y] // strip) != (left, right):
+                    continue
+                for i, j in join_blocks(rows[x], rows[y], axes, least):
+                    if x == y:
                         i, j = i[i != j], j[i != j]
-                    count[: len(one)] += np.bincount(i, weights=copies[1][j], minlength=len(one))
-                    if not same:
-                        count[shift:] += np.bincount(j, weights=copies[0][i], minlength=len(two))
-                    j = j + shift
+                    else:
+                        count[begins[y] : begins[y + 1]] += np.bincount(j, weights=copies[x][i], minlength=len(rows[y]))
+                    count[begins[x] : begins[x + 1]] += np.bincount(i, weights=copies[y][j], minlength=len(rows[x]))
+                    i, j = i + begins[x], j + begins[y]
                     while len(i := i[differ := label[i] != label[j]]):
                         j = j[differ]
                         label[label == label[j[0]]] = label[i[0]]
                     del differ
-                found = np.flatnonzero(count)
-                if len(found):
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(ids[label[found]]), pa.array(count[found].astype(np.int64))], names=["a", "b", "n"])
-
-    sides = [in_blocks.select(F.col("block").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("ids", "copies", "rows"))) for x in "ab"]
-    links = materialize(pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(linked, "a long, b long, n long"))
+            found = np.flatnonzero(count)
+            if len(found):
+                yield pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(ids[label[found]]), pa.array(count[found].astype(np.int64))], names=["a", "b", "n"])
+
+    tile = F.floor(F.col("a") / strip) * strips + F.floor(F.col("b") / strip)
+    sent = pairs.select(tile.alias("tile"), F.explode(F.array("a", "b")).alias("block")).distinct()
+    tiles = sent.join(in_blocks.select("block", "ids", "copies", "rows"), "block").select("tile", "block", "ids", "copies", "rows")
+    tiles = tiles.repartition("tile").sortWithinPartitions("tile", "block")
+    links = materialize(tiles.mapInArrow(linked, "a long, b long, n long"))
     counts = materialize(links.groupBy(F.col("a").alias("counted")).agg(F.sum("n").alias("n")))
     groups = materialize(components(links.select("a", "b")))
     named = usable.join(points, "embedding").select("vec_id", "first_id", "copies").join(counts, F.col("first_id") == F.col("counted"), "left").join(groups, F.col("first_id") == F.col("node"), "left")

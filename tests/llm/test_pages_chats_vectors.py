@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pytest
 
 from orderlens.llm import chat_format, main_text, vector_dedup
 
@@ -65,7 +66,9 @@ def test_attachments_become_placeholders_in_order(spark):
     assert row.attachment_tokens == 762 and row.mask_start == row.mask_end
 
 
-def test_vector_links_equal_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("strips", [1, 3, 16])
+def test_vector_links_equal_all_pairs(spark, monkeypatch, strips):
+    monkeypatch.setattr(vector_dedup, "STRIPS", strips)
     monkeypatch.setattr(vector_dedup, "BLOCK", 60)
     monkeypatch.setattr(vector_dedup, "INTERVAL", 16)
     random = np.random.default_rng(2)
