@@ -66,40 +66,32 @@ def _replace_folder(rows: DataFrame, path: str, fmt: str) -> None:
     writer.partitionBy("source", *FOLDER).format(fmt).save(path)
 
 
-def _new_events(today: DataFrame, known: DataFrame) -> DataFrame:
-    """The events of ``today`` that are not ``known``, compared by all fields; null equals null."""
+def _new_events(events: DataFrame, before: DataFrame, run: str) -> DataFrame:
+    """Each event that was not loaded ``before``, once, under its earliest day folder; stored by day folder.
+
+    Events are compared by all fields; null equals null.
+    """
     fields = [field.split()[0] for field in FIELDS.split(", ")]
-    old = known.select(*[F.col(c).alias(f"old_{c}") for c in ("source", "eventDay", *fields)])
+    first = events.groupBy("source", "eventDay", *fields).agg(F.min(F.struct(*FOLDER)).alias("folder"))
+    old = before.select(*[F.col(c).alias(f"old_{c}") for c in ("source", "eventDay", *fields)])
     # Good lines always have an order id and a time, so these spread the join.
     same = [F.col(c) == F.col(f"old_{c}") for c in ("source", "eventDay", "orderId", "eventTime")]
     same += [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in fields if c not in ("orderId", "eventTime")]
-    return today.join(old, same, "left_anti")
+    new = first.join(old, same, "left_anti").select(*fields, "eventDay", "source", "folder.*")
+    new.hint("rebalance", *FOLDER).write.partitionBy(*FOLDER).parquet(f"{run}/new")
+    return events.sparkSession.read.schema(new.schema).parquet(f"{run}/new")
 
 
-def _load_day(checked: DataFrame, events: DataFrame, before: DataFrame, target: str, found: list[Row]) -> None:
-    """Load one day folder of both histories; ``found`` has the counts of each.
-
-    Known are the events loaded ``before`` this run, and those of its earlier folders.
-    """
-    day = found[0]
-    this_day = " AND ".join(f"{c} = {day[c]}" for c in FOLDER)
+def _load_day(checked: DataFrame, new: DataFrame, target: str, found: list[Row]) -> None:
+    """Load one day folder of both histories; ``found`` has the counts of each."""
+    this_day = " AND ".join(f"{c} = {found[0][c]}" for c in FOLDER)
     if any(row.quarantined for row in found):
         _replace_folder(checked.where(this_day).where("reason IS NOT NULL"), f"{target}/quarantine", "json")
-    counts = {}
-    days = [d for row in found if row.events for d in (row.firstDay, row.lastDay)]
-    if days:
-        events = events.drop("copies")
-        earlier = events.where(f"struct(year, month, day) < struct({day.year}, {day.month}, {day.day})")
-        # Equal events have equal days, so only files with these days are read.
-        known = before.unionByName(earlier).where(F.col("eventDay").between(min(days), max(days)))
-        new = _new_events(events.where(this_day), known).persist()
-        counts = {r.source: r["count"] for r in new.groupBy("source").count().collect()}
-        _replace_folder(new, f"{target}/events", "parquet")
-        new.unpersist()
+    if any(row.newEvents for row in found):
+        _replace_folder(new.where(this_day), f"{target}/events", "parquet")
     rows = []
     for row in found:
-        new_events = counts.get(row.source, 0)
-        account = {"newEvents": new_events, "repeatedEvents": row.events - new_events}
+        account = {"newEvents": row.newEvents, "repeatedEvents": row.events - row.newEvents}
         rows.append({c: row[c] for c in ("source", *FOLDER, "lines", "quarantined")} | account)
     written = checked.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
     written = written.select(*[F.col(c).cast(kind) for c, kind in (column.split() for column in LOADS.split(", "))])
@@ -119,16 +111,20 @@ def load_day_folders(lines: DataFrame, target: str, most_days: int | None = None
     spark.createDataFrame([], EVENTS).write.mode("append").partitionBy("source", *FOLDER).parquet(f"{target}/events")
     spark.createDataFrame([], QUARANTINE).write.mode("append").partitionBy("source", *FOLDER).json(f"{target}/quarantine")
     loads = spark.read.schema(LOADS).parquet(f"{target}/loads")
-    checked, events = _stage(lines, loads, new_run_folder(spark, "nightly-load"))
+    run = new_run_folder(spark, "nightly-load")
+    checked, events = _stage(lines, loads, run)
+    # What a stopped run left of a folder without a row in the table of loads doesn't count as loaded.
+    before = loaded_events(spark, target).join(F.broadcast(loads.select(*FOLDER).distinct()), list(FOLDER), "left_semi")
+    # What is new is settled for all folders at once, so a folder only has its own rows to write.
+    new = _new_events(events, before, run)
     keys = ["source", *FOLDER]
     counts = checked.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"), F.count("reason").alias("quarantined"))
-    sizes = events.groupBy(*keys).agg(F.sum("copies").alias("events"), F.min("eventDay").alias("firstDay"), F.max("eventDay").alias("lastDay"))
+    counts = counts.join(events.groupBy(*keys).agg(F.sum("copies").alias("events")), keys, "left")
+    counts = counts.join(new.groupBy(*keys).agg(F.count(F.lit(1)).alias("newEvents")), keys, "left")
     # Two rows per day folder, whatever the folders hold.
     by_day: dict[tuple, list[Row]] = {}
-    for row in counts.join(sizes, keys, "left").fillna(0, ["events"]).orderBy(*FOLDER).collect():
+    for row in counts.fillna(0, ["events", "newEvents"]).orderBy(*FOLDER).collect():
         by_day.setdefault((row.year, row.month, row.day), []).append(row)
-    # What a stopped run left of a folder without a row in the table of loads doesn't count as loaded.
-    before = loaded_events(spark, target).join(F.broadcast(loads.select(*FOLDER).distinct()), list(FOLDER), "left_semi")
     for found in list(by_day.values())[:most_days]:
-        _load_day(checked, events, before, target, found)
+        _load_day(checked, new, target, found)
     return spark.read.schema(LOADS).parquet(f"{target}/loads")
