@@ -11,21 +11,22 @@ from orderlens.operators.order_state import ORDER_VERSION_HISTORY_SQL, order_ver
 from orderlens.schemas import CREATED
 
 
-def running(rows: DataFrame, key: str, total: Callable[[str], Column], both: Callable[[Column, Column], Column], columns: list[str]) -> DataFrame:
-    """The rows of ``rows`` that ask (``asks``), with ``columns`` aggregated over all rows of their ``key`` up to them.
+def running(rows: DataFrame, key: str, totals: dict[str, Column], total: Callable[[Column], Column], both: Callable[[Column, Column], Column], last: int = 0) -> DataFrame:
+    """The rows of ``rows`` that ask (``asks``), with ``totals`` aggregated over all rows of their ``key`` up to them.
 
-    Rows are in the order of ``at`` and ``turn``.  ``total`` aggregates a column and ``both`` combines two such results.
+    Those of the same time (``at``) count too, unless ``last`` is -1 microsecond.  ``total`` aggregates such results and
+    ``both`` combines two.
     Each hour of a key is aggregated by itself and then gets the result of the hours before it, so a key with very many
     rows is spread over tasks, and only one row for each of its hours meets in one.
     """
     hourly = rows.withColumn("hour", utc_hour(F.col("at")))
-    in_hour = W.partitionBy(key, "hour").orderBy("at", "turn").rowsBetween(W.unboundedPreceding, W.currentRow)
+    in_hour = W.partitionBy(key, "hour").orderBy(F.unix_micros("at")).rangeBetween(W.unboundedPreceding, last)
     before = W.partitionBy(key).orderBy("hour").rowsBetween(W.unboundedPreceding, -1)
-    hours = hourly.groupBy(key, "hour").agg(*[total(c).alias(c) for c in columns])
-    earlier = hours.select(key, "hour", *[total(c).over(before).alias(f"earlier {c}") for c in columns])
-    asking = hourly.withColumns({c: total(c).over(in_hour) for c in columns}).where("asks")
+    hours = hourly.groupBy(key, "hour").agg(*[value.alias(c) for c, value in totals.items()])
+    earlier = hours.select(key, "hour", *[total(F.col(c)).over(before).alias(f"earlier {c}") for c in totals])
+    asking = hourly.select("*", *[value.over(in_hour).alias(f"now {c}") for c, value in totals.items()]).where("asks")
     found = asking.join(earlier, [key, "hour"])
-    return found.withColumns({c: both(F.col(f"earlier {c}"), F.col(c)) for c in columns}).select(rows.columns)
+    return found.select(*rows.columns, *[both(F.col(f"earlier {c}"), F.col(f"now {c}")).alias(c) for c in totals])
 
 
 def alert_order_as_of(orders: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -35,15 +36,16 @@ def alert_order_as_of(orders: DataFrame, alerts: DataFrame) -> DataFrame:
     version.  Both histories have decoded times.
     """
     versions = order_version_history(orders).select(
-        "orderId", F.col("validFrom").alias("at"), F.lit(0).alias("turn"), F.lit(False).alias("asks"),
+        "orderId", F.col("validFrom").alias("at"), F.lit(False).alias("asks"),
         F.struct(F.col("validFrom"), "version", F.col("total").alias("orderTotal"), "itemCount").alias("state"),
         F.lit(None).cast("long").alias("userId"), F.lit(None).cast("decimal(18,2)").alias("alertTotal"),
     )
     no_state = F.lit(None).cast(versions.schema["state"].dataType).alias("state")
-    asking = alerts.select("orderId", F.col("detectedAt").alias("at"), F.lit(1).alias("turn"), F.lit(True).alias("asks"), no_state, "userId", F.col("total").alias("alertTotal"))
+    asking = alerts.select("orderId", F.col("detectedAt").alias("at"), F.lit(True).alias("asks"), no_state, "userId", F.col("total").alias("alertTotal"))
     can_ask = F.col("orderId").isNotNull() & F.col("at").isNotNull()
-    found = running(versions.union(asking.where(can_ask)), "orderId", F.max, F.greatest, ["state"])
-    return found.union(asking.where(~can_ask)).select("orderId", "userId", F.col("at").alias("detectedAt"), "alertTotal", "state.version", "state.orderTotal", "state.itemCount")
+    found = running(versions.union(asking.where(can_ask)), "orderId", {"valid": F.max("state")}, F.max, F.greatest)
+    found = found.drop("state").withColumnRenamed("valid", "state")
+    return found.unionByName(asking.where(~can_ask)).select("orderId", "userId", F.col("at").alias("detectedAt"), "alertTotal", "state.version", "state.orderTotal", "state.itemCount")
 
 
 def buyer_history_at_order(orders: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -56,27 +58,30 @@ def buyer_history_at_order(orders: DataFrame, alerts: DataFrame) -> DataFrame:
     created = created.agg(F.max("userId").alias("userId"), F.min("createdAt").alias("createdAt"), F.max("total").alias("total"))
     detected = alerts.where("orderId IS NOT NULL").groupBy("orderId").agg(F.min("detectedAt").alias("detectedAt"), F.lit(True).alias("alerted"))
     placed = created.where("userId IS NOT NULL AND createdAt IS NOT NULL").join(detected, "orderId", "left")
+    placed = placed.withColumn("alerted", F.coalesce("alerted", F.lit(False)))
 
-    def moment(at: Column, asks: bool, day_ago: bool = False, placed: int = 0, amount: Column | None = None, alerted: int = 0) -> Column:
-        amount = F.lit(None).cast("decimal(18,2)") if amount is None else amount
-        fields = {"at": at, "turn": F.lit(0 if asks else 1), "asks": F.lit(asks), "day_ago": F.lit(day_ago), "n": F.lit(placed).cast("long"), "amount": amount.cast("decimal(38,2)"), "amounts": amount.isNotNull().cast("long"), "alerts": F.lit(alerted).cast("long")}
-        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    def moment(at: Column, kind: str) -> Column:
+        # Only rows that ask carry their order along.
+        order = [F.when(F.lit(kind == "placed"), F.col(c)).alias(c) for c in ("orderId", "total", "alerted")]
+        return F.struct(at.alias("at"), F.lit(kind == "placed").alias("asks"), F.lit(kind == "alerted").alias("alerts"), *order)
 
     at = F.col("createdAt")
     moments = F.array(
-        moment(at, asks=True),
-        moment(F.timestamp_micros(F.unix_micros(at) - MICROS_PER_DAY), asks=True, day_ago=True),
-        moment(at, asks=False, placed=1, amount=F.col("total")),
+        moment(at, "placed"),
+        moment(F.timestamp_micros(F.try_add(F.unix_micros(at), F.lit(MICROS_PER_DAY))), "over a day old"),
         # An order counts as alerted once it is both placed and detected; without a detection this time is null.
-        moment(F.when(F.col("detectedAt").isNotNull(), F.greatest(at, "detectedAt")), asks=False, alerted=1),
+        moment(F.when(F.col("detectedAt").isNotNull(), F.greatest(at, "detectedAt")), "alerted"),
     )
-    rows = placed.select("orderId", "userId", "createdAt", "total", F.coalesce("alerted", F.lit(False)).alias("alerted"), F.inline(moments)).where("at IS NOT NULL")
-    found = running(rows, "userId", F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), ["n", "amount", "amounts", "alerts"])
-    now = F.max(F.when(~F.col("day_ago"), F.struct("n", "amount", "amounts", "alerts")))
-    by_order = found.groupBy("orderId", "userId", "createdAt", "total", "alerted").agg(now.alias("now"), F.max(F.when(F.col("day_ago"), F.col("n"))).alias("day_ago"))
-    return by_order.select(
-        "orderId", "userId", "createdAt", "total", F.col("now.n").alias("earlierOrders"), (F.col("now.n") - F.col("day_ago")).alias("ordersLastDay"),
-        F.try_divide(F.col("now.amount").cast("double"), F.col("now.amounts")).alias("earlierAverage"), F.col("now.alerts").alias("earlierAlerted"), "alerted",
+    rows = placed.select("userId", F.inline(moments)).where("at IS NOT NULL")
+    totals = {
+        "earlierOrders": F.count_if("asks"), "old": F.count_if(~F.col("asks") & ~F.col("alerts")), "amount": F.sum("total"),
+        "amounts": F.count("total"), "earlierAlerted": F.count_if("alerts"),
+    }
+    found = running(rows, "userId", totals, F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), last=-1)
+    return found.select(
+        "orderId", "userId", F.col("at").alias("createdAt"), "total", "earlierOrders", (F.col("earlierOrders") - F.col("old")).alias("ordersLastDay"),
+        F.try_divide(F.col("amount").cast("double"), F.col("amounts")).alias("earlierAverage"), "earlierAlerted", "alerted",
     )
 
 

@@ -91,3 +91,10 @@ def test_reports_of_periods(spark, data_dir, dataset, scratch):
         exact, alerted = report_summary(orders.where(inside), alerts.where(inside)).first(), orders_with_alerts(alerts.where(inside)).first()[0]
         assert (row.totalOrders, row.totalAlerts, row.averageOrderTotal, row.averageItemCount) == (exact[0], exact[1], exact[3], exact[4])
         assert abs(row.ordersWithAlerts - alerted) <= max(1, 0.02 * alerted)
+
+
+def test_orders_are_not_regrouped_after_their_history_is_counted(spark, sf001, capsys):
+    table_jobs.buyer_history_at_order(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    # Only the events of an order and its alerts are brought together, for the orders and for the hours of each buyer.
+    assert plan.count("Exchange hashpartitioning(orderId") == 4
