@@ -6,6 +6,7 @@ task: they are written partitioned by day folder, at most ``max_lines`` lines pe
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_json_report(df: DataFrame, path: str) -> None:
@@ -23,6 +24,20 @@ def write_csv_report(df: DataFrame, path: str) -> None:
     writer.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path)
 
 
+def spread_by_day(lines: DataFrame, cols: list[str], most: int) -> DataFrame:
+    """``cols`` and ``line``, dealt so that a task gets whole runs of about ``most`` lines of a day.
+
+    Lines may repeat: copies go their own ways if they come from different tasks.  Each line is shuffled once.
+    """
+    per_day = lines.groupBy(*cols).agg(F.ceil(F.count(F.lit(1)) / F.lit(most)).alias("salts"))
+    per_day = per_day.select(*[F.col(c).alias(f"_{c}") for c in cols], "salts")
+    # One small row per day folder.
+    sized = lines.join(F.broadcast(per_day), [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in cols])
+    salt = F.pmod(F.xxhash64("line", F.spark_partition_id()), F.col("salts"))
+    # Rebalancing splits what is too much for a task, however many lines there are.
+    return sized.select(*cols, "line", salt.alias("_salt")).hint("rebalance", *cols, "_salt").select(*cols, "line")
+
+
 def write_day_partitioned_lines(
     lines: DataFrame,
     root: str,
@@ -36,29 +51,18 @@ def write_day_partitioned_lines(
 
     A large day is spread over several tasks by a hash of its lines, so a task that runs again
     after a lost executor writes the same lines.  Lines without a day folder are kept
-    under Spark's name for a null partition.  With ``salts`` unset, lines may repeat: each distinct line
-    is shuffled once with its number of copies, and every ``max_lines`` copies go their own way, so neither
-    a large day nor a line with very many copies meets in one task.  A caller whose lines are distinct and
+    under Spark's name for a null partition.  With ``salts`` unset, each day is spread by its size
+    (``spread_by_day``).  A caller whose lines are distinct and
     who knows the sizes passes ``salts`` (and ``tasks`` to fix the partition count).
     """
-    from pyspark.sql import functions as F
-
     cols, most = list(partition_cols), int(max_lines)
     if salts is None:
-        per_day = lines.groupBy(*cols).agg(F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(most))).cast("long").alias("salts"))
-        per_day = per_day.select(*[F.col(c).alias(f"_{c}") for c in cols], "salts")
-        copies = lines.groupBy(*cols, "line").agg(F.count(F.lit(1)).alias("copies"))
-        copies = copies.withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("copies") - 1) / most).cast("int"))))
-        lines = copies.join(per_day, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in cols])
-        salt = F.pmod(F.xxhash64("line", "run"), F.col("salts"))
-        rest = F.least(F.lit(most), F.col("copies") - F.col("run") * most).cast("int")
-        line = F.explode(F.array_repeat("line", rest)).alias("line")
+        salted = spread_by_day(lines, cols, most)
     else:
-        salt, line = F.pmod(F.xxhash64("line"), F.lit(max(int(salts), 1))), F.col("line")
-    keys = [*[F.col(c) for c in cols], salt]
-    salted = lines.repartition(int(tasks), *keys) if tasks else lines.repartition(*keys)
+        keys = [*[F.col(c) for c in cols], F.pmod(F.xxhash64("line"), F.lit(max(int(salts), 1)))]
+        salted = lines.repartition(int(tasks), *keys) if tasks else lines.repartition(*keys)
     (
-        salted.select(*cols, line)
+        salted.select(*cols, "line")
         .write.mode("overwrite")
         # Static mode replaces the whole root, so no day folder of an earlier run survives,
         # whatever the session's default.

@@ -12,7 +12,7 @@ from orderlens.operators.normalize import normalize_orders
 from orderlens.plans import landing, upkeep
 from orderlens.sources import tables
 from orderlens.sources.history import read_stored_alerts, read_stored_orders
-from orderlens.sources.sinks import write_csv_report, write_day_partitioned_lines
+from orderlens.sources.sinks import spread_by_day, write_csv_report, write_day_partitioned_lines
 
 
 def rows(found) -> Counter:
@@ -80,3 +80,14 @@ def test_copies_of_a_line_are_spread_and_kept(spark, scratch):
     assert written.select("value").exceptAll(lines.select("line")).count() == 0 == lines.select("line").exceptAll(written.select("value")).count()
     assert written.where("value = 'same'").select("file").distinct().count() >= 9
     assert written.groupBy("file").count().agg(F.max("count")).first()[0] <= 100
+
+
+def test_lines_are_shuffled_once_and_never_grouped(spark, capsys):
+    lines = spark.range(1000).selectExpr("'2026' AS year", "id % 3 AS month", "'24' AS day", "concat('line ', id) AS line")
+    spread = spread_by_day(lines, ["year", "month", "day"], 100)
+    assert spread.exceptAll(lines).count() == 0 == lines.exceptAll(spread).count()
+    capsys.readouterr()
+    spread.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 2  # the lines, and the sizes of the days
+    assert not any("Aggregate" in step and "line" in step for step in plan.splitlines())
