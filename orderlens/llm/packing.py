@@ -38,7 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
             column, names = as_text(batch.column("text")), batch.column("doc_id").to_pylist()
             rows = []
             for first, last in text_runs(column):
-                for name, ids in zip(names[first:last], encode.encode(column[first:last].to_pylist())):
+                for name, ids in zip(names[first:last], encode.encode_column(column[first:last])):
                     ids = memoryview(ids + end)
                     n = len(ids) // 4
                     start, stop, piece = 0, n % capacity or capacity, 0

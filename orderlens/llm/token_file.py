@@ -108,7 +108,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int) ->
         for batch in batches:
             column, names = as_text(batch.column("text")), batch.column("doc_id").to_pylist()
             for first, last in text_runs(column):
-                for name, ids in zip(names[first:last], encode.encode(column[first:last].to_pylist())):
+                for name, ids in zip(names[first:last], encode.encode_column(column[first:last])):
                     doc_ids.append(name)
                     texts.append(ids + end)
                     held += len(ids) // 4 + 1

@@ -2,7 +2,7 @@
 
 Both kinds of vocabulary used here never join text across a space that a non-space
 character follows, so the ids of a text are the ids of its space-separated pieces in order.
-Pieces repeat a lot; their ids are kept, and only new pieces reach the tokenizer.
+Marks after a word are pieces of their own.  Pieces repeat a lot; their ids are kept, and only new pieces reach the tokenizer.
 """
 
 import os
@@ -11,22 +11,60 @@ import struct
 from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
 
-#: Pieces that a worker keeps (some 300 MB).  When half of them are new, those not met again since are let go.
-KEPT_PIECES = 1_500_000
+#: Pieces that a worker keeps (some 100 MB; an executor can have more workers than cores).  When half of them are new,
+#: those not met again since are let go.
+KEPT_PIECES = 500_000
 
 #: A space before more white space: such a run has to stay in one piece.
 _SPACE_RUN = re.compile(r" \s")
 _BEFORE_WORD = re.compile(r"(?= \S)")
 
-#: ASCII marks without the apostrophe, which can join letters to marks.  Every vocabulary used here
-#: parts Latin letters from marks that follow them, and such a piece nowhere else.
-MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: First bytes of white space in UTF-8, and the white space of several bytes as numbers of three bytes.
+_WHITE = [c.encode() for c in map(chr, range(0x3001)) if c.isspace()]
+_WHITE_FIRST = np.isin(np.arange(256), [c[0] for c in _WHITE])
+_WHITE_WIDE = np.array([int.from_bytes(c.ljust(3, b"\0")) for c in _WHITE if len(c) > 1])
+
+#: ASCII marks that no special token has after a letter.  Every vocabulary used here parts letters from marks that follow them.
+MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{}~"
 _LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_IS_MARK = np.isin(np.arange(256), list(MARKS.encode()))
+_IS_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+_IS_LATIN_END = np.isin(np.arange(256), [c.encode()[1] for c in map(chr, range(0xC0, 0x100)) if _LATIN.fullmatch(c)])
 
 _encoders: dict[tuple[str, bool], "PieceEncoder"] = {}
 
 
+def piece_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where pieces begin in the UTF-8 bytes of some texts.
+
+    A piece begins with each text, at each space that a non-space character follows, at marks after a Latin letter, and
+    around a single line end between a letter or mark and a letter.  ``ends`` has 0 and the end of each text.
+    """
+    begins = np.zeros(len(data) + 1, dtype=bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    following = data[spaces + 1]
+    white = _WHITE_FIRST[following]
+    wide = np.flatnonzero(white & (following >= 0x80))
+    if len(wide):
+        a, b, c = (data.take(spaces[wide] + k, mode="clip").astype(np.int64) for k in (1, 2, 3))
+        white[wide] = np.isin(a << 16 | b << 8 | np.where(a < 0xE0, 0, c), _WHITE_WIDE)
+    begins[spaces[~white]] = True
+    letter = _IS_LETTER[data]
+    letter[1:] |= (data[:-1] == 0xC3) & _IS_LATIN_END[data[1:]]
+    mark = _IS_MARK[data]
+    begins[1:-1] |= letter[:-1] & mark[1:]
+    lines = np.flatnonzero(data[1:-1] == ord("\n")) + 1
+    lines = lines[(letter | mark)[lines - 1] & _IS_LETTER[data[lines + 1]] & ~np.isin(lines, ends) & ~np.isin(lines + 1, ends)]
+    begins[lines] = begins[lines + 1] = True
+    filled = np.diff(ends) > 0
+    last = ends[1:][filled] - 1
+    begins[last[data[last] == ord(" ")]] = False  # nothing follows the last character of a text
+    begins[ends[:-1][filled]] = True
+    return np.flatnonzero(begins[:-1])
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The file of vocabulary ``name`` in ``folder``, by default ``$TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -44,57 +82,31 @@ class PieceEncoder:
         from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenize = self.tokenizer.model.tokenize  # looking the model up costs more than a word
         self.spans = spans
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.drops_space, self.lowers = ids(" a") == ids("a"), ids("A") == ids("a")
-        self.line_end = np.array(ids("\n"), dtype="<u4").tobytes()
         # The model reads each byte as one character of this alphabet, in which ASCII letters and marks stay as they are.
         latin = [c for c in map(chr, range(128, 256)) if _LATIN.fullmatch(c)]
         alphabet = ByteLevel(add_prefix_space=False, use_regex=False)
         self.space, *others = [alphabet.pre_tokenize_str(c)[0][0] for c in (" ", *latin)]
         self.alphabet = str.maketrans(dict(zip(latin, others)))
 
-    def _model_ids(self, part: str) -> bytes:
-        """The ids of letters or marks, perhaps after a space, straight from the model."""
-        ids = self.known.get(part)
-        if ids is None:
-            word = part if part.isascii() else part.translate(self.alphabet)
-            tokens = self.tokenizer.model.tokenize(self.space + word[1:] if word[0] == " " else word)
-            self.known[part] = ids = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
-        return ids
-
     def _plain_ids(self, piece: str) -> bytes | None:
-        """The ids of a piece of Latin letters, marks or both; None for any other."""
-        head = piece.rstrip(MARKS)
-        letters = head[1:] if head[:1] == " " else head
-        marks = piece[len(head) :]
-        if not letters:  # marks keep the space before them
-            if not marks:
+        """The ids of Latin letters or of marks, perhaps after a space, straight from the model; None for any other piece."""
+        word = piece[1:] if piece[0] == " " else piece
+        if not word.isascii():
+            if not _LATIN.fullmatch(word):
                 return None
-            head, marks = piece, ""
-        elif not (letters.isalpha() and (letters.isascii() or _LATIN.fullmatch(letters))):
+            word = (word.lower() if self.lowers else word).translate(self.alphabet)
+        elif word.isalpha():
+            word = word.lower() if self.lowers else word
+        elif not word or word.strip(MARKS):
             return None
-        if self.drops_space and head[0] == " ":
-            head = head[1:]
-        ids = self._model_ids(head.lower() if self.lowers else head)
-        return ids + self._model_ids(marks) if marks else ids
-
-    def _learn_plain(self, pieces: list[str]) -> list[str]:
-        """Learn the plain pieces, also with single line ends between them; return the others."""
-        others, known = [], self.known
-        for piece in pieces:
-            if "\n" in piece:
-                lines = [known.get(line) or self._plain_ids(line) for line in piece.split("\n")]
-                ids = None if None in lines else self.line_end.join(lines)
-            else:
-                ids = self._plain_ids(piece)
-            if ids is None:
-                others.append(piece)
-            else:
-                known[piece] = ids
-        return others
+        tokens = self.tokenize(word if self.drops_space or piece[0] != " " else self.space + word)
+        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
 
     def _learn(self, pieces: Iterable[str]) -> None:
         if len(self.known) > KEPT_PIECES // 2:
@@ -105,7 +117,9 @@ class PieceEncoder:
             known.update((p, older[p]) for p in new if p in older)
             new = [p for p in new if p not in known]
         if not self.spans:
-            new = self._learn_plain(new)
+            found = [self._plain_ids(p) for p in new]
+            known.update((p, ids) for p, ids in zip(new, found) if ids is not None)
+            new = [p for p, ids in zip(new, found) if ids is None]
         for first in range(0, len(new), 10_000):
             part = new[first : first + 10_000]
             if self.spans:
@@ -125,10 +139,31 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        cut = [self.pieces(t) for t in texts]
-        self._learn(set().union(*cut))
-        ids = self.known.__getitem__
-        return [b"".join(map(ids, pieces)) for pieces in cut]
+        return self.encode_column(pa.array(texts, pa.large_string()))
+
+    def encode_column(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text of a column of large strings without nulls.
+
+        Python sees each distinct piece of the column once; the rest is done on whole arrays.
+        """
+        ends = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        first, ends = int(ends[0]), ends - ends[0]
+        if not ends[-1]:
+            return [b""] * len(texts)
+        data = np.frombuffer(texts.buffers()[2], dtype=np.uint8, count=int(ends[-1]), offset=first)
+        starts = piece_starts(data, ends)
+        offsets = np.append(starts, len(data))
+        pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
+        distinct, places = pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), pieces.indices.to_numpy()
+        self._learn(distinct)
+        found = [self.known[p] for p in distinct]
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
+        tokens = sizes[places]
+        after = np.cumsum(tokens)
+        shift = (np.cumsum(sizes) - sizes)[places] - (after - tokens)
+        ids = np.frombuffer(b"".join(found), dtype="<u4")[np.repeat(shift, tokens) + np.arange(after[-1])]
+        bounds = np.append(0, after)[np.searchsorted(starts, ends)].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
 
     def token_spans(self, text: str) -> np.ndarray:
         """First and last-plus-one character of each token, as rows of two."""

@@ -29,6 +29,21 @@ def test_piecewise_ids_equal_whole_ids(name):
         assert np.frombuffer(ids, "<u4").tolist() == direct.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_of_odd_mixtures(name):
+    parts = ["a", "B", "é", "É", "×", " ", "  ", "\n", "\n\n", "\t", "\x85", "\xa0", "\u2003", "“", "日", "'", "'s", "|", "<|endoftext|>", ".", "=", "\u0338", "1", "word", "\r\n"]
+    chance = random.Random(5)
+    texts = ["".join(chance.choices(parts, k=chance.randint(0, 9))) for _ in range(5000)]
+    direct = Tokenizer.from_file(tokenizer_path(name)).encode_batch_fast(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in PieceEncoder(tokenizer_path(name)).encode(texts)] == [d.ids for d in direct]
+
+
+def test_a_word_is_kept_once_whatever_marks_follow():
+    encoder = PieceEncoder(tokenizer_path("word_bpe_49k.json"))
+    encoder.encode([f" word{mark}" for mark in ("", ".", ",", "!", "...", ".\nThen", "\nThen")])
+    assert sum("word" in piece for piece in encoder.known) == 1
+
+
 def test_token_file_round_trip(spark, odd, scratch):
     token_file.write_token_file(odd.union(odd.limit(0)), f"{scratch}/ids", tokenizer_path("word_bpe_49k.json"), end_id=1)
     direct, place = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json")), 0
