@@ -14,7 +14,7 @@ from orderlens.operators.encode import stored_alert_line, stored_order_line
 from orderlens.schemas import STORED_ALERT_SCHEMA, STORED_ORDER_SCHEMA
 from orderlens.sources.lines import alert_lines, order_lines, parse_lines
 from orderlens.sources.sinks import write_day_partitioned_lines
-from orderlens.sources.workspace import materialize
+from orderlens.sources.workspace import stored
 
 FOLDER = ("year", "month", "day")
 SHARED = ("eventType", "storedAt", "orderId", "userId", "total")
@@ -43,17 +43,17 @@ def consolidate_history(lines: DataFrame, target: str, max_lines: int = 5_000) -
     keys and quoting make no difference.  An event is filed under the earliest day folder that holds it.
     ``singleCopies`` and ``bulkCopies`` tell how often it was found in each layout.  Lines that give no event are left out.
     """
-    stored = [
+    parsed = [
         parse_lines(order_lines(lines), STORED_ORDER_SCHEMA, keep=("path",)),
         parse_lines(alert_lines(lines), STORED_ALERT_SCHEMA, keep=("path",)),
     ]
-    found = one_shape(*stored, "eventTime", decode_time_parts, *FOLDER, "path")
+    found = one_shape(*parsed, "eventTime", decode_time_parts, *FOLDER, "path")
     fields = [c for c in found.columns if c not in (*FOLDER, "path")]
     found = found.where(F.coalesce(*[F.col(c).cast("string") for c in fields[1:]]).isNotNull())
     single = F.col("path").contains("/orders/") | F.col("path").contains("/alerts/")
     folder = F.when(F.col("year").isNotNull(), F.struct(*FOLDER))
     events = found.groupBy(*fields).agg(F.min(folder).alias("folder"), F.count_if(single).alias("singleCopies"), F.count_if(~single).alias("bulkCopies"))
-    events = materialize(events.select(*fields, "folder.*", "singleCopies", "bulkCopies"))
+    events = stored(events.select(*fields, "folder.*", "singleCopies", "bulkCopies"))
     _write_histories(events, encode_time_parts(F.col("eventTime")), target, max_lines)
     return events
 
@@ -82,7 +82,7 @@ def with_due_folders(orders: DataFrame, alerts: DataFrame) -> DataFrame:
 
 def repair_day_folders(orders: DataFrame, alerts: DataFrame, target: str, max_lines: int = 5_000) -> DataFrame:
     """Write both stored histories to the day folders their rows belong in, and return the rows (``with_due_folders``)."""
-    rows = materialize(with_due_folders(orders, alerts))
+    rows = stored(with_due_folders(orders, alerts))
     _write_histories(rows, F.col("parts"), target, max_lines)
     return rows
 
@@ -95,11 +95,12 @@ def erase_buyers(orders: DataFrame, alerts: DataFrame, buyers: Sequence[int], ta
     """
     rows = one_shape(orders, alerts, "parts", lambda parts: parts, *FOLDER)
     listed = F.coalesce(F.col("userId").isin(list(buyers)), F.lit(False))
-    erased = rows.where(listed & F.col("orderId").isNotNull()).select("orderId").distinct()
+    # Stored first, so that Spark knows how few they are and can send them to the rows instead of shuffling both histories.
+    erased = stored(rows.where(listed & F.col("orderId").isNotNull()).select("orderId").distinct())
     others = rows.where(~listed)
     # Rows without an order id stay out of the join, where they would meet in one task.
     kept = others.where("orderId IS NOT NULL").join(erased, "orderId", "left_anti").select(rows.columns)
-    kept = materialize(kept.union(others.where("orderId IS NULL")))
+    kept = stored(kept.union(others.where("orderId IS NULL")))
     _write_histories(kept, F.col("parts"), target, max_lines)
     return kept
 

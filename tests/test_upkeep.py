@@ -13,6 +13,10 @@ from orderlens.plans import landing, upkeep
 from orderlens.sources import tables
 from orderlens.sources.history import read_stored_alerts, read_stored_orders
 from orderlens.sources.sinks import spread_by_day, write_csv_report, write_day_partitioned_lines
+from orderlens.sources.workspace import stored
+
+STORED = "eventType string, storedAt timestamp, orderId long, userId long, total decimal(18,2)"
+DAY = "year int, month int, day int"
 
 
 def rows(found) -> Counter:
@@ -91,3 +95,20 @@ def test_lines_are_shuffled_once_and_never_grouped(spark, capsys):
     plan = capsys.readouterr().out
     assert plan.count("Exchange hashpartitioning") == 2  # the lines, and the sizes of the days
     assert not any("Aggregate" in step and "line" in step for step in plan.splitlines())
+
+
+def test_histories_are_not_shuffled_to_erase_few_buyers(spark, capsys, monkeypatch, scratch):
+    orders = spark.createDataFrame([("CREATED", None, k, k % 50, None, 1, None, 2026, 4, 24) for k in range(500)], f"{STORED}, itemCount int, createdAt array<int>, {DAY}")
+    alerts = spark.createDataFrame([("ALERT", None, k, None, None, [], None, 2026, 4, 24) for k in (7, 8, None)], f"{STORED}, razones array<string>, detectedAt array<int>, {DAY}")
+    plans = []
+
+    def explained(df):
+        capsys.readouterr()
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return stored(df)
+
+    monkeypatch.setattr(upkeep, "stored", explained)
+    kept = upkeep.erase_buyers(orders, alerts, [7], scratch)
+    assert kept.count() == 490 + 2 and kept.where("orderId % 50 = 7").count() == 0
+    assert "BroadcastHashJoin" in plans[-1] and "Exchange hashpartitioning" not in plans[-1]
