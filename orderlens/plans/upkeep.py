@@ -13,7 +13,7 @@ from orderlens.functions.timestamps import decode_time_parts, decode_time_parts_
 from orderlens.operators.encode import stored_alert_line, stored_order_line
 from orderlens.schemas import STORED_ALERT_SCHEMA, STORED_ORDER_SCHEMA
 from orderlens.sources.lines import alert_lines, order_lines, parse_lines
-from orderlens.sources.sinks import write_day_partitioned_lines
+from orderlens.sources.sinks import tasks_for, write_day_partitioned_lines
 from orderlens.sources.workspace import stored
 
 FOLDER = ("year", "month", "day")
@@ -65,14 +65,17 @@ def with_due_folders(orders: DataFrame, alerts: DataFrame) -> DataFrame:
     An order event belongs to the day of its own creation time or, without one, to the day its order was
     created; an alert to the day its order was created.  Rows without such a day stay where they are.
     """
-    created = orders.where("eventType = 'CREATED' AND orderId IS NOT NULL").groupBy(F.col("orderId").alias("created_order"))
-    created = created.agg(utc_date(F.min(decode_time_parts(F.col("createdAt")))).alias("created")).where("created IS NOT NULL")
+    # Both sides of the join are dealt by the number of rows, so the memory of a task does not grow with the histories.
+    tasks = tasks_for(orders.sparkSession, orders.count() + alerts.count())
+    created = orders.where("eventType = 'CREATED' AND orderId IS NOT NULL")
+    created = created.select(F.col("orderId").alias("created_order"), decode_time_parts(F.col("createdAt")).alias("time"))
+    created = created.where("time IS NOT NULL").repartition(tasks, "created_order").groupBy("created_order").agg(utc_date(F.min("time")).alias("created"))
     rows = one_shape(orders, alerts, "parts", lambda parts: parts, *FOLDER)
     own = F.when(F.col("source") == "orders", utc_date(decode_time_parts(F.col("parts"))))
     rows = rows.withColumn("own", own)
     # Only rows that need their order's date are joined, so rows without an order id never meet in one task.
     asks = F.col("own").isNull() & F.col("orderId").isNotNull()
-    joined = rows.where(asks).join(created, F.col("orderId") == F.col("created_order"), "left").drop("created_order")
+    joined = rows.where(asks).repartition(tasks, "orderId").join(created, F.col("orderId") == F.col("created_order"), "left").drop("created_order")
     dated = joined.union(rows.where(~asks).withColumn("created", F.lit(None).cast("date")))
     due = F.coalesce("own", "created")
     new = [F.coalesce(part(due), F.col(c)).alias(c) for part, c in zip((F.year, F.month, F.dayofmonth), FOLDER)]

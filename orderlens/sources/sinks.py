@@ -5,9 +5,14 @@ written as one part file.  Histories are large and are never funnelled through o
 task: they are written partitioned by day folder, at most ``max_lines`` lines per file.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Lines that one task sorts and writes, so its memory does not depend on the size of the history.
+LINES_PER_TASK = 250_000
+
 
 def write_json_report(df: DataFrame, path: str) -> None:
     """Replace ``path`` with one JSON Lines part file holding ``df``."""
@@ -24,6 +29,11 @@ def write_csv_report(df: DataFrame, path: str) -> None:
     writer.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path)
 
 
+def tasks_for(spark: SparkSession, lines: int) -> int:
+    """Tasks for so many lines: one for each core, or more if these would get more than ``LINES_PER_TASK``."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(lines / LINES_PER_TASK))
+
+
 def spread_by_day(lines: DataFrame, cols: list[str], most: int) -> DataFrame:
     """``cols`` and ``line``, dealt so that a task gets whole runs of about ``most`` lines of a day.
 
@@ -34,8 +44,8 @@ def spread_by_day(lines: DataFrame, cols: list[str], most: int) -> DataFrame:
     # One small row per day folder.
     sized = lines.join(F.broadcast(per_day), [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in cols])
     salt = F.pmod(F.xxhash64("line", F.spark_partition_id()), F.col("salts"))
-    # Rebalancing splits what is too much for a task, however many lines there are.
-    return sized.select(*cols, "line", salt.alias("_salt")).hint("rebalance", *cols, "_salt").select(*cols, "line")
+    tasks = tasks_for(lines.sparkSession, lines.count())
+    return sized.select(*cols, "line", salt.alias("_salt")).repartition(tasks, *cols, "_salt").select(*cols, "line")
 
 
 def write_day_partitioned_lines(

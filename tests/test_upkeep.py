@@ -10,7 +10,7 @@ from orderlens.operators.backfill import DAILY_REPORT_SUMMARIES_SQL, daily_repor
 from orderlens.operators.metrics import report_summary
 from orderlens.operators.normalize import normalize_orders
 from orderlens.plans import landing, upkeep
-from orderlens.sources import tables
+from orderlens.sources import sinks, tables
 from orderlens.sources.history import read_stored_alerts, read_stored_orders
 from orderlens.sources.sinks import spread_by_day, write_csv_report, write_day_partitioned_lines
 from orderlens.sources.workspace import stored
@@ -112,3 +112,20 @@ def test_histories_are_not_shuffled_to_erase_few_buyers(spark, capsys, monkeypat
     kept = upkeep.erase_buyers(orders, alerts, [7], scratch)
     assert kept.count() == 490 + 2 and kept.where("orderId % 50 = 7").count() == 0
     assert "BroadcastHashJoin" in plans[-1] and "Exchange hashpartitioning" not in plans[-1]
+
+
+def test_tasks_that_write_days_get_a_bounded_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "LINES_PER_TASK", 200)
+    lines = spark.range(4000).selectExpr("'2026' AS year", "'04' AS month", "'24' AS day", "concat('line ', id) AS line")
+    sizes = spread_by_day(lines, ["year", "month", "day"], 10).groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    assert sizes[0] == 4000 and sizes[1] <= 400
+
+
+def test_orders_are_dated_in_tasks_of_bounded_size(spark, sf001, monkeypatch, capsys):
+    monkeypatch.setattr(sinks, "LINES_PER_TASK", 1000)
+    orders, alerts = tables.order_events(spark, sf001), tables.alert_events(spark, sf001)
+    tasks = -(-(orders.count() + alerts.count()) // 1000)
+    capsys.readouterr()
+    upkeep.with_due_folders(orders, alerts).explain()
+    plan = capsys.readouterr().out
+    assert plan.count(f", {tasks}), REPARTITION_BY_NUM") == 2 == plan.count("Exchange hashpartitioning")
